@@ -77,6 +77,28 @@ class MetadataLogs:
         value = self.read(name).agg(F.max(column)).first()[0]
         return int(value or 0) + 1
 
+    def audit_many(self, entries: list[tuple]) -> None:
+        """Append several audit rows in one write. Each entry is (job_name,
+        status, start, end, rows, error, context)."""
+        if not entries:
+            return
+        first = self.next_id("audit_jobs", "job_id")
+        rows = [
+            (
+                first + i,
+                name,
+                status,
+                start,
+                end,
+                (end - start).total_seconds(),
+                int(rows),
+                error,
+                json.dumps(context, sort_keys=True, separators=(",", ":")) if context else None,
+            )
+            for i, (name, status, start, end, rows, error, context) in enumerate(entries)
+        ]
+        self.append("audit_jobs", self.spark.createDataFrame(rows, AUDIT_SCHEMA))
+
     def audit(
         self,
         job_name: str,
@@ -88,16 +110,4 @@ class MetadataLogs:
         context: dict | None = None,
     ) -> None:
         """Append one audit row with true start and end times and duration."""
-        end = end or utc_now()
-        row = (
-            self.next_id("audit_jobs", "job_id"),
-            job_name,
-            status,
-            start,
-            end,
-            (end - start).total_seconds(),
-            int(rows),
-            error,
-            json.dumps(context, sort_keys=True, separators=(",", ":")) if context else None,
-        )
-        self.append("audit_jobs", self.spark.createDataFrame([row], AUDIT_SCHEMA))
+        self.audit_many([(job_name, status, start, end or utc_now(), rows, error, context)])

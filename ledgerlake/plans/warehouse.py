@@ -10,6 +10,7 @@ never see a half-merged table and a failed run leaves the old one readable.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -278,10 +279,17 @@ def build_models(staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def refresh(spark: SparkSession, tables_dir: str, store: TableStore, logs: MetadataLogs | None = None) -> DataFrame:
+def refresh(
+    spark: SparkSession,
+    raw_of: Callable[[str], DataFrame],
+    store: TableStore,
+    logs: MetadataLogs | None = None,
+) -> DataFrame:
     """Refresh staging in ``store`` from raw, rebuild every model from the
     stored staging tables, and return (table_name, row_count) per table.
 
+    ``raw_of`` gives the raw rows of a commerce table (customers, orders, ...).
+
     Models read the published staging versions, so each is computed from
     stored data rather than re-deriving staging. The model run is audited as
     'run_models'; on failure the audit row says FAILED and the error is
@@ -292,7 +300,9 @@ def refresh(spark: SparkSession, tables_dir: str, store: TableStore, logs: Metad
     try:
         staging = {}
         for table in STAGING_TABLES:
-            raw = read_raw(spark, tables_dir, table)
+            raw = raw_of(table)
+            if raw is None:
+                raise FileNotFoundError(f"no raw rows for {table}")
             staging[table] = refresh_staging_table(store, raw, table)
             counts.append((f"stg_{table}", staging[table].count()))
         models = build_models(staging)
@@ -314,7 +324,7 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "refresh_warehouse")
     logs = MetadataLogs(spark, f"{work}/meta")
     logs.create_if_absent()
-    return refresh(spark, tables_dir, TableStore(spark, f"{work}/warehouse"), logs)
+    return refresh(spark, lambda t: read_raw(spark, tables_dir, t), TableStore(spark, f"{work}/warehouse"), logs)
 
 
 def _model(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

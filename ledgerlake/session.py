@@ -89,3 +89,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Compute ``df`` now and cut its lineage with a reliable checkpoint.
+
+    Needed before writing to a table the plan itself reads: evaluated
+    later, the plan would see its own writes. The checkpoint lives in the
+    shared checkpoint folder, so it survives the loss of an executor.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
