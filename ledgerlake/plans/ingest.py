@@ -103,8 +103,11 @@ def new_lake(spark: SparkSession, tables_dir: str | None, purpose: str) -> Lake:
 
 
 def listed_files(landing: DataFrame) -> DataFrame:
-    """Listed files with their hash: (path, file_name, table_name, file_hash)."""
-    return ld.landing_manifest(landing).join(ld.file_fingerprint(landing).select("path", "file_hash"), "path")
+    """Listed files with their hash and arrival time:
+    (path, file_name, table_name, file_hash, modified_at)."""
+    return ld.landing_manifest(landing).join(
+        ld.file_fingerprint(landing).select("path", "file_hash"), "path"
+    ).join(landing.select("path", "modified_at"), "path")
 
 
 def parse_listed(landing: DataFrame, listed: DataFrame) -> DataFrame:
@@ -112,16 +115,25 @@ def parse_listed(landing: DataFrame, listed: DataFrame) -> DataFrame:
     return ld.parse_landing(landing.join(listed.select("path"), "path", "left_semi"))
 
 
-def file_outcomes(listed: DataFrame, parsed: DataFrame, ledger: DataFrame, stop_on_failure: bool = True) -> DataFrame:
+def file_outcomes(
+    listed: DataFrame,
+    parsed: DataFrame,
+    ledger: DataFrame,
+    stop_on_failure: bool = True,
+    arrival_order: bool = False,
+) -> DataFrame:
     """Outcome per listed file: skipped, failed, loaded or pending.
 
-    A file with an invalid header (empty or repeated clean names) cannot be
-    loaded and fails like an unreadable one.
+    Of files sharing a hash the first loads: the smallest path, or with
+    ``arrival_order`` the earliest (modified_at, path). A file with an
+    invalid header (empty or repeated clean names) cannot be loaded and
+    fails like an unreadable one.
     """
     status = ld.file_read_status(parsed)
     valid = ld.headers(parsed).groupBy("path").agg(F.min("is_valid").alias("valid_header"))
     known = ledger.select("file_hash").distinct().withColumn("_in_ledger", F.lit(True))
-    first = listed.groupBy("file_hash").agg(F.min("path").alias("_first_path"))
+    rank = F.struct("modified_at", "path") if arrival_order else F.struct("path")
+    first = listed.groupBy("file_hash").agg(F.min(rank)["path"].alias("_first_path"))
     files = (
         listed.join(status, "path", "left")
         .join(valid, "path", "left")
@@ -195,35 +207,50 @@ def conform_to_raw(rows: DataFrame, existing: DataFrame | None) -> DataFrame:
 # ------------------------------------------------------------ the run
 
 
-def ingest(
+OUTCOME_SCHEMA = (
+    "path string, file_name string, table_name string, file_hash string, outcome string, "
+    "rows_loaded bigint, error string"
+)
+
+
+def plan_ingest(
     lake: Lake,
     landing: DataFrame,
-    run_time: dt.datetime,
-    landing_folder: str | None = None,
     stop_on_failure: bool = True,
-) -> DataFrame:
-    """Run one ingestion over ``landing`` into ``lake``; returns one outcome
-    row per listed file. ``landing_folder`` (the folder ``landing`` was read
-    from) makes archiving a move; without it the bytes are archived as a
-    table."""
+    arrival_order: bool = False,
+) -> tuple[list, DataFrame]:
+    """Parse the listed files once (written to the lake, so later steps and
+    retries read records rather than re-parse) and decide every file's
+    outcome. Returns (outcome rows in path order, parsed records)."""
     spark = lake.spark
-    logs = lake.logs
-    logs.create_if_absent()
-    start = utc_now()
-    listed = listed_files(landing).cache()
+    listed = listed_files(landing)
     parsed_path = f"{lake.root}/_parsed/{uuid.uuid4().hex}"
     parse_listed(landing, listed).write.parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
-    outcomes_df = file_outcomes(listed, parsed, logs.read("processed_files"), stop_on_failure)
-    outcome_rows = outcomes_df.orderBy("path").collect()
-    outcomes = spark.createDataFrame(
-        [tuple(r) for r in outcome_rows],
-        "path string, file_name string, table_name string, file_hash string, outcome string, rows_loaded bigint, error string",
-    )
-    loaded = [r for r in outcome_rows if r.outcome == "loaded"]
+    outcomes = file_outcomes(listed, parsed, lake.logs.read("processed_files"), stop_on_failure, arrival_order)
+    return outcomes.orderBy("path").collect(), parsed
+
+
+def apply_ingest(
+    lake: Lake,
+    landing: DataFrame,
+    parsed: DataFrame,
+    outcome_rows: list,
+    run_time: dt.datetime,
+    landing_folder: str | None = None,
+    start: dt.datetime | None = None,
+) -> None:
+    """Carry out planned outcomes; every step can be repeated safely.
 
-    # Raw first; the ledger only after, so a crash in between reloads the
-    # same hash partition on retry instead of losing or doubling rows.
+    Raw first, by hash partition; the ledger only after, and only for
+    hashes it lacks, so a crash in between reloads the same partition on
+    retry instead of losing or doubling rows.
+    """
+    spark = lake.spark
+    logs = lake.logs
+    start = start or utc_now()
+    outcomes = spark.createDataFrame([tuple(r) for r in outcome_rows], OUTCOME_SCHEMA)
+    loaded = [r for r in outcome_rows if r.outcome == "loaded"]
     for table in sorted({r.table_name for r in loaded}):
         rows = loaded_records(parsed, outcomes, table, run_time)
         existing = lake.read_raw(table) if lake.has_raw(table) else None
@@ -232,15 +259,22 @@ def ingest(
         rows.filter(F.col("path") == last).drop("path", "record_number").write.mode("overwrite").parquet(
             lake.silver_path(table)
         )
-
     if loaded:
-        first_id = logs.next_id("processed_files", "file_id")
-        ledger_rows = [
-            (first_id + i, r.file_name, r.file_hash, run_time, int(r.rows_loaded)) for i, r in enumerate(loaded)
-        ]
-        logs.append("processed_files", spark.createDataFrame(ledger_rows, "file_id bigint, file_name string, file_hash string, processed_at timestamp_ntz, row_count bigint"))
+        known = {r[0] for r in logs.read("processed_files").select("file_hash").collect()}
+        fresh = [r for r in loaded if r.file_hash not in known]
+        if fresh:
+            first_id = logs.next_id("processed_files", "file_id")
+            ledger_rows = [
+                (first_id + i, r.file_name, r.file_hash, run_time, int(r.rows_loaded)) for i, r in enumerate(fresh)
+            ]
+            logs.append(
+                "processed_files",
+                spark.createDataFrame(
+                    ledger_rows,
+                    "file_id bigint, file_name string, file_hash string, processed_at timestamp_ntz, row_count bigint",
+                ),
+            )
         archive(lake, landing, loaded, run_time, landing_folder)
-
     end = utc_now()
     logs.audit_many(
         [
@@ -257,7 +291,25 @@ def ingest(
             if r.outcome in ("loaded", "failed")
         ]
     )
-    return outcomes.select(*OUTCOME_COLUMNS)
+
+
+def ingest(
+    lake: Lake,
+    landing: DataFrame,
+    run_time: dt.datetime,
+    landing_folder: str | None = None,
+    stop_on_failure: bool = True,
+    arrival_order: bool = False,
+) -> DataFrame:
+    """Run one ingestion over ``landing`` into ``lake``; returns one outcome
+    row per listed file. ``landing_folder`` (the folder ``landing`` was read
+    from) makes archiving a move; without it the bytes are archived as a
+    table."""
+    lake.logs.create_if_absent()
+    start = utc_now()
+    outcome_rows, parsed = plan_ingest(lake, landing, stop_on_failure, arrival_order)
+    apply_ingest(lake, landing, parsed, outcome_rows, run_time, landing_folder, start)
+    return lake.spark.createDataFrame([tuple(r) for r in outcome_rows], OUTCOME_SCHEMA).select(*OUTCOME_COLUMNS)
 
 
 def archive_path(run_time: dt.datetime, file_hash: str, file_name: str) -> str:
