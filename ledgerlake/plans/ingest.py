@@ -80,20 +80,23 @@ class Lake:
             .parquet(self.raw_path(table))
         )
 
-    def seed_from_tables(self, tables_dir: str) -> None:
-        """Start the raw layer, ledger and audit log from existing tables."""
-        for table, name in RAW_TABLES.items():
-            self.write_raw(table, read_table(self.spark, tables_dir, name))
+    def seed_from_tables(self, tables_dir: str, with_raw: bool = True) -> None:
+        """Start the ledger (and, with ``with_raw``, the raw layer) from
+        existing tables."""
+        if with_raw:
+            for table, name in RAW_TABLES.items():
+                self.write_raw(table, read_table(self.spark, tables_dir, name))
         logs = self.logs
         logs.create_if_absent()
         logs.seed("processed_files", read_table(self.spark, tables_dir, "processed_files"))
 
 
-def new_lake(spark: SparkSession, tables_dir: str | None, purpose: str) -> Lake:
-    """A lake in a fresh work folder, seeded from ``tables_dir`` when given."""
+def new_lake(spark: SparkSession, tables_dir: str | None, purpose: str, with_raw: bool = True) -> Lake:
+    """A lake in a fresh work folder, seeded from ``tables_dir`` when given
+    (its ledger always, its raw tables with ``with_raw``)."""
     lake = Lake(spark, new_work_dir(spark, purpose))
     if tables_dir is not None:
-        lake.seed_from_tables(tables_dir)
+        lake.seed_from_tables(tables_dir, with_raw)
     else:
         lake.logs.create_if_absent()
     return lake
@@ -423,12 +426,12 @@ def add_lineage(spark: SparkSession, tables_dir: str, run_time: dt.datetime = EX
 def ingest_landing_files(spark: SparkSession, tables_dir: str, run_time: dt.datetime = EXAMPLE_RUN_TIME) -> DataFrame:
     """One ingestion run of the landing area into a lake seeded from the
     given raw tables and ledger; one outcome row per listed file."""
-    lake = new_lake(spark, tables_dir, "ingest")
+    lake = new_lake(spark, tables_dir, "ingest", with_raw=False)
     return ingest(lake, _landing(spark, tables_dir), run_time)
 
 
-def _ingested(spark: SparkSession, tables_dir: str, run_time: dt.datetime) -> tuple[Lake, DataFrame]:
-    lake = new_lake(spark, tables_dir, "ingest")
+def _ingested(spark: SparkSession, tables_dir: str, run_time: dt.datetime, with_raw: bool = False) -> tuple[Lake, DataFrame]:
+    lake = new_lake(spark, tables_dir, "ingest", with_raw)
     outcomes = ingest(lake, _landing(spark, tables_dir), run_time).cache()
     return lake, outcomes
 
@@ -447,7 +450,7 @@ def silver_snapshot(spark: SparkSession, tables_dir: str, run_time: dt.datetime
 
 def raw_append(spark: SparkSession, tables_dir: str, run_time: dt.datetime = EXAMPLE_RUN_TIME) -> DataFrame:
     """Rows per (table, file hash) in the raw tables after an ingestion run."""
-    lake, outcomes = _ingested(spark, tables_dir, run_time)
+    lake, outcomes = _ingested(spark, tables_dir, run_time, with_raw=True)
     tables = sorted(set(RAW_TABLES) | {r[0] for r in outcomes.filter("outcome = 'loaded'").select("table_name").distinct().collect()})
     parts = [
         lake.read_raw(t).groupBy("_metadata_file_hash").agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import marts, quality
 from ledgerlake.plans.metadata import MetadataLogs, utc_now
-from ledgerlake.plans.warehouse import STAGING_TABLES, staged, staged_set
+from ledgerlake.plans.warehouse import STAGING_TABLES, staged, staged_set, stored_staging
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.tables import read_raw, read_table
 
@@ -43,7 +43,7 @@ def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fourteen assertions after a staging build; one row per assertion."""
     logs = MetadataLogs(spark, f"{new_work_dir(spark, 'quality_suite')}/meta")
     logs.create_if_absent()
-    results, _ = run_suite(staged_set(spark, tables_dir), logs)
+    results, _ = run_suite(stored_staging(spark, tables_dir, "quality_staging"), logs)
     return results
 
 

@@ -58,6 +58,14 @@ def staged_set(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {t: staged(spark, tables_dir, t) for t in STAGING_TABLES}
 
 
+def stored_staging(spark: SparkSession, tables_dir: str, purpose: str) -> dict[str, DataFrame]:
+    """Build the four staging tables once into a fresh store and return them
+    read back, so checks and reports that use a table several times read
+    stored rows instead of re-deriving staging per use."""
+    store = TableStore(spark, new_work_dir(spark, purpose))
+    return {t: refresh_staging_table(store, read_raw(spark, tables_dir, t), t) for t in STAGING_TABLES}
+
+
 def refresh_staging_table(store: TableStore, raw: DataFrame, table: str) -> DataFrame:
     """Bring ``stg_<table>`` in ``store`` up to date with ``raw``.
 
@@ -65,21 +73,27 @@ def refresh_staging_table(store: TableStore, raw: DataFrame, table: str) -> Data
     loaded strictly after the target's newest load, reduced per key to the
     latest load, merged by keyed upsert. No new rows: nothing is written.
     """
+    return refresh_staging_counted(store, raw, table)[0]
+
+
+def refresh_staging_counted(store: TableStore, raw: DataFrame, table: str) -> tuple[DataFrame, int]:
+    """``refresh_staging_table`` that also returns the staged row count,
+    observed during the write (or read from the unchanged table)."""
     spec = stg.STAGING_SPECS[table]
     name = f"stg_{table}"
     if not store.exists(name):
-        return store.write(name, stg.stage(raw, spec))
+        return write_counted(store, name, stg.stage(raw, spec))
     target = store.read(name)
     mark = target.agg(F.max(stg.LOAD_TIME)).first()[0]
     batch = stg.high_watermark(raw, mark)
     if batch.isEmpty():
-        return target
+        return target, target.count()
     if mark is None:
         merged = stg.stage(raw, spec)
     else:
         current = stg.batch_current(stg.typed_rows(batch, spec), spec.key)
         merged = stg.keyed_upsert(target, current.select(*spec.column_names), spec.key)
-    return store.write(name, merged.select(*spec.column_names))
+    return write_counted(store, name, merged.select(*spec.column_names))
 
 
 def _stage_and_store(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -303,8 +317,8 @@ def refresh(
             raw = raw_of(table)
             if raw is None:
                 raise FileNotFoundError(f"no raw rows for {table}")
-            staging[table] = refresh_staging_table(store, raw, table)
-            counts.append((f"stg_{table}", staging[table].count()))
+            staging[table], rows = refresh_staging_counted(store, raw, table)
+            counts.append((f"stg_{table}", rows))
         models = build_models(staging)
         for name in MODEL_TABLES:
             _, rows = write_counted(store, name, models[name])
