@@ -118,32 +118,34 @@ def dim_customer_ltv(customers: DataFrame, orders: DataFrame, payments: DataFram
 def mart_kpis(ltv: DataFrame, delivery: DataFrame) -> DataFrame:
     """The single headline KPI row.
 
-    Two global aggregates (each a partial aggregate per task plus one final
-    row) joined as two one-row tables. The delay rate keeps undated
-    deliveries in its denominator and is NULL when nothing was delivered.
+    Both inputs are stacked (each row tagged with its side) and reduced by
+    one global aggregation: one pass, partial aggregates per task, no join.
+    The delay rate keeps undated deliveries in its denominator and is NULL
+    when nothing was delivered.
     """
-    l = ltv.agg(
-        F.sum("lifetime_value").cast("decimal(38,2)").alias("total_revenue"),
-        F.round(F.avg("lifetime_value"), 2).cast("decimal(38,2)").alias("average_ticket"),
-        F.count_distinct("customer_unique_id").alias("total_unique_customers"),
-        F.count_if(F.col("customer_segment") == "High Value").alias("high_value_customer_count"),
+    people = ltv.select(
+        F.lit(False).alias("_delivery"), "lifetime_value", "customer_unique_id", "customer_segment"
     )
-    d = delivery.agg(
+    deliveries = delivery.select(F.lit(True).alias("_delivery"), "order_id", "days_to_deliver", "is_delayed")
+    both = people.unionByName(deliveries, allowMissingColumns=True)
+    delivered_rows = F.count_if(F.col("_delivery"))
+    return both.agg(
+        F.sum("lifetime_value").cast("decimal(38,2)").alias("total_revenue"),
         F.count_distinct("order_id").alias("total_delivered_orders"),
-        F.round(F.avg(F.col("days_to_deliver").cast("decimal(20,0)")), 1)
-        .cast("decimal(38,1)")
-        .alias("avg_days_to_deliver"),
+        F.round(F.avg("lifetime_value"), 2).cast("decimal(38,2)").alias("average_ticket"),
+        F.round(F.avg(F.col("days_to_deliver").cast("decimal(20,0)")), 1).cast("decimal(38,1)").alias("avg_days_to_deliver"),
         F.round(
             F.try_divide(
-                F.count_if("is_delayed").cast("decimal(20,0)") * F.lit(100),
-                F.count(F.lit(1)).cast("decimal(20,0)"),
+                F.count_if(F.col("is_delayed")).cast("decimal(20,0)") * F.lit(100),
+                F.nullif(delivered_rows, F.lit(0)).cast("decimal(20,0)"),
             ),
             2,
         )
         .cast("decimal(38,2)")
         .alias("delay_rate_percentage"),
+        F.count_distinct("customer_unique_id").alias("total_unique_customers"),
+        F.count_if(F.col("customer_segment") == "High Value").alias("high_value_customer_count"),
     )
-    return l.crossJoin(d).select([name for name, _ in KPI_LABELS])
 
 
 def kpi_dashboard_labels(kpis: DataFrame) -> DataFrame:

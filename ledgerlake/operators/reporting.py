@@ -38,11 +38,16 @@ def monthly_gmv_ticket(lines: DataFrame) -> DataFrame:
 
 
 def order_status_share(orders: DataFrame) -> DataFrame:
-    """Distinct orders per status and their share of all distinct orders."""
+    """Distinct orders per status and their share of all distinct orders.
+    The overall distinct count is one scalar, computed first."""
+    total = orders.agg(F.count_distinct("order_id")).first()[0]
     per_status = orders.groupBy("order_status").agg(F.count_distinct("order_id").alias("orders"))
-    total = orders.agg(F.count_distinct("order_id").alias("_all"))
-    return per_status.crossJoin(total).select(
-        "order_status", "orders", F.try_divide(F.col("orders").cast("double"), F.col("_all").cast("double")).alias("share")
+    return per_status.select(
+        "order_status",
+        "orders",
+        F.try_divide(F.col("orders").cast("double"), F.lit(float(total)) if total else F.lit(None).cast("double")).alias(
+            "share"
+        ),
     )
 
 

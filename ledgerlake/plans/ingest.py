@@ -151,11 +151,11 @@ def file_outcomes(
         "error", F.when(F.col("_outcome") == "failed", F.coalesce(F.col("error"), F.lit("invalid header names")))
     )
     if stop_on_failure:
-        first_failure = files.filter(F.col("_outcome") == "failed").agg(F.min("path").alias("_stop"))
-        files = files.crossJoin(first_failure).withColumn(
-            "_outcome",
-            F.when(F.col("_stop").isNotNull() & (F.col("path") > F.col("_stop")), "pending").otherwise(F.col("_outcome")),
-        )
+        stop = files.filter(F.col("_outcome") == "failed").agg(F.min("path")).first()[0]
+        if stop is not None:
+            files = files.withColumn(
+                "_outcome", F.when(F.col("path") > F.lit(stop), "pending").otherwise(F.col("_outcome"))
+            )
     return files.select(
         "path",
         "file_name",
