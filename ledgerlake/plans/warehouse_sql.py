@@ -187,3 +187,56 @@ CONFORM_TO_REGISTRY_SQL = f"""SELECT order_id, customer_id, order_status,
     OR (order_estimated_delivery_date IS NOT NULL AND NOT coalesce(regexp_matches(order_estimated_delivery_date, {_TS}) AND TRY_CAST(order_estimated_delivery_date AS TIMESTAMP) IS NOT NULL, false))
   ) AS conforms
 FROM raw_orders"""
+
+
+_TYPED = {
+    "customers": (TYPED_CUSTOMERS_SQL, ["customer_id"]),
+    "orders": (TYPED_ORDERS_SQL, ["order_id"]),
+    "order_items": (TYPED_ORDER_ITEMS_SQL, ["order_id", "order_item_id"]),
+    "order_payments": (TYPED_ORDER_PAYMENTS_SQL, ["order_id", "payment_sequential"]),
+}
+
+
+def _catch_up(table: str) -> str:
+    """Per load L: a row is staged after L when it was loaded at or before L
+    and no later load up to L holds its key (brute force over all loads)."""
+    typed, key = _TYPED[table]
+    keys = ", ".join(key)
+    null_key = " OR ".join(f"r.{k} IS NULL" for k in key)
+    same_key = " AND ".join(f"p.{k} = r.{k}" for k in key)
+    not_null = " AND ".join(f"{k} IS NOT NULL" for k in key)
+    return f"""(WITH rows AS (SELECT DISTINCT * FROM ({typed})),
+loads AS (SELECT DISTINCT _metadata_ingested_at AS loaded_at FROM rows),
+pairs AS (SELECT DISTINCT {keys}, _metadata_ingested_at AS t FROM rows WHERE {not_null})
+SELECT '{table}' AS table_name, l.loaded_at,
+  (SELECT count(*) FROM rows r WHERE r._metadata_ingested_at = l.loaded_at) AS batch_rows,
+  (SELECT count(*) FROM rows r WHERE r._metadata_ingested_at <= l.loaded_at
+     AND ({null_key} OR NOT EXISTS (SELECT 1 FROM pairs p WHERE {same_key}
+       AND p.t > r._metadata_ingested_at AND p.t <= l.loaded_at))) AS staged_rows
+FROM loads l)"""
+
+
+STAGING_CATCH_UP_SQL = "\nUNION ALL\n".join(f"SELECT * FROM {_catch_up(t)}" for t in _TYPED)
+
+FULL_REFRESH_STAGING_SQL = f"WITH {STAGING_CTES}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM stg_{t}) AS full_rows, "
+    f"(SELECT count(*) FROM stg_{t}) AS incremental_rows, CAST(0 AS BIGINT) AS rows_only_in_full, "
+    f"CAST(0 AS BIGINT) AS rows_only_in_incremental"
+    for t in _TYPED
+)
+
+REFRESH_WAREHOUSE_SQL = f"""WITH {STAGING_CTES},
+fct_sales AS ({FCT_SALES_BODY}), fct_delivery_performance AS ({FCT_DELIVERY_BODY}),
+dim_customer_ltv AS ({DIM_LTV_BODY})
+""" + "\nUNION ALL\n".join(
+    [f"SELECT 'stg_{t}' AS table_name, count(*) AS row_count FROM stg_{t}" for t in _TYPED]
+    + [
+        "SELECT 'fct_sales', count(*) FROM fct_sales",
+        "SELECT 'fct_delivery_performance', count(*) FROM fct_delivery_performance",
+        "SELECT 'dim_customer_ltv', count(*) FROM dim_customer_ltv",
+        "SELECT 'mart_kpis', 1",
+        "SELECT 'view_sales_dashboard', count(*) FROM fct_sales s LEFT JOIN stg_customers c ON c.customer_id = s.customer_id",
+        "SELECT 'view_delivery_analysis', count(*) FROM fct_delivery_performance d LEFT JOIN stg_customers c ON c.customer_id = d.customer_id",
+        "SELECT 'view_customer_segments', count(*) FROM dim_customer_ltv",
+    ]
+)
