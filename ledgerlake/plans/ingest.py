@@ -167,15 +167,23 @@ def file_outcomes(
     )
 
 
-def loaded_records(parsed: DataFrame, outcomes: DataFrame, table: str, run_time: dt.datetime, ingested_at: DataFrame | None = None) -> DataFrame:
+def loaded_records(
+    parsed: DataFrame,
+    outcomes: DataFrame,
+    table: str,
+    run_time: dt.datetime,
+    ingested_at: DataFrame | None = None,
+    columns: list[str] | None = None,
+) -> DataFrame:
     """Records of the table's loaded files, columns by clean header name, with
-    lineage: load time, base name of the file, content hash."""
+    lineage: load time, base name of the file, content hash. ``columns``
+    (the union of the files' clean names, when already known) saves a pass."""
     files = outcomes.filter((F.col("outcome") == "loaded") & (F.col("table_name") == table)).select(
         "path", "file_name", "file_hash"
     )
     mine = parsed.join(files.select("path"), "path", "left_semi")
     header_info = ld.headers(mine)
-    rows = ld.records_as_table(mine, header_info).join(files, "path", "inner")
+    rows = ld.records_as_table(mine, header_info, columns).join(files, "path", "inner")
     load_time = F.lit(run_time).cast("timestamp_ntz")
     if ingested_at is not None:
         rows = rows.join(ingested_at, "file_hash", "left")
@@ -254,8 +262,22 @@ def apply_ingest(
     start = start or utc_now()
     outcomes = spark.createDataFrame([tuple(r) for r in outcome_rows], OUTCOME_SCHEMA)
     loaded = [r for r in outcome_rows if r.outcome == "loaded"]
+    header_rows = (
+        ld.headers(parsed.filter(F.col("path").isin([r.path for r in loaded])))
+        .select("path", "position", "clean_name")
+        .orderBy("path", "position")
+        .collect()
+        if loaded
+        else []
+    )
+    table_of_path = {r.path: r.table_name for r in loaded}
+    names_by_table: dict[str, list[str]] = {}
+    for h in header_rows:
+        names = names_by_table.setdefault(table_of_path[h.path], [])
+        if h.clean_name not in names:
+            names.append(h.clean_name)
     for table in sorted({r.table_name for r in loaded}):
-        rows = loaded_records(parsed, outcomes, table, run_time)
+        rows = loaded_records(parsed, outcomes, table, run_time, columns=names_by_table.get(table))
         existing = lake.read_raw(table) if lake.has_raw(table) else None
         lake.write_raw(table, conform_to_raw(rows, existing))
         last = max(r.path for r in loaded if r.table_name == table)
@@ -263,8 +285,12 @@ def apply_ingest(
             lake.silver_path(table)
         )
     if loaded:
-        known = {r[0] for r in logs.read("processed_files").select("file_hash").collect()}
-        fresh = [r for r in loaded if r.file_hash not in known]
+        # Only this run's hashes the ledger still lacks reach the driver.
+        candidates = spark.createDataFrame([(r.file_hash,) for r in loaded], "file_hash string")
+        missing = {
+            r[0] for r in candidates.join(logs.read("processed_files").select("file_hash"), "file_hash", "left_anti").collect()
+        }
+        fresh = [r for r in loaded if r.file_hash in missing]
         if fresh:
             first_id = logs.next_id("processed_files", "file_id")
             ledger_rows = [

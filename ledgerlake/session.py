@@ -23,6 +23,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # MIN / MAX / COUNT over Parquet answered from file footers; the next id
+    # of an ever-growing log then costs no scan.
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 

@@ -11,13 +11,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.names import base_name, clean_column_name_expr, table_from_file_name
+from ledgerlake.sources import csvtext
 from ledgerlake.sources.csvtext import UnreadableFile, parse_file
 
+# The parser runs in Python workers on the executors; shipping these two
+# modules with the task (instead of by import) lets it run where the package
+# is not installed.
+cloudpickle.register_pickle_by_value(csvtext)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LANDING_COLUMNS = ["path", "modified_at", "size_bytes", "content"]
 PARSED_SCHEMA = "path string, record_number bigint, fields array<string>, error string"
 
