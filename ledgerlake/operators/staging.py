@@ -218,30 +218,62 @@ def append_new_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
     return target.unionByName(batch.select(*casted), allowMissingColumns=True)
 
 
-# Declared column types of orders; timestamps are read as stg_orders reads them.
-ORDERS_REGISTRY = [
-    ("order_id", "string"),
-    ("customer_id", "string"),
-    ("order_status", "string"),
-    ("order_purchase_timestamp", "timestamp"),
-    ("order_approved_at", "timestamp"),
-    ("order_delivered_carrier_date", "timestamp"),
-    ("order_delivered_customer_date", "timestamp"),
-    ("order_estimated_delivery_date", "timestamp"),
-]
+# Declared column types per table (text, integer, timestamp, float), in the
+# declared column order; timestamps are read as staging reads them.
+REGISTRY = {
+    "customers": [
+        ("customer_id", "text"),
+        ("customer_unique_id", "text"),
+        ("customer_zip_code_prefix", "integer"),
+        ("customer_city", "text"),
+        ("customer_state", "text"),
+    ],
+    "orders": [
+        ("order_id", "text"),
+        ("customer_id", "text"),
+        ("order_status", "text"),
+        ("order_purchase_timestamp", "timestamp"),
+        ("order_approved_at", "timestamp"),
+        ("order_delivered_carrier_date", "timestamp"),
+        ("order_delivered_customer_date", "timestamp"),
+        ("order_estimated_delivery_date", "timestamp"),
+    ],
+    "order_items": [
+        ("order_id", "text"),
+        ("order_item_id", "integer"),
+        ("product_id", "text"),
+        ("seller_id", "text"),
+        ("shipping_limit_date", "timestamp"),
+        ("price", "float"),
+        ("freight_value", "float"),
+    ],
+}
+ORDERS_REGISTRY = REGISTRY["orders"]
+
+
+def _registry_cast(source: Column, kind: str) -> Column:
+    if kind == "timestamp":
+        return parse_timestamp_text(source)
+    if kind == "integer":
+        return source.cast("string").try_cast("decimal(38,6)").try_cast("int")
+    if kind == "float":
+        return source.cast("string").try_cast("double")
+    return source.cast("string")
 
 
 def conform_to_registry(raw: DataFrame, registry: list[tuple[str, str]]) -> DataFrame:
     """Cast every raw row to the registry's types and flag rows where any
-    non-NULL text failed to convert (``conforms`` false). NULL stays NULL."""
+    non-NULL value failed to convert (``conforms`` false). NULL stays NULL.
+    An integer column also fails on a value with a fractional part."""
     exprs, failures = [], []
     for name, kind in registry:
         source = F.col(name)
-        if kind == "timestamp":
-            value = parse_timestamp_text(source)
-        else:
-            value = source.cast("string").try_cast(kind)
+        value = _registry_cast(source, kind)
         exprs.append(value.alias(name))
-        failures.append(source.isNotNull() & value.isNull())
+        bad = source.isNotNull() & value.isNull()
+        if kind == "integer":
+            exact = source.cast("string").try_cast("decimal(38,6)")
+            bad = bad | (exact.isNotNull() & (exact != value.cast("decimal(38,6)")))
+        failures.append(bad)
     conforms = ~reduce(lambda a, b: a | b, failures)
     return raw.select(*exprs, conforms.alias("conforms"))

@@ -166,3 +166,16 @@ def test_new_column_widens_target(spark):
     batch = spark.createDataFrame([("o2", "2.5", "app"), ("o3", "x", None)], "order_id string, payment_value string, payment_channel string")
     got = sorted(stg.append_new_columns(target, batch).collect())
     assert got == [("o1", 1.0, None), ("o2", 2.5, "app"), ("o3", None, None)]
+
+
+def test_registry_casts_and_flags(spark):
+    raw = spark.createDataFrame(
+        [("o1", "1.0", "p", "s", "2023-01-02 03:04:05", "9.5", None),
+         ("o2", "2.5", "p", "s", "02/01/2023", "x", "1")],
+        "order_id string, order_item_id string, product_id string, seller_id string, "
+        "shipping_limit_date string, price string, freight_value string",
+    )
+    rows = {r.order_id: r for r in stg.conform_to_registry(raw, stg.REGISTRY["order_items"]).collect()}
+    assert rows["o1"].conforms and rows["o1"].order_item_id == 1 and rows["o1"].price == 9.5
+    assert rows["o1"].freight_value is None
+    assert not rows["o2"].conforms and rows["o2"].shipping_limit_date is None and rows["o2"].price is None
