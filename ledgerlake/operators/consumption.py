@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.joins import left_join_on_key
+
 # Dashboard labels, in column order (Portuguese, accents lost as published).
 SALES_DASHBOARD_LABELS = [
     ("order_id", "ID Pedido"),
@@ -44,14 +46,14 @@ def _place(customers: DataFrame) -> DataFrame:
 
 def view_sales_dashboard(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales fact with every customer row's city and state (left join)."""
-    return sales.join(_place(customers), "customer_id", "left").select(
+    return left_join_on_key(sales, _place(customers), "customer_id").select(
         [name for name, _ in SALES_DASHBOARD_LABELS]
     )
 
 
 def view_delivery_analysis(delivery: DataFrame, customers: DataFrame) -> DataFrame:
     """Delivery performance with every customer row's city and state."""
-    return delivery.join(_place(customers), "customer_id", "left").select(
+    return left_join_on_key(delivery, _place(customers), "customer_id").select(
         [name for name, _ in DELIVERY_ANALYSIS_LABELS]
     )
 

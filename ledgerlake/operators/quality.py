@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.joins import anti_join_on_keys
+
 # Allowed values of order status and payment type.
 ORDER_STATUSES = ["delivered", "shipped", "canceled", "invoiced", "processing", "approved", "unavailable", "created"]
 PAYMENT_TYPES = ["credit_card", "boleto", "voucher", "debit_card", "not_defined"]
@@ -92,14 +94,14 @@ def check_delivery_before_purchase(orders: DataFrame) -> DataFrame:
 
 def check_orphaned_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders whose customer id is NULL or matches no customer (anti join)."""
-    known = customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
-    return orders.join(known, "customer_id", "left_anti").select("order_id")
+    return anti_join_on_keys(orders.select("order_id", "customer_id"), customers, ["customer_id"]).select("order_id")
 
 
 def check_orphaned_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Payments whose order id is NULL or matches no order, one row per payment."""
-    known = orders.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
-    return payments.join(known, "order_id", "left_anti").select("order_id", "payment_sequential")
+    return anti_join_on_keys(payments.select("order_id", "payment_sequential"), orders, ["order_id"]).select(
+        "order_id", "payment_sequential"
+    )
 
 
 def quality_results(tables: dict[str, DataFrame]) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import to_cents
+from ledgerlake.operators.joins import anti_join_on_keys
 from ledgerlake.functions.timestamps import parse_timestamp_text, timestamp_text_is_invalid
 
 LOAD_TIME = "_metadata_ingested_at"
@@ -172,11 +173,11 @@ def high_watermark(raw: DataFrame, mark) -> DataFrame:
 def keyed_upsert(target: DataFrame, batch: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Target rows whose key the batch does not hold, plus every batch row.
 
-    NULL key parts never match, so such target rows stay. The anti join
-    shuffles both sides on the key; the batch side is only the new loads.
+    NULL key parts never match, so such target rows stay (and skip the
+    shuffle). The anti join shuffles both sides on the key; the batch side
+    is only the new loads.
     """
-    batch_keys = batch.select(*key).filter(~_null_key(key)).distinct()
-    kept = target.join(batch_keys, list(key), "left_anti")
+    kept = anti_join_on_keys(target, batch, list(key))
     return kept.unionByName(batch.select(*target.columns))
 
 
