@@ -585,10 +585,16 @@ def check_volume_anomaly(spark: SparkSession, tables_dir: str, threshold: float
     )
 
 
-def landing_records_as_tables(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """Records of every readable landing file of ``table``, columns by clean name."""
+def landing_records_as_tables(
+    spark: SparkSession, tables_dir: str, table: str, extensions: tuple[str, ...] = (".csv", ".zip")
+) -> DataFrame:
+    """Records of every readable landing file of ``table`` whose name ends in
+    one of ``extensions``, columns by clean name."""
     landing = _landing(spark, tables_dir)
-    listed = listed_files(landing).filter(F.col("table_name") == table)
+    ends = F.lit(False)
+    for ext in extensions:
+        ends = ends | F.col("file_name").endswith(ext)
+    listed = listed_files(landing).filter((F.col("table_name") == table) & ends)
     parsed = parse_listed(landing, listed)
     header = ld.headers(parsed).filter("is_valid")
     readable = parsed.join(header.select("path").distinct(), "path", "left_semi")

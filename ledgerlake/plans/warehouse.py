@@ -154,13 +154,15 @@ def keyed_upsert(spark: SparkSession, tables_dir: str, mark=EXAMPLE_UPSERT_MARK)
 
 
 def append_new_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payments widened by landing files that carry a new column."""
+    """Raw payments widened by the payment CSV files waiting in landing: a
+    column they add (such as a payment channel) is NULL for older rows, and
+    columns a file lacks are NULL in its rows."""
     from ledgerlake.plans.ingest import landing_records_as_tables
 
     target = read_raw(spark, tables_dir, "order_payments").drop(
         "_metadata_ingested_at", "_metadata_source_file", "_metadata_file_hash"
     )
-    batch = landing_records_as_tables(spark, tables_dir, "order_payments")
+    batch = landing_records_as_tables(spark, tables_dir, "order_payments", extensions=(".csv",))
     widened = stg.append_new_columns(target, batch)
     extra = [c for c in widened.columns if c not in target.columns]
     return widened.select(*target.columns, *extra)

@@ -200,3 +200,17 @@ def test_schema_drift_flags_missing_columns(spark, small):
     assert all(r.passed == (len(r.missing_columns) == 0) for r in rows.values())
     assert rows and all(r.table_name in ingest.EXPECTED_COLUMNS for r in rows.values())
 
+
+
+def test_append_new_columns_keeps_every_row(spark, small):
+    from ledgerlake.plans import warehouse
+
+    widened = warehouse.append_new_columns(spark, small)
+    raw = pq.read_table(f"{small}/raw_order_payments.parquet").num_rows
+    files = [
+        r for r in pq.read_table(f"{small}/landing_files.parquet").to_pylist()
+        if r["path"].rsplit("/", 1)[-1] in ("order_payments.csv", "order_payments_dataset.csv") and r["content"]
+    ]
+    records = sum(max(len([l for l in csv.reader(io.StringIO(r["content"].decode("utf-8-sig"), newline="")) if l]) - 1, 0) for r in files)
+    assert widened.count() == raw + records
+    assert widened.columns[-1] == "payment_channel"
