@@ -22,14 +22,25 @@ def left_join_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return matched.unionByName(unmatched)
 
 
-def anti_join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def anti_join_on_keys(
+    left: DataFrame, right: DataFrame, keys: list[str], broadcast_below: int | None = None
+) -> DataFrame:
     """``left`` rows whose keys have no equal row in ``right``.
 
     A row with a NULL key part can never match, so it is passed through
-    without taking part in the shuffle.
+    without taking part in the shuffle. With ``broadcast_below``, the
+    distinct keys of ``right`` are counted first and, when fewer, broadcast:
+    ``left`` is then filtered where it lies, without being shuffled. Above
+    the bound the join shuffles both sides as usual.
     """
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
     probe = right.select(*keys).filter(~null_key).distinct()
+    if broadcast_below is not None:
+        # Small by assumption and cheap to recompute if an executor is lost.
+        probe = probe.cache()
+        if probe.count() < broadcast_below:
+            probe = F.broadcast(probe)
     return left.filter(~null_key).join(probe, keys, "left_anti").unionByName(left.filter(null_key))
+

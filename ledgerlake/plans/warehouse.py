@@ -92,7 +92,8 @@ def refresh_staging_counted(store: TableStore, raw: DataFrame, table: str) -> tu
         merged = stg.stage(raw, spec)
     else:
         current = stg.batch_current(stg.typed_rows(batch, spec), spec.key)
-        merged = stg.keyed_upsert(target, current.select(*spec.column_names), spec.key)
+        limit = int(store.spark.conf.get("spark.ledgerlake.upsertBroadcastKeys", str(stg.UPSERT_BROADCAST_KEYS)))
+        merged = stg.keyed_upsert(target, current.select(*spec.column_names), spec.key, limit)
     return write_counted(store, name, merged.select(*spec.column_names))
 
 
