@@ -44,3 +44,15 @@ def anti_join_on_keys(
             probe = F.broadcast(probe)
     return left.filter(~null_key).join(probe, keys, "left_anti").unionByName(left.filter(null_key))
 
+
+
+def rows_of_big_matching_small(big: DataFrame, small: DataFrame, keys: list[str], broadcast_below: int) -> DataFrame:
+    """The ``keys`` of ``big`` that also occur in ``small``.
+
+    ``small``'s distinct keys are counted; below ``broadcast_below`` they
+    are broadcast and ``big`` is filtered where it lies. Otherwise both are
+    shuffled on the keys.
+    """
+    probe = small.select(*keys).dropna().distinct().cache()
+    side = F.broadcast(probe) if probe.count() < broadcast_below else probe
+    return big.select(*keys).dropna().join(side, keys, "left_semi").distinct()
