@@ -322,9 +322,22 @@ def refresh(
                 raise FileNotFoundError(f"no raw rows for {table}")
             staging[table], rows = refresh_staging_counted(store, raw, table)
             counts.append((f"stg_{table}", rows))
-        models = build_models(staging)
-        for name in MODEL_TABLES:
-            _, rows = write_counted(store, name, models[name])
+        # Models are published in dependency order and their dependents read
+        # the stored result, so no model is computed twice.
+        stored: dict[str, DataFrame] = {}
+        for name in ["fct_sales", "fct_delivery_performance", "dim_customer_ltv"]:
+            stored[name], rows = write_counted(store, name, build_models(staging)[name])
+            counts.append((name, rows))
+        dependents = {
+            "mart_kpis": marts.mart_kpis(stored["dim_customer_ltv"], stored["fct_delivery_performance"]),
+            "view_sales_dashboard": consumption.view_sales_dashboard(stored["fct_sales"], staging["customers"]),
+            "view_delivery_analysis": consumption.view_delivery_analysis(
+                stored["fct_delivery_performance"], staging["customers"]
+            ),
+            "view_customer_segments": consumption.view_customer_segments(stored["dim_customer_ltv"]),
+        }
+        for name, df in dependents.items():
+            _, rows = write_counted(store, name, df)
             counts.append((name, rows))
     except Exception as exc:
         if logs is not None:
