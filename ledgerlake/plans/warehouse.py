@@ -325,8 +325,9 @@ def refresh(
         # Models are published in dependency order and their dependents read
         # the stored result, so no model is computed twice.
         stored: dict[str, DataFrame] = {}
+        base = build_models(staging)
         for name in ["fct_sales", "fct_delivery_performance", "dim_customer_ltv"]:
-            stored[name], rows = write_counted(store, name, build_models(staging)[name])
+            stored[name], rows = write_counted(store, name, base[name])
             counts.append((name, rows))
         dependents = {
             "mart_kpis": marts.mart_kpis(stored["dim_customer_ltv"], stored["fct_delivery_performance"]),
