@@ -30,28 +30,46 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LANDING_COLUMNS = ["path", "modified_at", "size_bytes", "content"]
 PARSED_SCHEMA = "path string, record_number bigint, fields array<string>, error string"
+# Columns the binaryFile source produces.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Files under ``folder`` (recursively) as landing rows.
-
-    Paths are given relative to the folder's parent, so a file
-    ``<root>/landing/<day>/<delivery>/<name>`` is listed as
-    ``landing/<day>/<delivery>/<name>`` wherever the root lives.
-    """
+def as_landing(files: DataFrame, folder: str) -> DataFrame:
+    """``binaryFile`` rows (batch or stream) as landing rows, with paths
+    relative to ``folder``'s parent: a file ``<root>/landing/<day>/<name>``
+    is listed as ``landing/<day>/<name>`` wherever the root lives."""
     folder = folder.rstrip("/")
     parent_len = len(folder) - len(folder.rsplit("/", 1)[-1])
     decoded = F.expr("url_decode(path)")
     start = F.instr(decoded, folder + "/") + F.lit(parent_len)
-    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return df.select(
-        F.expr("substr(url_decode(path), 1)").substr(start, F.length(decoded)).alias("path"),
+    return files.select(
+        decoded.substr(start, F.length(decoded)).alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         "content",
     )
 
 
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Files under ``folder`` (recursively) as landing rows."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return as_landing(files, folder)
+
+
+def stream_landing_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files arriving under ``folder`` (recursively) as a stream of landing
+    rows. The source remembers paths, so each file is seen once; deliveries
+    go to their own subfolders, so a reused file name is a new path."""
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return as_landing(reader.load(folder), folder)
+
+
 def landing_manifest(landing: DataFrame) -> DataFrame:
     """Files ingestion considers (base name ends in '.csv' or '.zip', case
     sensitive) and the table each feeds."""
