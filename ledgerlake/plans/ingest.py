@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.names import base_name, table_from_file_name
+from ledgerlake.plans.concurrent import run_all
 from ledgerlake.plans.metadata import MetadataLogs, utc_now
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources import landing as ld
@@ -84,8 +85,12 @@ class Lake:
         """Start the ledger (and, with ``with_raw``, the raw layer) from
         existing tables."""
         if with_raw:
-            for table, name in RAW_TABLES.items():
-                self.write_raw(table, read_table(self.spark, tables_dir, name))
+            run_all(
+                [
+                    lambda t=t, n=n: self.write_raw(t, read_table(self.spark, tables_dir, n))
+                    for t, n in RAW_TABLES.items()
+                ]
+            )
         logs = self.logs
         logs.create_if_absent()
         logs.seed("processed_files", read_table(self.spark, tables_dir, "processed_files"))
@@ -276,7 +281,7 @@ def apply_ingest(
         names = names_by_table.setdefault(table_of_path[h.path], [])
         if h.clean_name not in names:
             names.append(h.clean_name)
-    for table in sorted({r.table_name for r in loaded}):
+    def load_table(table: str) -> None:
         rows = loaded_records(parsed, outcomes, table, run_time, columns=names_by_table.get(table))
         existing = lake.read_raw(table) if lake.has_raw(table) else None
         lake.write_raw(table, conform_to_raw(rows, existing))
@@ -284,6 +289,8 @@ def apply_ingest(
         rows.filter(F.col("path") == last).drop("path", "record_number").write.mode("overwrite").parquet(
             lake.silver_path(table)
         )
+
+    run_all([lambda t=t: load_table(t) for t in sorted({r.table_name for r in loaded})])
     if loaded:
         # Only this run's hashes the ledger still lacks reach the driver.
         candidates = spark.createDataFrame([(r.file_hash,) for r in loaded], "file_hash string")

@@ -55,9 +55,15 @@ class MetadataLogs:
         return f"{self.root}/{name}"
 
     def create_if_absent(self) -> None:
-        for name, schema in SCHEMAS.items():
-            if not path_exists(self.spark, f"{self.path(name)}/_SUCCESS"):
-                self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(name))
+        from ledgerlake.plans.concurrent import run_all
+
+        absent = [(n, s) for n, s in SCHEMAS.items() if not path_exists(self.spark, f"{self.path(n)}/_SUCCESS")]
+        run_all(
+            [
+                lambda n=n, s=s: self.spark.createDataFrame([], s).write.mode("append").parquet(self.path(n))
+                for n, s in absent
+            ]
+        )
 
     def read(self, name: str) -> DataFrame:
         if not path_exists(self.spark, self.path(name)):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import consumption, marts
 from ledgerlake.operators import staging as stg
+from ledgerlake.plans.concurrent import run_all
 from ledgerlake.plans.metadata import MetadataLogs, utc_now
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.store import TableStore
@@ -63,7 +64,8 @@ def stored_staging(spark: SparkSession, tables_dir: str, purpose: str) -> dict[s
     read back, so checks and reports that use a table several times read
     stored rows instead of re-deriving staging per use."""
     store = TableStore(spark, new_work_dir(spark, purpose))
-    return {t: refresh_staging_table(store, read_raw(spark, tables_dir, t), t) for t in STAGING_TABLES}
+    tables = run_all([lambda t=t: refresh_staging_table(store, read_raw(spark, tables_dir, t), t) for t in STAGING_TABLES])
+    return dict(zip(STAGING_TABLES, tables))
 
 
 def refresh_staging_table(store: TableStore, raw: DataFrame, table: str) -> DataFrame:
@@ -224,18 +226,17 @@ def catch_up_store(
     """Bring the four staging tables in ``store`` up to date, resuming from
     each target's newest load. ``loads_per_step`` splits the pending loads
     into several upserts; the result is the same however they are split."""
-    for table in STAGING_TABLES:
+    def catch_up(table: str) -> None:
         raw = read_raw(spark, tables_dir, table)
         if loads_per_step is None:
             refresh_staging_table(store, raw, table)
-            continue
-        loads = [
-            r[0]
-            for r in raw.select(stg.LOAD_TIME).distinct().orderBy(stg.LOAD_TIME).collect()
-        ]
+            return
+        loads = [r[0] for r in raw.select(stg.LOAD_TIME).distinct().orderBy(stg.LOAD_TIME).collect()]
         for end in loads[loads_per_step - 1 :: loads_per_step] + loads[-1:]:
             refresh_staging_table(store, raw.filter(F.col(stg.LOAD_TIME) <= F.lit(end)), table)
 
+    run_all([lambda t=t: catch_up(t) for t in STAGING_TABLES])
+
 
 def staging_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring all four staging tables up to date and report, per table and
@@ -315,19 +316,24 @@ def refresh(
     start = utc_now()
     counts: list[tuple[str, int]] = []
     try:
+        raws = {t: raw_of(t) for t in STAGING_TABLES}
+        missing = [t for t, raw in raws.items() if raw is None]
+        if missing:
+            raise FileNotFoundError(f"no raw rows for {', '.join(missing)}")
+        refreshed = run_all([lambda t=t: refresh_staging_counted(store, raws[t], t) for t in STAGING_TABLES])
         staging = {}
-        for table in STAGING_TABLES:
-            raw = raw_of(table)
-            if raw is None:
-                raise FileNotFoundError(f"no raw rows for {table}")
-            staging[table], rows = refresh_staging_counted(store, raw, table)
+        for table, (df, rows) in zip(STAGING_TABLES, refreshed):
+            staging[table] = df
             counts.append((f"stg_{table}", rows))
         # Models are published in dependency order and their dependents read
         # the stored result, so no model is computed twice.
         stored: dict[str, DataFrame] = {}
         base = build_models(staging)
-        for name in ["fct_sales", "fct_delivery_performance", "dim_customer_ltv"]:
-            stored[name], rows = write_counted(store, name, base[name])
+        base_names = ["fct_sales", "fct_delivery_performance", "dim_customer_ltv"]
+        for name, (df, rows) in zip(
+            base_names, run_all([lambda n=n: write_counted(store, n, base[n]) for n in base_names])
+        ):
+            stored[name] = df
             counts.append((name, rows))
         dependents = {
             "mart_kpis": marts.mart_kpis(stored["dim_customer_ltv"], stored["fct_delivery_performance"]),
@@ -337,8 +343,8 @@ def refresh(
             ),
             "view_customer_segments": consumption.view_customer_segments(stored["dim_customer_ltv"]),
         }
-        for name, df in dependents.items():
-            _, rows = write_counted(store, name, df)
+        written = run_all([lambda n=n, d=d: write_counted(store, n, d) for n, d in dependents.items()])
+        for name, (_, rows) in zip(dependents, written):
             counts.append((name, rows))
     except Exception as exc:
         if logs is not None:

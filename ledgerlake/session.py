@@ -41,7 +41,13 @@ def build_session(
     ``local[*]``. The Spark UI is off: jobs are observed through ``explain``
     and event logs, never through a web server.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        # Independent writes run as concurrent jobs; fair scheduling shares
+        # the executors between them.
+        .config("spark.scheduler.mode", "FAIR")
+    )
     if master:
         builder = builder.master(master)
     for key, value in SESSION_DEFAULTS.items():
