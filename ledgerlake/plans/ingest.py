@@ -72,9 +72,13 @@ class Lake:
         return self.spark.read.option("mergeSchema", "true").parquet(self.raw_path(table))
 
     def write_raw(self, table: str, rows: DataFrame) -> None:
-        """Replace the hash partitions ``rows`` hold; others stay untouched."""
+        """Replace the hash partitions ``rows`` hold; others stay untouched.
+
+        Rows are rebalanced by file hash: AQE splits a file holding a large
+        share of the rows over several tasks and packs small files together.
+        """
         (
-            rows.repartition("_metadata_file_hash")
+            rows.hint("rebalance", "_metadata_file_hash")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_metadata_file_hash")
@@ -292,7 +296,7 @@ def apply_ingest(
 
     run_all([lambda t=t: load_table(t) for t in sorted({r.table_name for r in loaded})])
     if loaded:
-        # Only this run's hashes the ledger still lacks reach the driver.
+        # Only this run's hashes the ledger still lacks reach the Spark driver.
         candidates = spark.createDataFrame([(r.file_hash,) for r in loaded], "file_hash string")
         missing = {
             r[0] for r in candidates.join(logs.read("processed_files").select("file_hash"), "file_hash", "left_anti").collect()
