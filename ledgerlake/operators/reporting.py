@@ -54,14 +54,16 @@ def order_status_share(orders: DataFrame) -> DataFrame:
 def top_categories(lines: DataFrame, products: DataFrame, category_names: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:
     """The ``k`` categories with the most item revenue (sum of price).
 
-    Revenue is aggregated per category first (partial aggregation), the top
-    ``k`` is taken as a bounded sort, and only those ``k`` rows are joined to
-    the English names.
+    Lines are first totalled per product (partial aggregation, so a product
+    sold everywhere costs one row per task), then joined to products and
+    totalled per category; the top ``k`` is taken as a bounded sort, and only
+    those ``k`` rows are joined to the English names.
     """
+    per_product = lines.groupBy("product_id").agg(F.sum("price").alias("_revenue"), F.count(F.lit(1)).alias("_items"))
     per_category = (
-        lines.join(products.select("product_id", "product_category_name"), "product_id", "inner")
+        per_product.join(products.select("product_id", "product_category_name"), "product_id", "inner")
         .groupBy(F.col("product_category_name").alias("category"))
-        .agg(F.sum("price").cast("decimal(38,2)").alias("revenue"), F.count(F.lit(1)).alias("items"))
+        .agg(F.sum("_revenue").cast("decimal(38,2)").alias("revenue"), F.sum("_items").cast("long").alias("items"))
     )
     order = [F.col("revenue").desc_nulls_last(), F.col("category").asc_nulls_last()]
     top = per_category.orderBy(*order).limit(k)
@@ -81,14 +83,19 @@ def top_categories(lines: DataFrame, products: DataFrame, category_names: DataFr
 
 
 def sales_by_state(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Persons, orders and GMV per customer state; every joined pair counts."""
+    """Persons, orders and GMV per customer state; every joined pair counts.
+
+    Lines are totalled per (order, customer) before the join, so the join
+    carries one row per order instead of one per item.
+    """
+    per_order = lines.groupBy("order_id", "customer_id").agg(F.sum("line_value").alias("_gmv"))
     return (
-        lines.join(customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id", "inner")
+        per_order.join(customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id", "inner")
         .groupBy("customer_state")
         .agg(
             F.count_distinct("customer_unique_id").alias("persons"),
             F.count_distinct("order_id").alias("orders"),
-            F.sum("line_value").cast("decimal(38,2)").alias("gmv"),
+            F.sum("_gmv").cast("decimal(38,2)").alias("gmv"),
         )
     )
 
