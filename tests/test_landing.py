@@ -214,3 +214,17 @@ def test_append_new_columns_keeps_every_row(spark, small):
     records = sum(max(len([l for l in csv.reader(io.StringIO(r["content"].decode("utf-8-sig"), newline="")) if l]) - 1, 0) for r in files)
     assert widened.count() == raw + records
     assert widened.columns[-1] == "payment_channel"
+
+
+def test_parse_file_edge_cases():
+    from ledgerlake.sources.csvtext import UnreadableFile, parse_file
+
+    header, rows = parse_file(b'\xef\xbb\xbfa,b\r1,"NA"\r  ,NULL\r', False)
+    assert header == ["a", "b"]
+    assert rows == [["1", "NA"], ["  ", None]]
+    header, rows = parse_file(b"a,b,c\n1\n2,3,4,5\n", False)
+    assert rows == [["1", None, None], ["2", "3", "4"]]
+    assert parse_file(b"a,b\n", False) == (["a", "b"], [])
+    for bad, is_zip in [(b"", False), (b"\n\n", False), (b"not a zip", True), (b"\xff\xfe\x00a", False)]:
+        with pytest.raises(UnreadableFile):
+            parse_file(bad, is_zip)
