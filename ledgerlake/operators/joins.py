@@ -42,7 +42,8 @@ def anti_join_on_keys(
         probe = probe.cache()
         if probe.count() < broadcast_below:
             probe = F.broadcast(probe)
-    return left.filter(~null_key).join(probe, keys, "left_anti").unionByName(left.filter(null_key))
+    kept = left.filter(~null_key).join(probe, keys, "left_anti").select(*left.columns)
+    return kept.unionByName(left.filter(null_key))
 
 
 

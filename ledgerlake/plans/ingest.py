@@ -506,7 +506,9 @@ def file_ledger(spark: SparkSession, tables_dir: str, run_time: dt.datetime = EX
     """Ledger rows an ingestion run appended."""
     lake, _ = _ingested(spark, tables_dir, run_time)
     before = _ledger(spark, tables_dir).select("file_hash")
-    return lake.logs.read("processed_files").join(before, "file_hash", "left_anti")
+    return lake.logs.read("processed_files").join(before, "file_hash", "left_anti").select(
+        "file_id", "file_name", "file_hash", "processed_at", "row_count"
+    )
 
 
 def bronze_archive(spark: SparkSession, tables_dir: str, run_time: dt.datetime = EXAMPLE_RUN_TIME) -> DataFrame:

@@ -219,3 +219,64 @@ def test_latest_per_key_one_row_from_latest_load(spark, folder):
     assert sorted(r[0] for r in got) == sorted(latest)
     assert all(r[8] == latest[r[0]] for r in got)
     assert set(got) <= set(staged)
+
+
+def model_outcomes(folder):
+    known = {r["file_hash"] for r in _ledger(folder)}
+    seen, stopped, out = set(), False, []
+    for f in landing_model(folder):
+        if stopped:
+            outcome = "pending"
+        elif f["hash"] in known or f["hash"] in seen:
+            outcome = "skipped"
+        elif not (f["parsed"] and f["valid"]):
+            outcome, stopped = "failed", True
+        else:
+            outcome = "loaded"
+        seen.add(f["hash"])
+        out.append({**f, "outcome": outcome, "rows": len(f["parsed"][1]) if outcome == "loaded" else 0})
+    return out
+
+
+def test_silver_snapshot(spark, folder):
+    last = {}
+    for f in model_outcomes(folder):
+        if f["outcome"] == "loaded":
+            last[f["table"]] = f
+    expected = {(t, f["path"], f["rows"]) for t, f in last.items()}
+    assert set(rows_of_spark(ingest.silver_snapshot(spark, folder))) == expected
+
+
+def test_file_ledger(spark, folder):
+    ledger = _ledger(folder)
+    next_id = max(r["file_id"] for r in ledger) + 1
+    loaded = [f for f in model_outcomes(folder) if f["outcome"] == "loaded"]
+    run = ingest.EXAMPLE_RUN_TIME.isoformat(sep=" ")
+    expected = {(next_id + i, f["name"], f["hash"], run, f["rows"]) for i, f in enumerate(loaded)}
+    assert set(rows_of_spark(ingest.file_ledger(spark, folder))) == expected
+
+
+def test_bronze_archive_and_audit(spark, folder):
+    outcomes = model_outcomes(folder)
+    day = ingest.EXAMPLE_RUN_TIME.strftime("%Y-%m-%d")
+    expected = {(f["path"], f"bronze/{day}/{f['hash']}/{f['name']}") for f in outcomes if f["outcome"] == "loaded"}
+    assert set(rows_of_spark(ingest.bronze_archive(spark, folder))) == expected
+    audit = {
+        (f["path"], f"ingest_{f['table']}", "SUCCESS" if f["outcome"] == "loaded" else "FAILED", f["rows"], f["outcome"] == "failed")
+        for f in outcomes
+        if f["outcome"] in ("loaded", "failed")
+    }
+    assert set(rows_of_spark(ingest.job_audit(spark, folder))) == audit
+
+
+def test_raw_append(spark, folder):
+    counts = {}
+    for t in ["customers", "orders", "order_items", "order_payments"]:
+        for r in pq.read_table(f"{folder}/raw_{t}.parquet", columns=["_metadata_file_hash"]).to_pylist():
+            key = (t, r["_metadata_file_hash"])
+            counts[key] = counts.get(key, 0) + 1
+    for f in model_outcomes(folder):
+        if f["outcome"] == "loaded" and f["rows"]:
+            counts[(f["table"], f["hash"])] = f["rows"]
+    expected = {(t, h, n) for (t, h), n in counts.items()}
+    assert set(rows_of_spark(ingest.raw_append(spark, folder))) == expected
