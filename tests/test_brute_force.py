@@ -280,3 +280,46 @@ def test_raw_append(spark, folder):
             counts[(f["table"], f["hash"])] = f["rows"]
     expected = {(t, h, n) for (t, h), n in counts.items()}
     assert set(rows_of_spark(ingest.raw_append(spark, folder))) == expected
+
+
+def test_process_events_marks_new_events_once(spark, small):
+    handled = {
+        r["event_id"]
+        for r in pq.read_table(f"{small}/event_status_log.parquet").to_pylist()
+        if r["consumer_group"] == "default_worker"
+    }
+    expected = {(r["event_id"], "default_worker", "PROCESSED") for r in accepted_events(small) if r["event_id"] not in handled}
+    assert set(rows_of_spark(events.process_events(spark, small))) == expected
+
+
+def test_scheduled_batch_run_steps(spark, small):
+    from ledgerlake.plans import pipeline
+
+    steps = {r.step: (r.status, r.exit_code) for r in pipeline.scheduled_batch_run(spark, small).collect()}
+    ingestion_failed = any(f["outcome"] == "failed" for f in model_outcomes(small))
+    assert steps["ingestion"][0] == ("FAILED" if ingestion_failed else "SUCCESS")
+    assert steps["transformation"][0] == "SUCCESS"
+    any_failed = any(status == "FAILED" for status, _ in steps.values())
+    assert {code for _, code in steps.values()} == {1 if any_failed else 0}
+
+
+def test_stream_file_arrival_outcomes(spark, small):
+    from ledgerlake.streaming import files as file_streams
+
+    known = {r["file_hash"] for r in _ledger(small)}
+    seen, expected = set(), set()
+    for f in sorted(landing_model(small), key=lambda f: (f["modified_at"], f["path"].encode())):
+        if f["hash"] in known or f["hash"] in seen:
+            outcome = "skipped"
+        elif not (f["parsed"] and f["valid"]):
+            outcome = "failed"
+        else:
+            outcome = "loaded"
+        seen.add(f["hash"])
+        expected.add((f["path"], f["table"], f["hash"], outcome, len(f["parsed"][1]) if outcome == "loaded" else 0))
+    assert set(rows_of_spark(file_streams.stream_file_arrival(spark, small))) == expected
+
+
+def test_unreadable_zips(spark, folder):
+    expected = {f["path"] for f in landing_model(folder) if f["name"].endswith(".zip") and not f["parsed"]}
+    assert {r.path for r in ingest.unreadable_zips(spark, folder).collect()} == expected
