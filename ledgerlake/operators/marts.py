@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.money import exact_rounded_ratio
 from ledgerlake.functions.timestamps import whole_days
 
 # Customer value segments by lifetime value: strictly above each bound.
@@ -120,32 +121,35 @@ def mart_kpis(ltv: DataFrame, delivery: DataFrame) -> DataFrame:
 
     Both inputs are stacked (each row tagged with its side) and reduced by
     one global aggregation: one pass, partial aggregates per task, no join.
-    The delay rate keeps undated deliveries in its denominator and is NULL
-    when nothing was delivered.
+    Means and the delay rate are rounded exactly from their totals. The delay
+    rate keeps undated deliveries in its denominator and is NULL when nothing
+    was delivered.
     """
     people = ltv.select(
         F.lit(False).alias("_delivery"), "lifetime_value", "customer_unique_id", "customer_segment"
     )
     deliveries = delivery.select(F.lit(True).alias("_delivery"), "order_id", "days_to_deliver", "is_delayed")
     both = people.unionByName(deliveries, allowMissingColumns=True)
-    delivered_rows = F.count_if(F.col("_delivery"))
-    return both.agg(
+    totals = both.agg(
         F.sum("lifetime_value").cast("decimal(38,2)").alias("total_revenue"),
         F.count_distinct("order_id").alias("total_delivered_orders"),
-        F.round(F.avg("lifetime_value"), 2).cast("decimal(38,2)").alias("average_ticket"),
-        F.round(F.avg(F.col("days_to_deliver").cast("decimal(20,0)")), 1).cast("decimal(38,1)").alias("avg_days_to_deliver"),
-        F.round(
-            F.try_divide(
-                F.count_if(F.col("is_delayed")).cast("decimal(20,0)") * F.lit(100),
-                F.nullif(delivered_rows, F.lit(0)).cast("decimal(20,0)"),
-            ),
-            2,
-        )
-        .cast("decimal(38,2)")
-        .alias("delay_rate_percentage"),
+        F.count("lifetime_value").alias("_values"),
+        F.sum("days_to_deliver").alias("_days"),
+        F.count("days_to_deliver").alias("_dated"),
+        F.count_if(F.col("is_delayed")).alias("_delayed"),
+        F.count_if(F.col("_delivery")).alias("_delivered_rows"),
         F.count_distinct("customer_unique_id").alias("total_unique_customers"),
         F.count_if(F.col("customer_segment") == "High Value").alias("high_value_customer_count"),
     )
+    return totals.select(
+        "total_revenue",
+        "total_delivered_orders",
+        exact_rounded_ratio("total_revenue", "_values", 2).alias("average_ticket"),
+        exact_rounded_ratio("_days", "_dated", 1).alias("avg_days_to_deliver"),
+        exact_rounded_ratio(F.col("_delayed") * F.lit(100), "_delivered_rows", 2).alias("delay_rate_percentage"),
+        "total_unique_customers",
+        "high_value_customer_count",
+    )
 
 
 def kpi_dashboard_labels(kpis: DataFrame) -> DataFrame:

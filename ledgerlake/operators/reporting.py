@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.money import exact_rounded_ratio
+
 TOP_CATEGORIES = 10
 
 
@@ -17,7 +19,7 @@ def sales_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _ticket(gmv: str, orders: str):
-    return F.round(F.try_divide(F.col(gmv), F.col(orders).cast("decimal(20,0)")), 2).cast("decimal(38,2)")
+    return exact_rounded_ratio(gmv, orders, 2)
 
 
 def sales_kpis(lines: DataFrame) -> DataFrame:

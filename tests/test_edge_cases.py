@@ -179,3 +179,13 @@ def test_registry_casts_and_flags(spark):
     assert rows["o1"].conforms and rows["o1"].order_item_id == 1 and rows["o1"].price == 9.5
     assert rows["o1"].freight_value is None
     assert not rows["o2"].conforms and rows["o2"].shipping_limit_date is None and rows["o2"].price is None
+
+
+def test_exact_rounded_ratio_halves_away_from_zero(spark):
+    from ledgerlake.functions.money import exact_rounded_ratio
+
+    cases = [("12.35", 2, "6.18"), ("-0.05", 2, "-0.03"), ("1", 3, "0.33"), ("2", 3, "0.67"),
+             ("0.01", 2, "0.01"), ("5", 0, None), ("123456789012.34", 7, "17636684144.62")]
+    df = spark.createDataFrame([(Decimal(n), d) for n, d, _ in cases], "n decimal(38,2), d bigint")
+    got = [r.r for r in df.select(exact_rounded_ratio("n", "d", 2).alias("r")).collect()]
+    assert got == [None if e is None else Decimal(e) for _, _, e in cases]
