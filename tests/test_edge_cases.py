@@ -189,3 +189,16 @@ def test_exact_rounded_ratio_halves_away_from_zero(spark):
     df = spark.createDataFrame([(Decimal(n), d) for n, d, _ in cases], "n decimal(38,2), d bigint")
     got = [r.r for r in df.select(exact_rounded_ratio("n", "d", 2).alias("r")).collect()]
     assert got == [None if e is None else Decimal(e) for _, _, e in cases]
+
+
+def test_dashboard_labels(spark):
+    from ledgerlake.operators import consumption
+
+    customers = spark.createDataFrame([("c1", "u1", None, None, None, L1, "c.csv")], CUSTOMERS)
+    orders = spark.createDataFrame([order("o1")], ORDERS)
+    payments = spark.createDataFrame([payment("o1", 1, "10.00")], PAYMENTS)
+    ltv = marts.dim_customer_ltv(customers, orders, payments)
+    segments = consumption.with_labels(consumption.view_customer_segments(ltv), consumption.CUSTOMER_SEGMENTS_LABELS)
+    assert segments.columns == ["ID nico Cliente", "Total de Pedidos", "Valor Total Gasto (LTV)", "Ticket Mdio", "Segmento de Valor"]
+    kpis = marts.kpi_dashboard_labels(marts.mart_kpis(ltv, marts.fct_delivery_performance(orders)))
+    assert kpis.columns[0] == "Receita Total" and kpis.columns[4] == "Taxa de Atraso (%)"

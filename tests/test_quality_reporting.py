@@ -60,7 +60,9 @@ def test_approx_persons_within_error(spark, request, scale):
             assert abs(est - n) <= 0.05 * n
 
 
-def test_delivery_quantiles_rank_error(spark, small):
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_delivery_quantiles_rank_error(spark, request, scale):
+    small = request.getfixturevalue(scale)
     from tests.compare import rows_of_sql
     from ledgerlake.plans.warehouse_sql import STAGING_CTES, FCT_DELIVERY_BODY
     import math
