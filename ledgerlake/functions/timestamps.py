@@ -37,3 +37,14 @@ def whole_days(end: Column | str, start: Column | str) -> Column:
     applies. Five hours late gives 0, 36 hours early gives -1.
     """
     return F.extract(F.lit("DAY"), _col(end) - _col(start)).cast("int")
+
+
+def ntz_literal(value) -> Column:
+    """A zone-free ``timestamp_ntz`` literal from a naive datetime (or its
+    text). Going through text keeps it independent of the session's and the
+    machine's time zones, which a datetime literal is not."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if hasattr(value, "isoformat"):
+        value = value.replace(tzinfo=None).isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp_ntz")

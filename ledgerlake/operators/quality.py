@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.timestamps import ntz_literal
 from ledgerlake.operators.joins import anti_join_on_keys
 
 # Allowed values of order status and payment type.
@@ -157,7 +158,7 @@ def quality_results(tables: dict[str, DataFrame]) -> DataFrame:
 def check_freshness(raw: dict[str, DataFrame], as_of: dt.datetime, max_hours: int = 24) -> DataFrame:
     """Per raw table: newest load time and whether it is at most ``max_hours``
     old at ``as_of``; an empty table fails."""
-    limit = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(hours=F.lit(max_hours))
+    limit = ntz_literal(as_of) - F.make_dt_interval(hours=F.lit(max_hours))
     parts = [
         df.agg(F.max("_metadata_ingested_at").cast("timestamp_ntz").alias("newest_at")).select(
             F.lit(t).alias("table_name"), "newest_at", F.coalesce(F.col("newest_at") >= limit, F.lit(False)).alias("passed")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import to_cents
 from ledgerlake.operators.joins import anti_join_on_keys
-from ledgerlake.functions.timestamps import parse_timestamp_text, timestamp_text_is_invalid
+from ledgerlake.functions.timestamps import ntz_literal, parse_timestamp_text, timestamp_text_is_invalid
 
 LOAD_TIME = "_metadata_ingested_at"
 STAGING_LINEAGE = ["_metadata_ingested_at", "_metadata_source_file"]
@@ -167,7 +167,7 @@ def high_watermark(raw: DataFrame, mark) -> DataFrame:
     pushed filter, so older row groups are skipped."""
     if mark is None:
         return raw
-    return raw.filter(F.col(LOAD_TIME) > F.lit(mark).cast("timestamp_ntz"))
+    return raw.filter(F.col(LOAD_TIME) > ntz_literal(mark))
 
 
 # Batches with fewer distinct keys than this are broadcast in an upsert, so

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.names import base_name, table_from_file_name
+from ledgerlake.functions.timestamps import ntz_literal
 from ledgerlake.plans.concurrent import run_all
 from ledgerlake.plans.metadata import MetadataLogs, utc_now
 from ledgerlake.session import new_work_dir
@@ -193,7 +194,7 @@ def loaded_records(
     mine = parsed.join(files.select("path"), "path", "left_semi")
     header_info = ld.headers(mine)
     rows = ld.records_as_table(mine, header_info, columns).join(files, "path", "inner")
-    load_time = F.lit(run_time).cast("timestamp_ntz")
+    load_time = ntz_literal(run_time)
     if ingested_at is not None:
         rows = rows.join(ingested_at, "file_hash", "left")
         load_time = F.coalesce(F.col("_ingested_at"), load_time)
@@ -453,7 +454,7 @@ def add_lineage(spark: SparkSession, tables_dir: str, run_time: dt.datetime = EX
         .select(
             "path",
             "record_number",
-            F.lit(run_time).cast("timestamp_ntz").alias("_metadata_ingested_at"),
+            ntz_literal(run_time).alias("_metadata_ingested_at"),
             base_name("path").alias("_metadata_source_file"),
             F.col("file_hash").alias("_metadata_file_hash"),
         )
@@ -636,7 +637,7 @@ def rebuild_from_bronze(spark: SparkSession, tables_dir: str, run_time: dt.datet
             "table_name",
             "file_hash",
             "rows_loaded",
-            F.coalesce(F.col("_ingested_at"), F.lit(run_time).cast("timestamp_ntz")).alias("ingested_at"),
+            F.coalesce(F.col("_ingested_at"), ntz_literal(run_time)).alias("ingested_at"),
         )
         .withColumnRenamed("rows_loaded", "row_count")
     )

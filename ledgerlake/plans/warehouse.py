@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.timestamps import ntz_literal
 from ledgerlake.operators import consumption, marts
 from ledgerlake.operators import staging as stg
 from ledgerlake.plans.concurrent import run_all
@@ -148,7 +149,7 @@ def keyed_upsert(spark: SparkSession, tables_dir: str, mark=EXAMPLE_UPSERT_MARK)
     """
     spec = stg.STAGING_SPECS["order_items"]
     raw = read_raw(spark, tables_dir, "order_items")
-    mark_lit = F.lit(mark).cast("timestamp_ntz")
+    mark_lit = ntz_literal(mark)
     store = TableStore(spark, new_work_dir(spark, "keyed_upsert"))
     target = store.write("stg_order_items", stg.stage(raw.filter(F.col(stg.LOAD_TIME) <= mark_lit), spec))
     batch = stg.typed_rows(stg.high_watermark(raw, mark), spec).distinct()
@@ -233,7 +234,7 @@ def catch_up_store(
             return
         loads = [r[0] for r in raw.select(stg.LOAD_TIME).distinct().orderBy(stg.LOAD_TIME).collect()]
         for end in loads[loads_per_step - 1 :: loads_per_step] + loads[-1:]:
-            refresh_staging_table(store, raw.filter(F.col(stg.LOAD_TIME) <= F.lit(end)), table)
+            refresh_staging_table(store, raw.filter(F.col(stg.LOAD_TIME) <= ntz_literal(end)), table)
 
     run_all([lambda t=t: catch_up(t) for t in STAGING_TABLES])
 

@@ -202,3 +202,15 @@ def test_dashboard_labels(spark):
     assert segments.columns == ["ID nico Cliente", "Total de Pedidos", "Valor Total Gasto (LTV)", "Ticket Mdio", "Segmento de Valor"]
     kpis = marts.kpi_dashboard_labels(marts.mart_kpis(ltv, marts.fct_delivery_performance(orders)))
     assert kpis.columns[0] == "Receita Total" and kpis.columns[4] == "Taxa de Atraso (%)"
+
+
+def test_marks_do_not_depend_on_the_session_zone(spark):
+    raw = spark.createDataFrame(
+        [(1, dt.datetime(2023, 6, 1, 2, 10)), (2, dt.datetime(2023, 6, 1, 2, 11))], "id int, _metadata_ingested_at timestamp_ntz"
+    )
+    mark = dt.datetime(2023, 6, 1, 2, 10)
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        assert [r.id for r in stg.high_watermark(raw, mark).collect()] == [2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
