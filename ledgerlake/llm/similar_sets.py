@@ -108,8 +108,8 @@ def signatures(sets: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.nda
     return np.concatenate(out), np.concatenate(owners)
 
 
-def _set_columns(words: int, percent: int, with_sets: bool):
-    """Set size, fingerprint, and either the signatures or the shingles of each text."""
+def _set_columns(words: int, percent: int, also: str = ""):
+    """Set size and fingerprint of each text, and if asked its signatures or shingles."""
 
     def make(texts: pa.Array):
         n, prints, lists = [], [], []
@@ -119,13 +119,15 @@ def _set_columns(words: int, percent: int, with_sets: bool):
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets * np.uint64(5)))])
             n.append(sizes)
             prints.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + sizes.astype(np.uint64)).view(np.int64))
-            if with_sets:
+            if also == "shingles":
                 lists.append((sets, sizes))
-            else:
+            elif also:
                 found, owner = signatures(sets, cuts, percent)
                 lists.append((found[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(block))))
         if not n:
-            return pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.list_(pa.int64()))
+            return [pa.array([], pa.int64())] * 2 + [pa.array([], pa.list_(pa.int64()))] * bool(also)
+        if not also:
+            return np.concatenate(n), np.concatenate(prints)
         offsets = np.concatenate([[0], np.cumsum(np.concatenate([size for _, size in lists]))])
         values = np.concatenate([value for value, _ in lists]).view(np.int64)
         return np.concatenate(n), np.concatenate(prints), pa.ListArray.from_arrays(offsets.astype(np.int32), values)
@@ -173,13 +175,15 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, text: str =
     spark = docs.sparkSession
     folder = new_work_dir(spark, "similar-sets")
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    fields = "n_shingles bigint, print bigint, {} array<bigint>"
-    add_columns(docs, "text", _set_columns(words, percent, False), fields.format("signatures"), ["key"]).write.parquet(f"{folder}/prints")
+    fields = "n_shingles bigint, print bigint"
+    add_columns(docs, "text", _set_columns(words, percent), fields, ["key"]).write.parquet(f"{folder}/prints")
     prints = spark.read.parquet(f"{folder}/prints")
 
-    # Signatures that different sets share.
+    # Signatures that different sets share. Their full list is several times the
+    # size of the text, so it goes straight to the shuffle and is never stored.
     by_signature = "over (partition by signature)"
-    prints.select("print", F.explode("signatures").alias("signature")).selectExpr(
+    signed = add_columns(docs, "text", _set_columns(words, percent, "signatures"), f"{fields}, signatures array<bigint>", [])
+    signed.select("print", F.explode("signatures").alias("signature")).selectExpr(
         "signature", "print", f"min(print) {by_signature} as low", f"max(print) {by_signature} as high"
     ).where("low != high").distinct().write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared").drop("high")
@@ -187,7 +191,7 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, text: str =
     candidates = materialize(shared.select("print").distinct())
     ids = prints.join(candidates, "print", "left_semi").groupBy("print").agg(F.min("key").alias("key"))
     chosen = docs.join(ids.select(F.col("key").alias("id")), F.col("key").eqNullSafe(F.col("id")), "left_semi")
-    add_columns(chosen, "text", _set_columns(words, percent, True), fields.format("shingles"), []).join(
+    add_columns(chosen, "text", _set_columns(words, percent, "shingles"), f"{fields}, shingles array<bigint>", []).join(
         candidates, "print", "left_semi"
     ).dropDuplicates(["print"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
