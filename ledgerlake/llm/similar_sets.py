@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import materialize, new_work_dir
+from ..session import new_work_dir
 from ..sources.tables import read_table
 from .columns import add_columns
 from .textarrays import (
@@ -32,6 +32,8 @@ from .textarrays import (
 # Signatures of fewer shingles match by chance. A set leaves them out unless it
 # has so many that a link could rest on them alone.
 _LEAST_SHINGLES = 2
+# Groups up to this size are compared pair by pair.
+_SMALL_GROUP = 16
 _SUBSETS = ((0, 1), (0, 2), (1, 2))
 
 
@@ -135,33 +137,117 @@ def _set_columns(words: int, percent: int, also: str = ""):
     return make
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder and read back.
+
+    Spark multiplies size estimates over joins and a checkpoint keeps them, so in
+    a loop they would grow beyond all bounds. A table's size is that of its files.
+    """
+    path = new_work_dir(rows.sparkSession, "rows") + "/table"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each node of the links (``a``, ``b``).
 
     In each round every component joins its smallest neighbour, and links inside a
     component go. No component is ever gathered in one place.
     """
-    left = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
+    left = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
     labels = left.select(F.col("a").alias("node")).union(left.select("b")).distinct().withColumn("component", F.col("node"))
     while not left.isEmpty():
-        parents = materialize(left.groupBy("a").agg(F.min("b").alias("parent")))
+        parents = stored(left.groupBy("a").agg(F.min("b").alias("parent")))
         moved = lambda df, column: (
             df.join(parents.withColumnRenamed("a", column), column, "left")
             .withColumn(column, F.coalesce("parent", column))
             .drop("parent")
         )
-        labels = materialize(moved(labels, "component"))
+        labels = stored(moved(labels, "component"))
         left = moved(moved(left, "a"), "b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        left = materialize(left.where("a != b").distinct())
+        left = stored(left.where("a != b").distinct())
     return labels
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs with ``linked`` (similar enough) and ``smaller`` (``b`` is the smaller set)."""
     side = lambda c: sets.select(F.col("print").alias(c), F.col("shingles").alias(f"set_{c}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     total = F.size("set_a") + F.size("set_b") - shared
-    return pairs.join(side("b"), "b").join(side("a"), "a").where(100 * shared >= percent * total).select("a", "b")
+    return pairs.join(side("b"), "b").join(side("a"), "a").select(
+        "a", "b", (100 * shared >= percent * total).alias("linked"), (F.size("set_b") < F.size("set_a")).alias("smaller")
+    )
+
+
+def _mixed(groups: DataFrame) -> DataFrame:
+    """Groups that still hold sets of different components."""
+    by_key = "over (partition by key)"
+    spread = groups.selectExpr("*", f"min(component) {by_key} as __low", f"max(component) {by_key} as __high")
+    return spread.where("__low != __high").drop("__low", "__high")
+
+
+def _link_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Components of all links between sets that share a group (``key``, ``print``).
+
+    Large groups of copies hold too many pairs to compare each one. So each set is
+    first compared with one centre, the set of its groups that most groups hold.
+    Two sets that are no smaller than their common centre, one of them not linked
+    to it, can only be similar if they share a shingle that the centre lacks: if
+    they share none, they differ by at least as much as the unlinked one differs
+    from the centre. These shingles form the groups of the next round. Only sets
+    that this doesn't cover are compared with all others of their group.
+    """
+    links = groups.select(F.col("print").alias("a"), F.col("print").alias("b")).limit(0)
+    labels = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+    def place(rows: DataFrame) -> DataFrame:
+        placed = rows.join(labels.select(F.col("node").alias("print"), "component"), "print", "left")
+        return placed.withColumn("component", F.coalesce("component", "print"))
+
+    while True:
+        live = stored(_mixed(place(groups)).select("key", "print"))
+        if live.isEmpty():
+            break
+        weights = live.groupBy("print").agg(F.count("*").alias("weight"))
+        rank = F.struct("weight", "print")
+        ranked = live.join(weights, "print").select("key", "print", rank.alias("rank"))
+        ranked = stored(ranked.selectExpr("key", "print", "max(rank) over (partition by key) as top"))
+        centres = ranked.groupBy("print").agg(F.max("top").alias("centre"))
+        tried = centres.where("print != centre.print").select(F.col("centre.print").alias("a"), F.col("print").alias("b"))
+        tried = stored(_compared(tried, sets, percent))
+
+        # Rows of small groups, with another centre than most of their group, or with
+        # a smaller set than their centre's, are compared with the whole group.
+        by_key = "over (partition by key)"
+        rows = ranked.select("key", "print").join(centres, "print")
+        rows = rows.join(tried.select(F.col("b").alias("print"), "smaller", "linked"), "print", "left")
+        rows = rows.selectExpr(
+            "key", "print", "centre.print as centre",
+            f"coalesce(smaller, false) or centre != max(centre) {by_key} or count(*) {by_key} <= {_SMALL_GROUP} as loose",
+            "if(linked, centre.print, print) as component",
+        )
+        rows = stored(rows)
+        other = rows.select("key", *[F.col(c).alias(f"other_{c}") for c in ("print", "centre", "component")])
+        pairs = rows.where("loose").join(other, "key").where(
+            "component != other_component and print != other_centre and centre != other_print"
+        )
+        pairs = pairs.select(F.least("print", "other_print").alias("a"), F.greatest("print", "other_print").alias("b")).distinct()
+        links = links.union(tried.where("linked").select("a", "b"))
+        links = stored(links.union(_compared(pairs, sets, percent).where("linked").select("a", "b")))
+        labels = components(links)
+        rest = _mixed(place(rows.where("not loose and print != centre").drop("component")))
+
+        side = lambda c: sets.select(F.col("print").alias(c), F.col("shingles").alias(f"set_{c}"))
+        # Similar sets share most of their shingles, so of those that the centre
+        # lacks, the first few in a common order hold one that both have.
+        most = F.floor(F.size("set_print") * (100 - percent) / 100).cast("int") + 1
+        added = F.slice(F.array_sort(F.array_except("set_print", "set_centre")), F.lit(1), most)
+        covered = rest.select("print", "centre").distinct()
+        covered = covered.join(side("print"), "print").join(side("centre"), "centre")
+        groups = stored(
+            covered.select("centre", "print", F.explode(added).alias("shingle")).select(F.xxhash64("centre", "shingle").alias("key"), "print")
+        )
+    return labels
 
 
 def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -185,10 +271,10 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, text: str =
     signed = add_columns(docs, "text", _set_columns(words, percent, "signatures"), f"{fields}, signatures array<bigint>", [])
     signed.select("print", F.explode("signatures").alias("signature")).selectExpr(
         "signature", "print", f"min(print) {by_signature} as low", f"max(print) {by_signature} as high"
-    ).where("low != high").distinct().write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared").drop("high")
+    ).where("low != high").select(F.col("signature").alias("key"), "print").distinct().write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
 
-    candidates = materialize(shared.select("print").distinct())
+    candidates = stored(shared.select("print").distinct())
     ids = prints.join(candidates, "print", "left_semi").groupBy("print").agg(F.min("key").alias("key"))
     chosen = docs.join(ids.select(F.col("key").alias("id")), F.col("key").eqNullSafe(F.col("id")), "left_semi")
     add_columns(chosen, "text", _set_columns(words, percent, "shingles"), f"{fields}, shingles array<bigint>", []).join(
@@ -196,27 +282,7 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, text: str =
     ).dropDuplicates(["print"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    # First each set against one other, the lowest that it shares a signature
-    # with. This joins most groups of copies with one check per set.
-    tried = materialize(shared.where("low < print").groupBy("print").agg(F.min("low").alias("a")).select("a", F.col("print").alias("b")))
-    links = materialize(_similar(tried, sets, percent))
-    labels = components(links)
-
-    # Then all pairs that share a signature and are not joined yet.
-    placed = shared.select("signature", "print").join(labels.withColumnRenamed("node", "print"), "print", "left").select(
-        "signature", "print", F.coalesce("component", "print").alias("component")
-    )
-    apart = materialize(
-        placed.selectExpr("*", f"min(component) {by_signature} as low", f"max(component) {by_signature} as high")
-        .where("low != high").select("signature", "print", "component")
-    )
-    other = apart.select("signature", F.col("print").alias("b"), F.col("component").alias("other"))
-    pairs = (
-        apart.withColumnRenamed("print", "a").join(other, "signature").where("a < b and component != other")
-        .select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-    )
-    labels = components(links.union(materialize(_similar(pairs, sets, percent))))
-
+    labels = _link_groups(shared, sets, percent)
     grouped = prints.where("n_shingles > 0").groupBy("print").agg(F.min("key").alias("least"))
     grouped = grouped.join(labels.withColumnRenamed("node", "print"), "print", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "print"))
