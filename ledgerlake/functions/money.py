@@ -12,10 +12,12 @@ def to_cents(c: Column | str, precision: int = 18) -> Column:
     Loose CSV readers leave money as binary floating point. Sums of decimals
     do not depend on partition order, so a segment threshold such as 100.00
     cannot flip between runs. The cast rounds the shortest decimal form of the
-    double half up, so 48.37 stays 48.37.
+    double half up, so 48.37 stays 48.37. The wide intermediate type keeps all
+    digits of a double, so an amount is rounded only once. An amount out of
+    range gives NULL.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.round(c.cast("decimal(38,6)"), 2).cast(f"decimal({precision},2)")
+    return F.round(c.try_cast("decimal(38,18)"), 2).try_cast(f"decimal({precision},2)")
 
 
 def exact_rounded_ratio(num: Column | str, den: Column | str, places: int) -> Column:

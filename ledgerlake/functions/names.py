@@ -32,19 +32,12 @@ def table_from_file_name(name: Column | str) -> Column:
     return result.otherwise(name)
 
 
-def clean_column_name(name: str) -> str:
+def clean_column_name_expr(name: Column | str) -> Column:
     """Column name a raw table uses for a CSV header.
 
-    Lower-cases, deletes every 'dataset' (twice, so that words rebuilt by the
-    first pass go too) and strips outer '_'. Inner spaces and '_' stay:
-    'Order_ID_Dataset' gives 'order_id', '__Customer_Name__' 'customer_name'.
+    Lower case, without the word 'dataset' and outer '_'. Deleting the word can
+    rebuild it from the letters around it, so it is deleted twice.
     """
-    cleaned = name.lower().replace("dataset", "").replace("dataset", "")
-    return cleaned.strip("_")
-
-
-def clean_column_name_expr(name: Column | str) -> Column:
-    """``clean_column_name`` as a column expression."""
     name = F.col(name) if isinstance(name, str) else name
     once = F.replace(F.replace(F.lower(name), F.lit("dataset"), F.lit("")), F.lit("dataset"), F.lit(""))
     return F.regexp_replace(once, r"^_+|_+$", "")

@@ -111,34 +111,19 @@ def lead_time_by_state(delivery_view: DataFrame) -> DataFrame:
     )
 
 
-def approx_persons_by_state_month(
-    customers: DataFrame, orders: DataFrame, rsd: float = 0.01, exact_below: int = 1100
-) -> DataFrame:
+def approx_persons_by_state_month(customers: DataFrame, orders: DataFrame, lg_entries: int = 12) -> DataFrame:
     """Distinct buying persons per (state, purchase month), estimated.
 
-    A HyperLogLog++ sketch per group (mergeable partial aggregates, no
-    shuffle of person ids) gives the estimate. Below ``exact_below`` the
-    sketch's absolute error could exceed one person, so those groups - small
-    by definition, at most ``exact_below`` persons each - are counted exactly.
+    One theta sketch per group, merged from partial sketches, so no person ids are
+    shuffled. A sketch is exact up to 2^``lg_entries`` persons; beyond that its
+    relative error is about 1.6 % for the default size.
     """
-    pairs = customers.select("customer_id", "customer_unique_id", "customer_state").join(
-        orders.select("customer_id", "purchase_at"), "customer_id", "inner"
-    ).select("customer_state", F.trunc(F.to_date("purchase_at"), "month").alias("month"), "customer_unique_id")
-    keys = ["customer_state", "month"]
-    sketched = pairs.groupBy(*keys).agg(F.approx_count_distinct("customer_unique_id", rsd).alias("_estimate"))
-    small = sketched.filter(F.col("_estimate") < exact_below).select(*keys)
-    exact = (
-        pairs.join(small, [pairs[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("customer_unique_id").alias("_exact"))
-    )
+    persons = F.theta_sketch_estimate(F.theta_sketch_agg("customer_unique_id", lg_entries))
     return (
-        sketched.join(exact, [sketched[k].eqNullSafe(exact[k]) for k in keys], "left")
-        .select(
-            sketched["customer_state"],
-            sketched["month"],
-            F.coalesce(F.col("_exact"), F.col("_estimate")).cast("long").alias("persons_estimate"),
-        )
+        customers.select("customer_id", "customer_unique_id", "customer_state")
+        .join(orders.select("customer_id", "purchase_at"), "customer_id")
+        .groupBy("customer_state", F.trunc(F.to_date("purchase_at"), "month").alias("month"))
+        .agg(persons.cast("long").alias("persons_estimate"))
     )
 
 

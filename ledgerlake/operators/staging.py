@@ -133,7 +133,7 @@ def quarantined_rows(raw: DataFrame, spec: StagingSpec) -> DataFrame:
     return raw.filter(bad)
 
 
-def _null_key(key: tuple[str, ...]) -> Column:
+def null_key(key: tuple[str, ...]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
 
 
@@ -146,14 +146,14 @@ def current_rows(typed: DataFrame, key: tuple[str, ...]) -> DataFrame:
     back on the key. A hot key in that join is split by AQE's skew handling.
     """
     distinct = typed.distinct()
-    keyed = distinct.filter(~_null_key(key))
+    keyed = distinct.filter(~null_key(key))
     latest = keyed.groupBy(*key).agg(F.max(LOAD_TIME).alias("_latest_load"))
     current = (
         keyed.join(latest, list(key), "inner")
         .filter(F.col(LOAD_TIME) == F.col("_latest_load"))
         .drop("_latest_load")
     )
-    return current.unionByName(distinct.filter(_null_key(key)))
+    return current.unionByName(distinct.filter(null_key(key)))
 
 
 def stage(raw: DataFrame, spec: StagingSpec) -> DataFrame:
@@ -206,7 +206,7 @@ def latest_per_key(staged: DataFrame, key: tuple[str, ...]) -> DataFrame:
     order = [F.col(LOAD_TIME).desc()] + [F.col(c).asc_nulls_first() for c in others]
     w = Window.partitionBy(*key).orderBy(*order)
     return (
-        staged.filter(~_null_key(key))
+        staged.filter(~null_key(key))
         .withColumn("_rank", F.row_number().over(w))
         .filter(F.col("_rank") == 1)
         .drop("_rank")

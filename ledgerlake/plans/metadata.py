@@ -83,6 +83,12 @@ class MetadataLogs:
         value = self.read(name).agg(F.max(column)).first()[0]
         return int(value or 0) + 1
 
+    def next_internal_id(self) -> int:
+        """The next event id for events that jobs raise themselves: below zero and
+        falling, so that it never takes the id of an event still to be submitted."""
+        lowest = self.read("event_log").agg(F.min("event_id")).first()[0]
+        return min(lowest or 0, 0) - 1
+
     def audit_many(self, entries: list[tuple]) -> None:
         """Append several audit rows in one write. Each entry is (job_name,
         status, start, end, rows, error, context)."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 
 # Unquoted field texts read as NULL (empty text is NULL as well).
 NULL_TOKENS = frozenset(
@@ -21,7 +22,7 @@ NULL_TOKENS = frozenset(
 
 # One field: a quoted field (doubled quotes inside, followed by a separator
 # or the end), else an unquoted run up to the next comma or line break.
-_FIELD = re.compile(r'"((?:[^"]|"")*)"(?=,|\r\n|\n|\r|\Z)|([^,\r\n]*)')
+_FIELD = re.compile(r'"((?:[^"]|"")*)"(?=,|\r?\n|\Z)|((?:[^,\r\n]|\r(?!\n))*)')
 
 
 class UnreadableFile(ValueError):
@@ -31,7 +32,7 @@ class UnreadableFile(ValueError):
 def split_records(text: str) -> list[list[tuple[str, bool]]]:
     """Records of ``text`` as lists of (field text, was quoted).
 
-    Line ends are LF, CR LF or CR; a quoted line break stays inside its
+    Line ends are LF or CR LF; a CR alone is text, and a quoted line break stays inside its
     field. Blank lines are skipped; a final line break ends the last record.
     """
     records: list[list[tuple[str, bool]]] = []
@@ -80,11 +81,11 @@ def csv_bytes_of(content: bytes, is_zip: bool) -> bytes:
         return content
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            members = [i for i in archive.infolist() if not i.is_dir()]
-            if len(members) != 1:
+            members = archive.infolist()
+            if len(members) != 1 or members[0].is_dir():
                 raise UnreadableFile(f"zip holds {len(members)} members, expected exactly one")
             return archive.read(members[0])
-    except zipfile.BadZipFile as exc:
+    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError) as exc:
         raise UnreadableFile(f"not a valid zip: {exc}") from exc
 
 

@@ -40,10 +40,9 @@ def as_landing(files: DataFrame, folder: str) -> DataFrame:
     is listed as ``landing/<day>/<name>`` wherever the root lives."""
     folder = folder.rstrip("/")
     parent_len = len(folder) - len(folder.rsplit("/", 1)[-1])
-    decoded = F.expr("url_decode(path)")
-    start = F.instr(decoded, folder + "/") + F.lit(parent_len)
+    start = F.instr("path", folder + "/") + F.lit(parent_len)
     return files.select(
-        decoded.substr(start, F.length(decoded)).alias("path"),
+        F.col("path").substr(start, F.length("path")).alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         "content",

@@ -9,7 +9,6 @@ partial one. A failed write leaves the previous version readable.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +36,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 class TableStore:
     """A folder of named tables, each kept as numbered Parquet versions."""
 
@@ -89,13 +93,3 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return self.spark.read.parquet(path)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)

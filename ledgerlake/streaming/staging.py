@@ -22,6 +22,9 @@ def merge_loads(store: TableStore, table: str, batch: DataFrame) -> None:
     name = f"stg_{table}"
     if store.exists(name):
         merged = stg.keyed_upsert(store.read(name), current, spec.key)
+        # Rows without a key replace nothing, so those of a repeated batch are
+        # there already. Staging holds no exact repeats.
+        merged = merged.filter(~stg.null_key(spec.key)).unionByName(merged.filter(stg.null_key(spec.key)).distinct())
     else:
         merged = current
     store.write(name, merged.select(*spec.column_names))

@@ -4,13 +4,13 @@ import csv
 import datetime as dt
 import hashlib
 import io
+import re
 import json
 import zipfile
 
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerlake.functions.names import clean_column_name
 from ledgerlake.plans import events, ingest, warehouse
 from ledgerlake.sources.csvtext import NULL_TOKENS
 from tests.compare import rows_of_spark
@@ -38,7 +38,7 @@ def landing_model(folder):
         try:
             if name.endswith(".zip"):
                 with zipfile.ZipFile(io.BytesIO(data)) as z:
-                    members = [i for i in z.infolist() if not i.is_dir()]
+                    members = z.infolist()
                     data = z.read(members[0]) if len(members) == 1 else b""
             lines = [l for l in csv.reader(io.StringIO(data.decode("utf-8-sig"), newline="")) if l] if data else []
             if lines:
@@ -47,7 +47,7 @@ def landing_model(folder):
                 parsed = (header, rows)
         except (zipfile.BadZipFile, UnicodeDecodeError):
             parsed = None
-        clean = [clean_column_name(h) for h in parsed[0]] if parsed else None
+        clean = [re.sub("dataset", "", re.sub("dataset", "", h.lower())).strip("_") for h in parsed[0]] if parsed else None
         valid = bool(clean) and len(set(clean)) == len(clean) and all(clean)
         files.append(
             {

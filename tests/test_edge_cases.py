@@ -214,3 +214,11 @@ def test_marks_do_not_depend_on_the_session_zone(spark):
         assert [r.id for r in stg.high_watermark(raw, mark).collect()] == [2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_money_is_rounded_once(spark):
+    from ledgerlake.functions.money import to_cents
+
+    rows = spark.createDataFrame([(1.0049999999,), (1.005,), (-1.005,), (48.37,), (1e40,)], "v double")
+    got = [r[0] for r in rows.select(to_cents("v")).collect()]
+    assert [None if v is None else str(v) for v in got] == ["1.00", "1.01", "-1.01", "48.37", None]

@@ -12,7 +12,7 @@ from ledgerlake.sources.store import TableStore
 from ledgerlake.sources.tables import read_raw, read_table
 from ledgerlake.streaming import events as se
 from ledgerlake.streaming import staging as ss
-from ledgerlake.streaming.common import folder_stream, run_until_caught_up
+from ledgerlake.streaming.common import folder_stream, run_until_caught_up, table_stream
 
 
 def split_into_files(df, order_col, folder, parts):
@@ -87,3 +87,28 @@ def test_staging_stream_equals_full_build(spark, request, scale, tmp_path):
     got = store.read("stg_orders")
     expected = warehouse.staged(spark, folder, "orders")
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_table_stream_reads_files_and_folders(spark, small, tmp_path, parts):
+    table = read_table(spark, small, "incoming_events")
+    if parts > 1:
+        table.repartition(parts).write.parquet(str(tmp_path / "incoming_events.parquet"))
+    source = str(tmp_path) if parts > 1 else small
+    query = (
+        table_stream(spark, source, "incoming_events").writeStream.format("parquet").trigger(availableNow=True)
+        .option("checkpointLocation", str(tmp_path / "checkpoint")).start(str(tmp_path / "out"))
+    )
+    run_until_caught_up(query)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == table.count() > 0
+
+
+def test_repeated_staging_batch_changes_nothing(spark, odd, tmp_path):
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    raw = read_raw(spark, odd, "orders")
+    ss.merge_loads(store, "orders", raw)
+    once = store.read("stg_orders")
+    ss.merge_loads(store, "orders", raw)
+    again = store.read("stg_orders")
+    assert again.count() == once.count()
+    assert again.exceptAll(once).isEmpty()
