@@ -34,6 +34,8 @@ from .textarrays import (
 _LEAST_SHINGLES = 2
 # Groups up to this size are compared pair by pair.
 _SMALL_GROUP = 16
+# Counts of shingles by bucket, kept with each set.
+_BUCKETS = 64
 _SUBSETS = ((0, 1), (0, 2), (1, 2))
 
 
@@ -114,7 +116,7 @@ def _set_columns(words: int, percent: int, also: str = ""):
     """Set size and fingerprint of each text, and if asked its signatures or shingles."""
 
     def make(texts: pa.Array):
-        n, prints, lists = [], [], []
+        n, prints, lists, buckets = [], [], [], [np.zeros(0, np.int16)]
         for block in text_blocks(texts):
             sets, cuts = shingle_sets(block, words)
             sizes = np.diff(cuts)
@@ -123,16 +125,25 @@ def _set_columns(words: int, percent: int, also: str = ""):
             prints.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + sizes.astype(np.uint64)).view(np.int64))
             if also == "shingles":
                 lists.append((sets, sizes))
+                bucket = (sets >> np.uint64(20)) % np.uint64(_BUCKETS) + np.repeat(np.arange(len(block)), sizes).astype(np.uint64) * np.uint64(_BUCKETS)
+                counts = np.bincount(bucket.astype(np.int64), minlength=_BUCKETS * len(block))
+                # A count cut off at the same height never shows a larger difference.
+                buckets.append(np.minimum(counts, 32767).astype(np.int16))
             elif also:
                 found, owner = signatures(sets, cuts, percent)
                 lists.append((found[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(block))))
         if not n:
-            return [pa.array([], pa.int64())] * 2 + [pa.array([], pa.list_(pa.int64()))] * bool(also)
+            lists_of = [pa.int64(), pa.int16()][: bool(also) + (also == "shingles")]
+            return [pa.array([], pa.int64())] * 2 + [pa.array([], pa.list_(kind)) for kind in lists_of]
         if not also:
             return np.concatenate(n), np.concatenate(prints)
         offsets = np.concatenate([[0], np.cumsum(np.concatenate([size for _, size in lists]))])
         values = np.concatenate([value for value, _ in lists]).view(np.int64)
-        return np.concatenate(n), np.concatenate(prints), pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+        out = [np.concatenate(n), np.concatenate(prints), pa.ListArray.from_arrays(offsets.astype(np.int32), values)]
+        if also == "shingles":
+            flat = np.concatenate(buckets)
+            out.append(pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, _BUCKETS, dtype=np.int32), flat))
+        return out
 
     return make
 
@@ -170,15 +181,32 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs with ``linked`` (similar enough) and ``smaller`` (``b`` is the smaller set)."""
-    side = lambda c: sets.select(F.col("print").alias(c), F.col("shingles").alias(f"set_{c}"))
+    """The pairs with ``linked`` (similar enough) and ``smaller`` (``b`` is the smaller set).
+
+    Sets differ by at least as many shingles as their bucket counts do. This rules
+    out most chance pairs without moving the sets themselves.
+    """
+    counts = lambda c: sets.select(F.col("print").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("buckets").alias(f"buckets_{c}"))
+    apart = F.expr("aggregate(zip_with(buckets_a, buckets_b, (x, y) -> abs(x - y)), 0, (n, d) -> n + d)")
+    sized = stored(
+        pairs.join(counts("b"), "b").join(counts("a"), "a").select(
+            "a", "b", (F.col("n_b") < F.col("n_a")).alias("smaller"),
+            ((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).alias("near"),
+        )
+    )
     shared = F.size(F.array_intersect("set_a", "set_b"))
     total = F.size("set_a") + F.size("set_b") - shared
-    return pairs.join(side("b"), "b").join(side("a"), "a").select(
-        "a", "b", (100 * shared >= percent * total).alias("linked"), (F.size("set_b") < F.size("set_a")).alias("smaller")
+    near = sized.where("near").join(_side(sets, "b"), "b").join(_side(sets, "a"), "a")
+    return near.select("a", "b", (100 * shared >= percent * total).alias("linked"), "smaller").union(
+        sized.where("not near").select("a", "b", F.lit(False), "smaller")
     )
 
 
+def _side(sets: DataFrame, name: str) -> DataFrame:
+    """The sets, to be joined on the column ``name``."""
+    return sets.select(F.col("print").alias(name), F.col("shingles").alias(f"set_{name}"))
+
+
 def _mixed(groups: DataFrame) -> DataFrame:
     """Groups that still hold sets of different components."""
     by_key = "over (partition by key)"
@@ -237,13 +265,12 @@ def _link_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         labels = components(links)
         rest = _mixed(place(rows.where("not loose and print != centre").drop("component")))
 
-        side = lambda c: sets.select(F.col("print").alias(c), F.col("shingles").alias(f"set_{c}"))
         # Similar sets share most of their shingles, so of those that the centre
         # lacks, the first few in a common order hold one that both have.
         most = F.floor(F.size("set_print") * (100 - percent) / 100).cast("int") + 1
         added = F.slice(F.array_sort(F.array_except("set_print", "set_centre")), F.lit(1), most)
         covered = rest.select("print", "centre").distinct()
-        covered = covered.join(side("print"), "print").join(side("centre"), "centre")
+        covered = covered.join(_side(sets, "print"), "print").join(_side(sets, "centre"), "centre")
         groups = stored(
             covered.select("centre", "print", F.explode(added).alias("shingle")).select(F.xxhash64("centre", "shingle").alias("key"), "print")
         )
@@ -277,7 +304,7 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, text: str =
     candidates = stored(shared.select("print").distinct())
     ids = prints.join(candidates, "print", "left_semi").groupBy("print").agg(F.min("key").alias("key"))
     chosen = docs.join(ids.select(F.col("key").alias("id")), F.col("key").eqNullSafe(F.col("id")), "left_semi")
-    add_columns(chosen, "text", _set_columns(words, percent, "shingles"), f"{fields}, shingles array<bigint>", []).join(
+    add_columns(chosen, "text", _set_columns(words, percent, "shingles"), f"{fields}, shingles array<bigint>, buckets array<smallint>", []).join(
         candidates, "print", "left_semi"
     ).dropDuplicates(["print"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
