@@ -32,7 +32,9 @@ from .textarrays import (
 # Signatures of fewer shingles match by chance. A set leaves them out unless it
 # has so many that a link could rest on them alone.
 _LEAST_SHINGLES = 2
-# Groups up to this size are compared pair by pair.
+# Groups up to this size are compared pair by pair after the first round, which has
+# brought most copies together. Before that, a large set of copies shares so many
+# small groups that these would hold all of its pairs.
 _SMALL_GROUP = 16
 # Counts of shingles by bucket, kept with each set.
 _BUCKETS = 64
@@ -232,6 +234,7 @@ def _link_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         placed = rows.join(labels.select(F.col("node").alias("print"), "component"), "print", "left")
         return placed.withColumn("component", F.coalesce("component", "print"))
 
+    small_group = 0
     while True:
         live = stored(_mixed(place(groups)).select("key", "print"))
         if live.isEmpty():
@@ -251,7 +254,7 @@ def _link_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         rows = rows.join(tried.select(F.col("b").alias("print"), "smaller", "linked"), "print", "left")
         rows = rows.selectExpr(
             "key", "print", "centre.print as centre",
-            f"coalesce(smaller, false) or centre != max(centre) {by_key} or count(*) {by_key} <= {_SMALL_GROUP} as loose",
+            f"coalesce(smaller, false) or centre != max(centre) {by_key} or count(*) {by_key} <= {small_group} as loose",
             "if(linked, centre.print, print) as component",
         )
         rows = stored(rows)
@@ -263,6 +266,7 @@ def _link_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         links = links.union(tried.where("linked").select("a", "b"))
         links = stored(links.union(_compared(pairs, sets, percent).where("linked").select("a", "b")))
         labels = components(links)
+        small_group = _SMALL_GROUP
         rest = _mixed(place(rows.where("not loose and print != centre").drop("component")))
 
         # Similar sets share most of their shingles, so of those that the centre
