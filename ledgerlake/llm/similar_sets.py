@@ -4,8 +4,10 @@ Candidates come from PartEnum signatures. Sets are grouped by size into bands. I
 a band, similar sets differ in at most ``k`` shingles, so when the shingles' domain
 is cut into enough partitions, some partition differs in at most one. Each
 partition is cut into three parts; any two of them form a signature, and two of the
-three are equal in both sets. Every pair of similar sets thus shares a signature,
-and each link is then checked on the whole sets.
+three are equal in both sets. There are more partitions than that takes, so similar
+sets agree on several. Each set can then do without its most common signatures, those
+of passages that many documents share, and a pair of similar sets still has one in
+common. Each link is then checked on the whole sets.
 """
 
 from __future__ import annotations
@@ -29,15 +31,17 @@ from .textarrays import (
     word_spans,
 )
 
-# Signatures of fewer shingles match by chance. A set leaves them out unless it
-# has so many that a link could rest on them alone.
-_LEAST_SHINGLES = 2
 # Groups up to this size are compared pair by pair after the first round, which has
 # brought most copies together. Before that, a large set of copies shares so many
 # small groups that these would hold all of its pairs.
 _SMALL_GROUP = 16
 # Counts of shingles by bucket, kept with each set.
 _BUCKETS = 64
+# One spare partition for so many that the method needs.
+_PER_SPARE = 4
+# A signature's lowest bits come from its shingles, the others name its partition. No
+# text of Spark's greatest length has enough shingles for these to run out.
+_CONTENT_BITS = 36
 _SUBSETS = ((0, 1), (0, 2), (1, 2))
 
 
@@ -80,8 +84,12 @@ def shingle_sets(block: TextBlock, words: int) -> tuple[np.ndarray, np.ndarray]:
     return every, np.searchsorted(owner, np.arange(len(block) + 1))
 
 
-def signatures(sets: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """PartEnum signatures of each set, and the set that each belongs to."""
+def signatures(sets: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """PartEnum signatures, the set that each belongs to, and each set's allowance.
+
+    The highest bits of a signature name its partition. Linked sets agree on more
+    partitions than the allowance of either, so each may do without that many.
+    """
     sizes = np.diff(cuts)
     lows, differ = size_bands(percent, int(sizes.max(initial=1)))
     band = np.searchsorted(lows, sizes, "right") - 1
@@ -92,33 +100,35 @@ def signatures(sets: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.nda
         target = band + step
         k = differ[target]
         base = k // 2 + 1
-        spare = base // 6 + (base > 3)
+        spare = (base + 1) // _PER_SPARE
+        # The next band has as many spare partitions or more.
+        allowance = spare if step == 0 else allowance
         parts = np.where((k > 0) & (sizes > 0), base + spare, 0)
         first = np.concatenate([[0], np.cumsum(parts)])
         used = parts[member] > 0
         item, owner = spread[used], member[used]
         part = (item >> np.uint64(32)) % parts[owner].astype(np.uint64)
         cell = 3 * (first[owner] + part.astype(np.int64)) + (item % np.uint64(3)).astype(np.int64)
-        sums, counts = np.zeros(3 * first[-1], np.uint64), np.bincount(cell, minlength=3 * first[-1])
+        sums = np.zeros(3 * first[-1], np.uint64)
         np.add.at(sums, cell, mix(item + np.uint64(7)))
-        sums, counts = sums.reshape(-1, 3), counts.reshape(-1, 3)
+        sums = sums.reshape(-1, 3)
         of_part = np.repeat(np.arange(len(sizes)), parts)
-        covered = np.stack([counts[:, a] + counts[:, b] for a, b in _SUBSETS], 1)
-        weak = np.bincount(of_part, (covered < _LEAST_SHINGLES).any(axis=1), minlength=len(sizes))
-        emits = (covered >= _LEAST_SHINGLES) | (weak > spare)[of_part][:, None]
-        place = (np.arange(first[-1]) - first[of_part] + (target[of_part] << 32)).astype(np.uint64)
+        part = np.arange(first[-1]) - first[of_part]
+        place = (part + (target[of_part] << 32)).astype(np.uint64)
+        # Both bands of a set must differ in the name, hence the last bit.
+        name = (2 * part + target[of_part] % 2).astype(np.uint64) << np.uint64(_CONTENT_BITS)
         for n, (a, b) in enumerate(_SUBSETS):
-            chosen = emits[:, n]
-            out.append(mix(sums[chosen, a] + sums[chosen, b] + mix(3 * place[chosen] + np.uint64(n + 1))))
-            owners.append(of_part[chosen])
-    return np.concatenate(out), np.concatenate(owners)
+            content = mix(sums[:, a] + sums[:, b] + mix(3 * place + np.uint64(n + 1)))
+            out.append(name | content >> np.uint64(64 - _CONTENT_BITS))
+            owners.append(of_part)
+    return np.concatenate(out), np.concatenate(owners), allowance
 
 
 def _set_columns(words: int, percent: int, also: str = ""):
     """Set size and fingerprint of each text, and if asked its signatures or shingles."""
 
     def make(texts: pa.Array):
-        n, prints, lists, buckets = [], [], [], [np.zeros(0, np.int16)]
+        n, prints, lists, buckets, spares = [], [], [], [np.zeros(0, np.int16)], []
         for block in text_blocks(texts):
             sets, cuts = shingle_sets(block, words)
             sizes = np.diff(cuts)
@@ -132,11 +142,12 @@ def _set_columns(words: int, percent: int, also: str = ""):
                 # A count cut off at the same height never shows a larger difference.
                 buckets.append(np.minimum(counts, 32767).astype(np.int16))
             elif also:
-                found, owner = signatures(sets, cuts, percent)
+                found, owner, spare = signatures(sets, cuts, percent)
+                spares.append(spare)
                 lists.append((found[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(block))))
         if not n:
-            lists_of = [pa.int64(), pa.int16()][: bool(also) + (also == "shingles")]
-            return [pa.array([], pa.int64())] * 2 + [pa.array([], pa.list_(kind)) for kind in lists_of]
+            last = {"shingles": [pa.list_(pa.int64()), pa.list_(pa.int16())], "signatures": [pa.list_(pa.int64()), pa.int64()]}
+            return [pa.array([], kind) for kind in [pa.int64(), pa.int64(), *last.get(also, [])]]
         if not also:
             return np.concatenate(n), np.concatenate(prints)
         offsets = np.concatenate([[0], np.cumsum(np.concatenate([size for _, size in lists]))])
@@ -145,6 +156,8 @@ def _set_columns(words: int, percent: int, also: str = ""):
         if also == "shingles":
             flat = np.concatenate(buckets)
             out.append(pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, _BUCKETS, dtype=np.int32), flat))
+        else:
+            out.append(np.concatenate(spares))
         return out
 
     return make
@@ -281,6 +294,23 @@ def _link_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return labels
 
 
+def _without_common(shared: DataFrame) -> DataFrame:
+    """Signatures (``key``, ``print``) left when each set drops its most common partitions.
+
+    A partition is as common as the signature of it that most sets have (``sets``).
+    Each set drops as many as it has ``spare`` ones, and all signatures above the
+    most common one left. Of two linked sets, take the one with the lower limit: it
+    keeps a partition that both agree on, and the other set keeps its signature too.
+    """
+    slot = F.shiftrightunsigned("key", _CONTENT_BITS)
+    rows = shared.repartition("print").select("*", slot.alias("slot"), (slot % 2).alias("band"), F.struct("sets", "key").alias("rank"))
+    rows = rows.selectExpr("*", "max(rank) over (partition by print, band, slot) as top")
+    rows = rows.selectExpr("*", "dense_rank() over (partition by print, band order by top desc) as place")
+    rows = rows.selectExpr("*", "max(if(place = spare + 1, top, null)) over (partition by print, band) as highest")
+    rows = rows.where("rank <= highest").selectExpr("key", "print", "min(print) over (partition by key) as low", "max(print) over (partition by key) as high")
+    return rows.where("low != high").select("key", "print")
+
+
 def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Each row's key, its set size ``n_shingles`` and its ``component_id``.
 
@@ -298,12 +328,12 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, text: str =
 
     # Signatures that different sets share. Their full list is several times the
     # size of the text, so it goes straight to the shuffle and is never stored.
-    by_signature = "over (partition by signature)"
-    signed = add_columns(docs, "text", _set_columns(words, percent, "signatures"), f"{fields}, signatures array<bigint>", [])
-    signed.select("print", F.explode("signatures").alias("signature")).selectExpr(
-        "signature", "print", f"min(print) {by_signature} as low", f"max(print) {by_signature} as high"
-    ).where("low != high").select(F.col("signature").alias("key"), "print").distinct().write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
+    by_signature = "over (partition by key)"
+    signed = add_columns(docs, "text", _set_columns(words, percent, "signatures"), f"{fields}, signatures array<bigint>, spare bigint", [])
+    common = signed.select("print", "spare", F.explode("signatures").alias("key")).selectExpr(
+        "key", "print", "spare", f"min(print) {by_signature} as low", f"max(print) {by_signature} as high"
+    ).where("low != high").select("key", "print", "spare").distinct().selectExpr("*", f"count(*) {by_signature} as sets")
+    shared = stored(_without_common(common))
 
     candidates = stored(shared.select("print").distinct())
     ids = prints.join(candidates, "print", "left_semi").groupBy("print").agg(F.min("key").alias("key"))
