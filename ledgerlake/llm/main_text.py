@@ -3,8 +3,9 @@
 Every text block has a path of tags from the root. Blocks of an article share few
 paths that carry long, punctuated text, while menus and notices have paths with
 short text. Text length and punctuation are averaged per path, smoothed along the
-page and multiplied; blocks above a threshold mark the element that holds the
-article.
+page and multiplied. All blocks above a threshold are content, wherever they are.
+Short blocks beside them, between them and next to them are kept: headings, leads,
+last sections.
 """
 
 from __future__ import annotations
@@ -21,10 +22,8 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .columns import add_columns
 
-# Share of the pages' highest path score that makes a block a content block, and
-# share of content text that an outer element has to add to be taken instead.
+# Share of the page's highest path score that makes a block a content block.
 MIN_SCORE = 0.2
-MIN_GAIN = 0.1
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(>|\Z)|<[!?/][^>]*(?:>|\Z)|<(?=[a-zA-Z])[^>]*(?:>|\Z)",
@@ -39,7 +38,9 @@ _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img",
 }
-_HOLDERS = {"article", "main", "section", "div", "td", "body", "html", "center", "blockquote", "table"}
+_HOLDERS = {"article", "main", "section", "div", "td", "body", "html", "center", "blockquote", "table", ""}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_MARKS = ".,;:!?"
 # Elements that never hold article text.
 _APART = {"nav", "footer", "aside", "form", "head", "template", "select", "button", "dialog", "menu", "svg", "object", "audio", "video", "canvas"}
 # Starting any of the values closes an open element of the key.
@@ -65,7 +66,32 @@ class _Element:
     parent: "_Element | None"
     path: str
     apart: bool
-    blocks: list[int] = field(default_factory=list)
+    # Outermost article, or else the nearest element that groups blocks.
+    holder: "_Element" = field(init=False)
+
+    def __post_init__(self):
+        above = self.parent and self.parent.holder
+        inside = above is not None and above.tag == "article"
+        self.holder = self if not inside and self.tag in _HOLDERS else above
+
+    def around(self):
+        """This element and those around it, from the inside out."""
+        element = self
+        while element is not None:
+            yield element
+            element = element.parent
+
+    def within(self, tags: set[str]) -> "_Element | None":
+        """The nearest of the elements around with one of the tags."""
+        return next((element for element in self.around() if element.tag in tags), None)
+
+
+@dataclass
+class _Block:
+    element: _Element
+    text: str
+    # Whether most of the text is links.
+    linked: bool
 
 
 def _is_apart(tag: str, attributes: str, parent: _Element) -> bool:
@@ -86,20 +112,20 @@ def _is_apart(tag: str, attributes: str, parent: _Element) -> bool:
     return False
 
 
-def text_blocks_of(html: str) -> list[tuple[_Element, str]]:
-    """Text blocks outside of menus, notices and the like, with their elements."""
+def text_blocks_of(html: str) -> list[_Block]:
+    """Text blocks outside of menus, notices and the like."""
     root = here = _Element("", None, "", False)
-    blocks: list[tuple[_Element, str]] = []
+    blocks: list[_Block] = []
     pieces: list[str] = []
-    owner, at = root, 0
+    owner, at, links = root, 0, 0
 
     def end_block():
-        nonlocal pieces
+        nonlocal pieces, links
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text:
-                blocks.append((owner, text))
-            pieces = []
+                blocks.append(_Block(owner, text, 2 * links > sum(map(len, pieces))))
+            pieces, links = [], 0
 
     size = len(html)
     while at < size:
@@ -109,6 +135,8 @@ def text_blocks_of(html: str) -> list[tuple[_Element, str]]:
             if not pieces:
                 owner = here
             pieces.append(html[at:start])
+            if "/a" in here.path and here.within({"a"}):
+                links += start - at
         if not found:
             break
         at, name = found.end(), found[2]
@@ -149,18 +177,45 @@ def text_blocks_of(html: str) -> list[tuple[_Element, str]]:
     return blocks
 
 
-def path_scores(blocks: list[tuple[_Element, str]]) -> np.ndarray:
-    """Smoothed product of text length and punctuation per tag path, for each block."""
-    paths = [element.path for element, _ in blocks]
+def path_scores(blocks: list[_Block]) -> np.ndarray:
+    """Product of text length and punctuation per tag path, for each block.
+
+    The scores are smoothed along the page, which lowers single blocks but lends
+    nothing to their neighbours.
+    """
+    paths = [block.element.path for block in blocks]
     place = {path: k for k, path in enumerate(dict.fromkeys(paths))}
     path = np.array([place[p] for p in paths])
-    chars = np.array([len(text) for _, text in blocks], float)
-    marks = np.array([sum(map(text.count, ".,;:!?")) for _, text in blocks], float)
+    chars = np.array([len(block.text) for block in blocks], float)
+    marks = np.array([sum(map(block.text.count, _MARKS)) for block in blocks], float)
     seen = np.bincount(path)
     scores = (np.bincount(path, chars) / seen * (1 + np.bincount(path, marks) / seen))[path]
     # A Gaussian over the neighbouring blocks, whose ends repeat.
     padded = np.pad(scores, 1, mode="edge")
-    return 0.25 * padded[:-2] + 0.5 * padded[1:-1] + 0.25 * padded[2:]
+    return np.minimum(scores, 0.25 * padded[:-2] + 0.5 * padded[1:-1] + 0.25 * padded[2:])
+
+
+def _reach(blocks: list[_Block], edge: int, step: int) -> int:
+    """The last block from ``edge`` on, in direction ``step``, that belongs to the article.
+
+    Before the content these are headings up to the main one, and sentences; after
+    it, sentences. Two blocks of links in a row are a menu and end the search, as
+    does the edge of an ``article`` or ``main``, which only a missing heading may precede.
+    """
+    wall = blocks[edge].element.within({"article", "main"})
+    reached, menu, k = edge, 0, edge + step
+    while 0 <= k < len(blocks) and menu < 2:
+        block = blocks[k]
+        heading = block.element.within(_HEADINGS)
+        inside = block.element.within({"article", "main"}) is wall
+        menu = menu + 1 if block.linked else 0
+        if heading and heading.tag == "h1":
+            titled = not inside and blocks[reached].element.within(_HEADINGS)
+            return k if step < 0 and not block.linked and not titled else reached
+        if inside and not block.linked and (heading and step < 0 or any(mark in block.text for mark in _MARKS)):
+            reached = k
+        k += step
+    return reached
 
 
 def main_text(html: str) -> str:
@@ -169,36 +224,13 @@ def main_text(html: str) -> str:
     if not blocks:
         return ""
     scores = path_scores(blocks)
-    content = scores >= MIN_SCORE * scores.max()
-    weight: dict[int, float] = {}
-    elements: dict[int, _Element] = {}
-    for (element, text), chosen in zip(blocks, content):
-        step = element
-        while step is not None:
-            elements[id(step)] = step
-            weight[id(step)] = weight.get(id(step), 0.0) + chosen * len(text)
-            step = step.parent
-    best = blocks[int(np.argmax(np.where(content, [len(t) for _, t in blocks], -1)))][0]
-    while best.parent and best.tag not in _HOLDERS:
-        best = best.parent
-    outer = best.parent
-    while outer is not None and best.tag not in ("article", "main"):
-        if outer.tag in _HOLDERS and weight[id(outer)] > (1 + MIN_GAIN) * weight[id(best)]:
-            best = outer
-        outer = outer.parent
-    if best.tag != "article":
-        # An article inside a wider holder is more exact than the holder.
-        inner = [e for e in elements.values() if e.tag == "article" and weight[id(e)] > 0.5 * weight[id(best)]]
-        best = inner[0] if inner else best
-    return " ".join(text for element, text in blocks if _inside(element, best))
-
-
-def _inside(element: _Element | None, holder: _Element) -> bool:
-    while element is not None:
-        if element is holder:
-            return True
-        element = element.parent
-    return False
+    content = np.flatnonzero(scores >= MIN_SCORE * scores.max())
+    holders = {id(blocks[k].element.holder) for k in content}
+    kept = [k for k, block in enumerate(blocks) if any(id(element) in holders for element in block.element.around())]
+    first, last = kept[0], kept[-1]
+    titles = (block.element.within({"h1"}) for block in blocks[first : last + 1])
+    first = first if any(titles) else _reach(blocks, first, -1)
+    return " ".join(block.text for block in blocks[first : _reach(blocks, last, 1) + 1])
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", keep=None) -> DataFrame:

@@ -181,6 +181,24 @@ def test_main_text_of_a_page():
     assert main_text.main_text("") == "" and main_text.main_text("<nav>Home</nav>") == ""
 
 
+LONG = "This made-up paragraph is long, has commas, and ends here. It goes on, with more words, for a while."
+
+
+@pytest.mark.parametrize("article", [
+    f"<div id=post><div class=title><h1>Title</h1></div><div class=text>{LONG}</div></div>",
+    f"<div><h1>Title</h1></div><div><b>A short lead.</b></div><div class=text><p>{LONG}<p>{LONG}</div>",
+    f"<section><h1>Title</h1><p>{LONG}</p></section><section><h2>Part</h2><p>{LONG}</p></section><section><h2>End</h2><ul><li>Short, last.</ul></section>",
+    f"<h1>Title</h1><article><p>{LONG}</p><div>By A Writer</div></article>",
+])
+def test_article_in_several_holders(article):
+    page = "<body><nav>Home</nav><div><a href=/a>News</a></div><div><a href=/b>Sports</a></div>{}<footer>The site, 2020.</footer></body>"
+    assert main_text.main_text(page.format(article)) == " ".join(re.sub("<[^>]*>", " ", article).split())
+
+
+def test_article_without_holder():
+    assert main_text.main_text(f"<h1>Title</h1><p>{LONG}</p><ul><li>one<li>two</ul>") == f"Title {LONG} one two"
+
+
 def test_shards_and_slots(docs, spark):
     tree = sharding.even_tree(16)
     keys = spark.range(4000).select(
