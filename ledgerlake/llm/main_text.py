@@ -5,7 +5,8 @@ paths that carry long, punctuated text, while menus and notices have paths with
 short text. Text length and punctuation are averaged per path, smoothed along the
 page and multiplied. All blocks above a threshold are content, wherever they are.
 Short blocks beside them, between them and next to them are kept: headings, leads,
-last sections.
+last sections. Elements named like a menu, notice or comment count for less, unless
+they hold most of the page's sentences.
 """
 
 from __future__ import annotations
@@ -24,12 +25,14 @@ from .columns import add_columns
 
 # Share of the page's highest path score that makes a block a content block.
 MIN_SCORE = 0.2
+# What the path scores of elements with a name of something else are multiplied by.
+ASIDE_SHARE = 0.01
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(>|\Z)|<[!?/][^>]*(?:>|\Z)|<(?=[a-zA-Z])[^>]*(?:>|\Z)",
     re.S,
 )
-_NAMES = re.compile(r"""\b(class|id|role|style|aria-hidden)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)|\b(hidden)\b""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 # Elements whose source is not markup.
 _RAW = {"script", "style", "title", "textarea", "noscript", "iframe", "noembed", "noframes", "xmp"}
@@ -41,8 +44,8 @@ _INLINE = {
 _HOLDERS = {"article", "main", "section", "div", "td", "body", "html", "center", "blockquote", "table", ""}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _MARKS = ".,;:!?"
-# Elements that never hold article text.
-_APART = {"nav", "footer", "aside", "form", "head", "template", "select", "button", "dialog", "menu", "svg", "object", "audio", "video", "canvas"}
+# Elements that hold no article text, unless a page is wrapped in one by mistake.
+_APART = {"nav", "footer", "aside", "template", "select", "button", "dialog", "menu", "svg", "object", "audio", "video", "canvas"}
 # Starting any of the values closes an open element of the key.
 _CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
@@ -58,6 +61,10 @@ _ASIDE_WORDS = {
     "newsletter", "subscribe", "subscription", "signup", "login", "share", "sharing", "social", "copyright", "legal", "skip", "hidden",
 }
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names that say what an element has, lacks or does, not what it is.
+_STATE = re.compile(r"(?<![\w-])(?:no|without|with|has|overflow)-[\w-]+", re.I)
+# How far an element's own tag and names set it apart.
+_PLAIN, _LOWERED, _OUT = range(3)
 
 
 @dataclass
@@ -65,7 +72,10 @@ class _Element:
     tag: str
     parent: "_Element | None"
     path: str
-    apart: bool
+    mark: int
+    # Characters in blocks with punctuation, and whether a main heading is inside.
+    sentences: int = 0
+    titled: bool = False
     # Outermost article, or else the nearest element that groups blocks.
     holder: "_Element" = field(init=False)
 
@@ -94,27 +104,29 @@ class _Block:
     linked: bool
 
 
-def _is_apart(tag: str, attributes: str, parent: _Element) -> bool:
-    if parent.apart or tag in _APART:
-        return True
-    if tag == "header" and "article" not in parent.path and "main" not in parent.path:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    for name, value, hidden in _NAMES.findall(attributes):
-        if hidden or name.lower() == "aria-hidden" and "true" in value:
-            return True
-        if name.lower() == "style":
+def _mark_of(tag: str, attributes: str, parent: _Element) -> int:
+    if tag in _APART:
+        return _OUT
+    mark = _LOWERED if tag in ("form", "head", "header") and not parent.within({"article", "main"}) else _PLAIN
+    # Headings are often named after their own words.
+    if not attributes or tag in ("html", "body", "article", "main") or tag in _HEADINGS:
+        return mark
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or name == "aria-hidden" and "true" in value:
+            return _OUT
+        if name == "style":
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
-                return True
-        elif any(word.lower() in _ASIDE_WORDS for word in _WORD.findall(value)):
-            return True
-    return False
+                return _OUT
+        elif name in ("class", "id", "role") and any(word.lower() in _ASIDE_WORDS for word in _WORD.findall(_STATE.sub("", value.strip("\"'")))):
+            mark = _LOWERED
+    return mark
 
 
 def text_blocks_of(html: str) -> list[_Block]:
-    """Text blocks outside of menus, notices and the like."""
-    root = here = _Element("", None, "", False)
+    """All text blocks of a page, without hidden words inside them."""
+    root = here = _Element("", None, "", _PLAIN)
+    elements = [root]
     blocks: list[_Block] = []
     pieces: list[str] = []
     owner, at, links = root, 0, 0
@@ -131,9 +143,13 @@ def text_blocks_of(html: str) -> list[_Block]:
     while at < size:
         found = _TAG.search(html, at)
         start = found.start() if found else size
-        if start > at and not here.apart:
-            if not pieces:
+        if start > at and not (here.tag in _INLINE and _is_unseen(here)):
+            # A block belongs to the innermost element around all of its words.
+            if not pieces or not "".join(pieces).strip():
                 owner = here
+            elif owner is not here and not html[at:start].isspace():
+                around = {id(element) for element in here.around()}
+                owner = next(element for element in owner.around() if id(element) in around)
             pieces.append(html[at:start])
             if "/a" in here.path and here.within({"a"}):
                 links += start - at
@@ -172,25 +188,53 @@ def text_blocks_of(html: str) -> list[_Block]:
                     element = element.parent
                 if element.parent and element.tag in closes:
                     here = element.parent
-        here = _Element(name, here, f"{here.path}/{name}", _is_apart(name, found[3], here))
+        here = _Element(name, here, f"{here.path}/{name}", _mark_of(name, found[3], here))
+        elements.append(here)
     end_block()
+    _clear_wrappers(elements, blocks)
     return blocks
 
 
-def path_scores(blocks: list[_Block]) -> np.ndarray:
-    """Product of text length and punctuation per tag path, for each block.
+def _is_unseen(element: _Element) -> bool:
+    """Whether an inline element or one of those around it in its block is hidden."""
+    while element.tag in _INLINE:
+        if element.mark == _OUT:
+            return True
+        element = element.parent
+    return False
 
-    The scores are smoothed along the page, which lowers single blocks but lends
-    nothing to their neighbours.
-    """
-    paths = [block.element.path for block in blocks]
+
+def _clear_wrappers(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Take the marks from elements that hold most of the page's sentences, or the main heading."""
+    for block in blocks:
+        if any(mark in block.text for mark in _MARKS):
+            block.element.sentences += len(block.text)
+        heading = block.element.within({"h1"})
+        if heading and not block.linked:
+            heading.titled = True
+    for element in reversed(elements[1:]):
+        element.parent.sentences += element.sentences
+        element.parent.titled |= element.titled
+    for element in elements:
+        most = 2 * element.sentences > elements[0].sentences
+        if most and (element.titled or element.tag not in _APART) or element.titled and element.tag == "header":
+            element.mark = _PLAIN
+
+
+def path_scores(blocks: list[_Block], marks_of: list[int]) -> np.ndarray:
+    """Product of text length and punctuation per tag path and mark, for each block."""
+    paths = [(block.element.path, mark) for block, mark in zip(blocks, marks_of)]
     place = {path: k for k, path in enumerate(dict.fromkeys(paths))}
     path = np.array([place[p] for p in paths])
     chars = np.array([len(block.text) for block in blocks], float)
     marks = np.array([sum(map(block.text.count, _MARKS)) for block in blocks], float)
     seen = np.bincount(path)
     scores = (np.bincount(path, chars) / seen * (1 + np.bincount(path, marks) / seen))[path]
-    # A Gaussian over the neighbouring blocks, whose ends repeat.
+    return scores * np.array([1, ASIDE_SHARE, 0])[marks_of]
+
+
+def smoothed(scores: np.ndarray) -> np.ndarray:
+    """Scores lowered where those of the neighbouring blocks are low, by a Gaussian whose ends repeat."""
     padded = np.pad(scores, 1, mode="edge")
     return np.minimum(scores, 0.25 * padded[:-2] + 0.5 * padded[1:-1] + 0.25 * padded[2:])
 
@@ -218,12 +262,27 @@ def _reach(blocks: list[_Block], edge: int, step: int) -> int:
     return reached
 
 
+def _article_blocks(blocks: list[_Block]) -> tuple[list[_Block], np.ndarray]:
+    """Blocks that no mark sets apart, and those whose scores are high in spite of it, with scores."""
+    if not blocks:
+        return [], np.zeros(0)
+    marks = [max(element.mark for element in block.element.around()) for block in blocks]
+    scores = path_scores(blocks, marks)
+    top = max((score for score, mark in zip(scores, marks) if mark == _PLAIN), default=np.inf)
+    for block, mark, score in zip(blocks, marks, scores):
+        if mark == _LOWERED and score >= MIN_SCORE * top:
+            for element in block.element.around():
+                element.mark = _PLAIN
+    blocks = [block for block in blocks if all(element.mark == _PLAIN for element in block.element.around())]
+    return blocks, path_scores(blocks, [_PLAIN] * len(blocks)) if blocks else scores
+
+
 def main_text(html: str) -> str:
     """The article of a page as one line of text; empty if the page has none."""
-    blocks = text_blocks_of(html)
+    blocks, scores = _article_blocks(text_blocks_of(html))
     if not blocks:
         return ""
-    scores = path_scores(blocks)
+    scores = smoothed(scores)
     content = np.flatnonzero(scores >= MIN_SCORE * scores.max())
     holders = {id(blocks[k].element.holder) for k in content}
     kept = [k for k, block in enumerate(blocks) if any(id(element) in holders for element in block.element.around())]

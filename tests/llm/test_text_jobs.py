@@ -189,12 +189,24 @@ LONG = "This made-up paragraph is long, has commas, and ends here. It goes on, w
     f"<div><h1>Title</h1></div><div><b>A short lead.</b></div><div class=text><p>{LONG}<p>{LONG}</div>",
     f"<section><h1>Title</h1><p>{LONG}</p></section><section><h2>Part</h2><p>{LONG}</p></section><section><h2>End</h2><ul><li>Short, last.</ul></section>",
     f"<h1>Title</h1><article><p>{LONG}</p><div>By A Writer</div></article>",
+    f"<div><header><h1>Title</h1></header><div><p>{LONG}</p></div></div>",
 ])
 def test_article_in_several_holders(article):
     page = "<body><nav>Home</nav><div><a href=/a>News</a></div><div><a href=/b>Sports</a></div>{}<footer>The site, 2020.</footer></body>"
     assert main_text.main_text(page.format(article)) == " ".join(re.sub("<[^>]*>", " ", article).split())
 
 
+@pytest.mark.parametrize("names", ['class="site no-sidebar"', "class=with-comments", "class='overflow-hidden'", "id=legal-news", "style='visibility:hidden'"])
+def test_wrapper_named_like_something_else(names):
+    page = f"<body><div {names}><div class=menu>Home, sweet home.</div><h1>Title</h1><p>{LONG}</p><div class=comments>I disagree.</div></div>"
+    assert main_text.main_text(page) == f"Title {LONG}"
+
+
+def test_links_and_names_inside_sentences():
+    page = "<h1 id=legal-notice>Legal notice</h1><p><b class=social>Go</b> to <a href='/hidden-lake'>the lake</a>, now<i hidden>!</i>, or <a class=share>later</a>.</p>"
+    assert main_text.main_text(page) == "Legal notice Go to the lake, now, or later."
+
+
 def test_article_without_holder():
     assert main_text.main_text(f"<h1>Title</h1><p>{LONG}</p><ul><li>one<li>two</ul>") == f"Title {LONG} one two"
 
