@@ -29,6 +29,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_DATE = re.compile(r"\(?(?:(?:19|20)[0-9]{2}([-./ ])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-./ ])[0-9]{1,2}\2(?:19|20)[0-9]{2})(?![0-9])")
 _LOOSE = re.compile(r"(?<![\w+.@-])\(?[0-9](?:[ ().-]{0,3}[0-9]){6,18}(?![\w@])")
 
 Span = tuple[int, int, int]
@@ -88,7 +89,12 @@ def clear_cases(text: str) -> list[Span]:
     return sorted(out, key=lambda s: (s[0], s[2]))
 
 
-FEATURES = 13
+FEATURES = 14
+# Shapes that are no sign of a phone number: too few or too many digits, digits
+# without a gap, or a date.
+_NO_PHONE = [5, 8, 9, 10, 13]
+# Score that a repeat adds to equal labels, before any example of it.
+SAME_LABEL = 10.0
 
 
 def _shape(text: str) -> np.ndarray:
@@ -108,6 +114,7 @@ def _shape(text: str) -> np.ndarray:
     out[10] = text.isdigit()
     out[11] = text.count(".") in (1, 2)
     out[12] = 12 <= len(digits) <= 19 and not passes_luhn(digits) or bool(out[2]) and not _addresses(text)
+    out[13] = _DATE.match(text) is not None
     return out
 
 
@@ -164,9 +171,15 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def fit_contact_model(strings: list[Strings], rounds: int = 300, decay: float = 1e-2) -> ContactModel:
-    """Fit by pseudo-likelihood: each string's label given its shape, neighbours and repeats."""
+    """Fit by pseudo-likelihood: each string's label given its shape, neighbours and repeats.
+
+    Open strings that may be phone numbers without their plus sign are unobserved:
+    neither they nor their links count. So are repeats of clear cases. The other open
+    strings are examples of none.
+    """
     labels = len(KINDS) + 1
-    model = ContactModel(np.zeros((FEATURES, labels)), np.zeros((labels, labels)), np.zeros((labels, labels)))
+    same = SAME_LABEL * np.eye(labels)
+    model = ContactModel(np.zeros((FEATURES, labels)), np.zeros((labels, labels)), same.copy())
     strings = [s for s in strings if len(s.spans)]
     if not strings:
         model.shape[0, 0] = 1
@@ -177,7 +190,16 @@ def fit_contact_model(strings: list[Strings], rounds: int = 300, decay: float =
     repeats = np.concatenate([np.where(s.earlier >= 0, s.earlier + f, -1) for s, f in zip(strings, first)])
     later = np.flatnonzero(repeats >= 0)
     inner = np.setdiff1d(np.arange(len(truth)), first[:-1])
+    group = np.arange(len(truth))
+    for k in later:
+        group[k] = group[repeats[k]]
+    repeated = np.bincount(group, truth > 0)[group] > 0
+    seen = (truth > 0) | shapes[:, _NO_PHONE].any(axis=1) & ~repeated
+    if not seen.any():
+        model.shape[0, 0] = 1
+        return model
     links = [(inner - 1, inner, "chain"), (repeats[later], later, "repeat")]
+    links = [(a[both], b[both], name) for a, b, name in links for both in [seen[a] & seen[b]]]
     one = np.eye(labels)[truth]
     for _ in range(rounds):
         scores = shapes @ model.shape
@@ -185,12 +207,13 @@ def fit_contact_model(strings: list[Strings], rounds: int = 300, decay: float =
             table = getattr(model, name)
             np.add.at(scores, a, table[truth[b]])
             np.add.at(scores, b, table[truth[a]])
-        miss = one - _softmax(scores)
-        model.shape += 0.5 * (shapes.T @ miss / len(truth) - decay * model.shape / 10)
+        miss = (one - _softmax(scores)) * seen[:, None]
+        model.shape += 0.5 * (shapes.T @ miss / seen.sum() - decay * model.shape / 10)
         for a, b, name in links:
             table = getattr(model, name)
             slope = one[b].T @ miss[a] + one[a].T @ miss[b]
-            table += 0.5 * ((slope + slope.T) / 2 / len(truth) - decay * table / 10)
+            usual = same if name == "repeat" else 0
+            table += 0.5 * ((slope + slope.T) / 2 / seen.sum() - decay * (table - usual) / 10)
     return model
 
 

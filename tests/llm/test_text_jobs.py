@@ -265,3 +265,19 @@ def test_repeated_number_takes_the_label_of_its_clear_case(spark, medium):
     assert [(s.kind, s.clear) for s in spans[1]] == [("phone", True), ("phone", False)] and spans[2] == spans[3] == []
     masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs, model).collect()}
     assert masked == {1: "call [PHONE] now, or [PHONE] later, not 1234567890123456", 2: None, 3: ""}
+
+
+@pytest.mark.parametrize("percent_with_plus", [0, 10, 95])
+def test_repeats_are_found_where_most_numbers_lack_the_plus(percent_with_plus):
+    # Invented phone and order numbers.
+    r = random.Random(7)
+    number = lambda: f"({r.randint(200, 999)}) {r.randint(200, 999)}-{r.randint(1000, 9999)}"
+    training = []
+    for _ in range(500):
+        phone = number()
+        first = f"+1 {phone}" if r.randrange(100) < percent_with_plus else phone
+        training.append(f"call {first} or {phone}, order {r.randrange(10**15, 10**16)} or {r.randrange(10**9, 10**10)}, by mail a@b.example")
+    model = personal_data.fit_contact_model([personal_data.contact_strings(t, personal_data.clear_cases(t)) for t in training])
+    text = "(788) 555-2942, that is +1 (788) 555-2942, or (788) 555-2942, not 1234567890123456 or 2234567890"
+    found = [(text[a:b], personal_data.KINDS[k], clear) for a, b, k, clear in personal_data.all_spans(text, model)]
+    assert found == [("(788) 555-2942", "phone", False), ("+1 (788) 555-2942", "phone", True), ("(788) 555-2942", "phone", False)]
