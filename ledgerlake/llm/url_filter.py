@@ -28,6 +28,9 @@ BLOCK_WORDS = (
     "track", "tracker", "viagra", "warez", "win", "xxx",
 )
 
+# Added to the found and the expected count of each word.
+UNSEEN = 0.25
+
 # Letters in the longest word that a host name is searched for.
 LONGEST_WORD = 24
 
@@ -105,6 +108,18 @@ def segment(names: DataFrame, words: DataFrame) -> DataFrame:
     return names.where("name != ''").join(known, "name", "left").mapInArrow(split, "name string, words array<string>")
 
 
+def word_weight(bad: Column, good: Column, all_bad: int, all_good: int) -> Column:
+    """How much a word speaks for blocking: the log of its odds between the two classes.
+
+    In each class, the word's count is compared with the count that its share of all
+    words leads to expect, and both are raised by ``UNSEEN``. So a rare word that no
+    example to block has says next to nothing, however large the table is.
+    """
+    share = all_bad / ((all_bad + all_good) or 1)
+    excess = lambda n, part: F.log((n + UNSEEN) / ((bad + good) * part + UNSEEN))
+    return excess(bad, share) - excess(good, 1 - share)
+
+
 def judge_urls(
     pages: DataFrame, words: DataFrame, url: str = "url", rules=SITE_RULES, block_words: Sequence[str] = BLOCK_WORDS
 ) -> DataFrame:
@@ -139,11 +154,10 @@ def judge_urls(
     counts = materialize(tokens.groupBy("token").agg(
         F.sum(F.when(F.col("bad"), F.col("n")).otherwise(0)).alias("b"), F.sum(F.when(F.col("bad"), 0).otherwise(F.col("n"))).alias("a")
     ))
-    size, b, a = counts.agg(F.count("*"), F.sum("b"), F.sum("a")).first()
+    b, a = counts.agg(F.sum("b"), F.sum("a")).first()
     bad, good = kinds.agg(F.sum(F.when(F.col("bad"), F.col("n"))), F.sum(F.when(~F.col("bad"), F.col("n")))).first()
-    shift = math.log(((a or 0) + size + 1) / ((b or 0) + size + 1))
     prior = math.log(((bad or 0) + 1) / ((good or 0) + 1))
-    weights = counts.select("token", (F.log(F.col("b") + 1) - F.log(F.col("a") + 1) + shift).alias("weight"))
+    weights = counts.select("token", word_weight(F.col("b"), F.col("a"), b or 0, a or 0).alias("weight"))
     scores = tokens.join(weights, "token").groupBy("host", "__words").agg((F.sum("weight") + prior).alias("score"))
 
     ruled = parsed.withColumn("__rule", site_rule(F.col("host"), F.col("path"), rules)).withColumn("__words", letters(F.col("path")))

@@ -235,6 +235,18 @@ def test_urls(spark):
     assert url_filter.best_split("goodnews", {"good": 5, "news": 5, "goo": 1}, 100.0) == ["good", "news"]
 
 
+@pytest.mark.parametrize("size", [400, 4000, 40000])
+def test_clean_addresses_with_rare_words_are_allowed(spark, size):
+    # Made-up addresses: one in a hundred is to block, one in twenty has a path of rare words.
+    r = random.Random(size)
+    rare = lambda: "-".join("".join(r.choices("abcdefghij", k=9)) for _ in range(12))
+    common = "-".join(["all", "the", "news", "of", "this", "day"] * 4)
+    rows = [(k, f"http://{'casino' if k % 100 == 7 else 'paper'}.example.com/{rare() if k % 20 == 0 else common}") for k in range(size)]
+    words = spark.createDataFrame([("paper", 50), ("example", 20)], "word string, n bigint")
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "page_id bigint, url string"), words, rules=())
+    assert {r.page_id for r in judged.where("verdict = 'block'").collect()} == set(range(7, size, 100))
+
+
 def plain_spans(text):
     digits = lambda m: re.sub("[^0-9]", "", m[0])
     luhn = lambda d: sum(int(c) if k % 2 == 0 else sum(divmod(2 * int(c), 10)) for k, c in enumerate(reversed(d))) % 10 == 0
