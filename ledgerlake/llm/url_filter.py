@@ -31,8 +31,8 @@ BLOCK_WORDS = (
 # Added to the found and the expected count of each word.
 UNSEEN = 0.25
 
-# Letters in the longest word that a host name is searched for.
-LONGEST_WORD = 24
+# Letters in the longest word that a host name is searched for: a whole label.
+LONGEST_WORD = 63
 
 
 def split_url(url: str) -> tuple[Column, Column]:

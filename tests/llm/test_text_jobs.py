@@ -293,3 +293,8 @@ def test_repeats_are_found_where_most_numbers_lack_the_plus(percent_with_plus):
     text = "(788) 555-2942, that is +1 (788) 555-2942, or (788) 555-2942, not 1234567890123456 or 2234567890"
     found = [(text[a:b], personal_data.KINDS[k], clear) for a, b, k, clear in personal_data.all_spans(text, model)]
     assert found == [("(788) 555-2942", "phone", False), ("+1 (788) 555-2942", "phone", True), ("(788) 555-2942", "phone", False)]
+
+
+def test_long_compounds_stay_whole_in_host_names():
+    long = "rechtsschutzversicherungsgesellschaften"
+    assert url_filter.best_split(f"beste{long}", {"beste": 5, long: 5}, 100.0) == ["beste", long]
