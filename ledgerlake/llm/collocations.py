@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.tables import read_table
+from .bittable import bit_table, in_table
 from .textarrays import LOWER, SpanHashes, TextBlock, byte_class, mix, text_blocks, word_spans
 
 _BREAK = byte_class((0x0A, 0x0D)) | np.isin(np.arange(256), np.frombuffer(b".,;:!?", np.uint8))
@@ -29,7 +30,6 @@ _WORD = ~(_BREAK | byte_class((0x20, 0x20), (0x09, 0x09)))
 _NO_LANGUAGE = "und"
 # Bits of the table that stands for the frequent phrases of one length.
 FILTER_BITS = 1 << 25
-_CHUNK_BITS = 1 << 15
 
 
 def word_places(block: TextBlock, language: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -53,29 +53,10 @@ def joined(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, mix(ids[at] * np.uint64(3) + mix(ids[at + 1]))
 
 
-def _slots(ids, bits: int):
-    return (ids >> np.uint64(20)) % np.uint64(bits)
-
-
-def _frequent_bits(frequent: DataFrame, bits: int) -> np.ndarray:
-    """A table of ``bits`` bits with one set for each frequent phrase."""
-    slot = F.shiftrightunsigned("id", 20) % bits + 1
-    chunks = frequent.groupBy(F.bitmap_bucket_number(slot).alias("chunk")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("set"))
-    table = np.zeros((bits // _CHUNK_BITS, _CHUNK_BITS // 8), np.uint8)
-    # `bits` / 8 bytes at most, whatever the number of phrases.
-    for chunk, found in chunks.collect():
-        table[chunk - 1] = np.frombuffer(found, np.uint8)
-    return table.ravel()
-
-
-def _known(ids: np.ndarray, table: np.ndarray) -> np.ndarray:
-    slot = _slots(ids, 8 * len(table))
-    return (table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
 def _language_hashes(column: pa.Array) -> np.ndarray:
     names = column.dictionary_encode()
-    found = [SpanHashes(block.data).of(block.bounds[:-1], block.bounds[1:]) for block in text_blocks(names.dictionary)]
+    # Mixed once more, or the word "en" in Spanish would get the id of "es" in English.
+    found = [mix(SpanHashes(block.data).of(block.bounds[:-1], block.bounds[1:])) for block in text_blocks(names.dictionary)]
     return np.concatenate(found)[names.indices.to_numpy()] if found else np.zeros(0, np.uint64)
 
 
@@ -115,7 +96,7 @@ def _word_relation(docs: DataFrame, frequent) -> DataFrame:
             hashes = _language_hashes(batch.column(0))
             for block in text_blocks(batch.column(1)):
                 ids, places, cuts, start, end, data = word_places(block, hashes)
-                kept = np.flatnonzero(_known(ids, frequent.value))
+                kept = np.flatnonzero(in_table(ids, frequent.value))
                 sizes = np.diff(np.searchsorted(kept, cuts))
                 found, first = np.unique(ids[kept], return_index=True)
                 words = [data[a:b].tobytes().decode() for a, b in zip(start[kept[first]], end[kept[first]])]
@@ -165,7 +146,7 @@ def _longer_relation(relation: DataFrame, frequent) -> DataFrame:
         for batch in batches:
             ids, places, cuts = _relation_arrays(batch)
             at, longer = joined(ids, places)
-            kept = _known(longer, frequent.value)
+            kept = in_table(longer, frequent.value)
             at, longer = at[kept], longer[kept]
             sizes = np.diff(np.searchsorted(at, cuts))
             columns = [_lists([places[at] & 0xFFFFFFFF], [sizes], np.int32), _lists([longer.view(np.int64)], [sizes], np.int64)]
@@ -192,7 +173,7 @@ def frequent_phrases(
     counted = stored(_words(docs).groupBy("lang", "id").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("id").isNull()), "counts1")
     totals = counted.where("id is null").select("lang", F.col("n").alias("words"))
     frequent = counted.where(F.col("id").isNotNull() & (F.col("n") >= least))
-    send = lambda table: spark.sparkContext.broadcast(_frequent_bits(table, filter_bits))
+    send = lambda table: spark.sparkContext.broadcast(bit_table(table, filter_bits))
     relation = stored(_word_relation(docs, send(frequent)), "relation1")
     names = relation.select(F.explode("names").alias("name")).select("name.*").distinct()
     tables = [stored(frequent.join(names, "id").select("lang", "id", F.col("word").alias("phrase"), "n"), "phrases1")]

@@ -4,15 +4,15 @@ Every string of ``length`` bytes has a trigger: its window of ``_TRIGGER`` bytes
 lowest rolling hash. Texts are cut into phrases where the trigger changes, so each such
 string lies in one phrase, and equal strings have equal triggers at the same place. The
 dictionary holds each distinct phrase with the place where it first occurs; later
-occurrences repeat as a whole. Only phrases that share a trigger but differ elsewhere
-have to be put in order string by string. In repetitive text these are few: the edges of
-copied passages.
+occurrences repeat as a whole. Only phrases that differ but share a trigger and half of
+the bytes around it are compared string by string. In repetitive text these are few: the
+edges of copied passages.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,13 @@ from pyspark.sql import types as T
 
 from ..session import new_work_dir
 from ..sources.tables import read_table
-from .columns import add_columns, without
-from .textarrays import BLOCK_BYTES, SpanHashes, TextBlock, text_blocks
+from .bittable import bit_table, in_table
+from .columns import without
+from .textarrays import BLOCK_BYTES, SpanHashes, TextBlock, mix, text_blocks
 
 LENGTH = 100
+# Bits of the table that stands for triggers found more than once.
+FILTER_BITS = 1 << 26
 _LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -45,14 +48,30 @@ def _pieces(texts: pa.Array, length: int) -> Iterator[tuple[int, TextBlock]]:
             yield at, TextBlock(block.first, data, np.array([0, len(data)]))
 
 
-def parse(block: TextBlock, length: int) -> tuple[np.ndarray, ...]:
-    """Phrases of a block: text, first byte, strings of ``length`` that start in it, hashes of trigger and phrase."""
-    n = len(block.data) - length + 1
-    if n <= 0:
-        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+@dataclass
+class Phrases:
+    """Phrases of a block: the strings of ``length`` that share a trigger, from ``start`` on.
+
+    The first ``lefts`` strings hold half of the bytes around the trigger on its left,
+    which ``left`` is the hash of, the others on its right.
+    """
+
+    text: np.ndarray
+    start: np.ndarray
+    strings: np.ndarray
+    lefts: np.ndarray
+    trigger: np.ndarray
+    phrase: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+
+def parse(block: TextBlock, length: int, wanted=None) -> Phrases:
+    """The block's phrases whose trigger hashes are ``wanted``, all by default."""
+    n = max(len(block.data) - length + 1, 0)
     hashes = SpanHashes(block.data)
     size = _trigger_bytes(length)
-    at = np.arange(len(block.data) - size + 1)
+    at = np.arange(n + length - size if n else 0)
     rolling = hashes.of(at, at + size)
     # Of equal windows the first counts, as it does in every copy of the string.
     least = rolling & ~_LOW | at.astype(np.uint64)
@@ -64,35 +83,54 @@ def parse(block: TextBlock, length: int) -> tuple[np.ndarray, ...]:
     start = np.flatnonzero(at[:n] + length <= ends)
     trigger = (least[start] & _LOW).astype(np.int64)
     new = np.flatnonzero(np.append(True, (np.diff(trigger) != 0) | (np.diff(start) != 1))[: len(start)])
-    first, count = start[new], np.diff(np.append(new, len(start)))
+    first, trigger, strings = start[new], trigger[new], np.diff(np.append(new, len(start)))
+    if wanted is not None:
+        kept = wanted(rolling[trigger])
+        first, trigger, strings = first[kept], trigger[kept], strings[kept]
+    half = (length - size + 1) // 2
+    lefts = np.clip(trigger - half - first + 1, 0, strings)
     text = np.searchsorted(block.bounds, first, "right") - 1
-    return text, first - block.bounds[text], count, rolling[trigger[new]], hashes.of(first, first + count + length - 1)
+    left = hashes.of(np.where(lefts > 0, trigger - half, first), trigger + size)
+    right = hashes.of(trigger, np.where(lefts < strings, trigger + length - half + 1, trigger + size))
+    phrase = hashes.of(first, first + strings + length - 1)
+    return Phrases(text, first - block.bounds[text], strings, lefts, rolling[trigger], phrase, left, mix(right))
+
 
+def _triggers(docs: DataFrame, length: int) -> DataFrame:
+    def run(batches):
+        for batch in batches:
+            for _, block in _pieces(batch.column(0), length):
+                yield pa.RecordBatch.from_arrays([pa.array(parse(block, length).trigger.view(np.int64))], ["id"])
+
+    return docs.select("text").mapInArrow(run, "id bigint")
 
-def _phrases(docs: DataFrame, length: int) -> DataFrame:
-    """All phrases, with the columns of ``docs`` but the text, which comes last."""
-    schema = T.StructType(docs.schema.fields[:-1] + T.StructType.fromDDL("start int, strings int, trigger bigint, phrase bigint").fields)
+
+def _phrases(docs: DataFrame, length: int, repeated) -> DataFrame:
+    """Phrases whose trigger may be repeated, with the columns of ``docs`` but the text, which comes last."""
+    new = "start int, strings int, lefts int, trigger bigint, phrase bigint, left bigint, right bigint"
+    schema = T.StructType(docs.schema.fields[:-1] + T.StructType.fromDDL(new).fields)
 
     def run(batches):
         for batch in batches:
             for offset, block in _pieces(batch.column(batch.num_columns - 1), length):
-                text, start, count, trigger, phrase = parse(block, length)
-                keys = batch.select(range(batch.num_columns - 1)).take(pa.array(text + block.first))
-                made = [(start + offset).astype(np.int32), count.astype(np.int32), trigger.view(np.int64), phrase.view(np.int64)]
-                yield pa.RecordBatch.from_arrays([*keys.columns, *map(pa.array, made)], names=schema.names)
+                found = parse(block, length, lambda triggers: in_table(triggers, repeated.value))
+                keys = batch.select(range(batch.num_columns - 1)).take(pa.array(found.text + block.first))
+                small = [column.astype(np.int32) for column in (found.start + offset, found.strings, found.lefts)]
+                hashes = [column.view(np.int64) for column in (found.trigger, found.phrase, found.left, found.right)]
+                yield pa.RecordBatch.from_arrays([*keys.columns, *map(pa.array, small + hashes)], names=schema.names)
 
     return docs.mapInArrow(run, schema)
 
 
-def _strings(phrases: DataFrame, length: int) -> DataFrame:
-    """Each string of the listed phrases (``places``) of a text, with its hash."""
-    schema = T.StructType(phrases.schema.fields[:-2] + T.StructType.fromDDL("start int, trigger bigint, string bigint").fields)
+def _strings(listed: DataFrame, length: int) -> DataFrame:
+    """Each string of the ``places`` listed with a text, with its hash."""
+    schema = T.StructType(listed.schema.fields[:-2] + T.StructType.fromDDL("start int, half bigint, string bigint").fields)
 
     def run(batches):
         for batch in batches:
             places = batch.column(batch.num_columns - 1)
             rows = places.flatten()
-            start, strings, trigger = (rows.field(k).to_numpy() for k in range(3))
+            start, strings, half = (rows.field(k).to_numpy() for k in range(3))
             owner = np.repeat(np.arange(len(batch)), np.diff(places.offsets.to_numpy()))
             for block in text_blocks(batch.column(batch.num_columns - 2)):
                 mine = slice(*np.searchsorted(owner, [block.first, block.first + len(block)]))
@@ -103,10 +141,10 @@ def _strings(phrases: DataFrame, length: int) -> DataFrame:
                 begin = at + block.bounds[text - block.first]
                 hashes = SpanHashes(block.data).of(begin, begin + length)
                 keys = batch.select(range(batch.num_columns - 2)).take(pa.array(text))
-                made = [at.astype(np.int32), trigger[mine][which], hashes.view(np.int64)]
+                made = [at.astype(np.int32), half[mine][which], hashes.view(np.int64)]
                 yield pa.RecordBatch.from_arrays([*keys.columns, *map(pa.array, made)], names=schema.names)
 
-    return phrases.mapInArrow(run, schema)
+    return listed.mapInArrow(run, schema)
 
 
 def _later(rows: DataFrame, by: list[str]) -> DataFrame:
@@ -132,7 +170,7 @@ def _cut(length: int):
     return cut
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", key: str = "doc_id", keep=None) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", key: str = "doc_id", keep=None, filter_bits: int = FILTER_BITS) -> DataFrame:
     """``docs`` with the bytes ``kept`` of each text and the spans ``removed``.
 
     A byte goes if a string of ``length`` bytes around it also starts earlier: in a text
@@ -156,18 +194,24 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", ke
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    phrases = stored(_phrases(texts, length), "phrases")
-    shared = phrases.groupBy("trigger").agg(F.count("*").alias("n"), (F.min("phrase") != F.max("phrase")).alias("open"))
-    shared = stored(phrases.join(shared.where("n > 1").drop("n"), "trigger"), "shared")
+    repeated = _triggers(texts, length).groupBy("id").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = spark.sparkContext.broadcast(bit_table(repeated, filter_bits))
+    phrases = stored(_phrases(texts, length, repeated), "phrases")
     # Of a phrase with several places only the first has to be compared further.
-    place = F.struct("key", "print", "start", "strings")
-    first = shared.where("open").groupBy("trigger", "phrase").agg(F.min(place).alias("at")).select("trigger", "at.*")
-    listed = first.groupBy("key", "print").agg(F.collect_list(F.struct("start", "strings", "trigger")).alias("places"))
+    place = F.struct("key", "print", "start", "strings", "lefts", "left", "right")
+    first = phrases.groupBy("trigger", "phrase").agg(F.min(place).alias("at")).select("at.*")
+    halves = F.array(
+        F.struct(F.col("left").alias("half"), "start", F.col("lefts").alias("strings")),
+        F.struct(F.col("right").alias("half"), (F.col("start") + F.col("lefts")).alias("start"), (F.col("strings") - F.col("lefts")).alias("strings")),
+    )
+    halves = stored(first.select("key", "print", F.explode(halves).alias("part")).select("key", "print", "part.*").where("strings > 0"), "halves")
+    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
+    listed = halves.join(shared, "half", "left_semi").groupBy("key", "print").agg(F.collect_list(F.struct("start", "strings", "half")).alias("places"))
     same_text = lambda a, b: a["key"].eqNullSafe(b["key"]) & (a["print"] == b["print"])
     once = texts.join(listed, same_text(texts, listed)).select(texts["key"], texts["print"], texts["text"], "places")
     strings = stored(_strings(once, length), "strings")
-    marks = _later(shared, ["trigger", "phrase"]).select("key", "print", "start", "strings").union(
-        _later(strings, ["trigger", "string"]).select("key", "print", "start", F.lit(1))
+    marks = _later(phrases.select("key", "print", "start", "strings", "trigger", "phrase"), ["trigger", "phrase"]).select("key", "print", "start", "strings").union(
+        _later(strings, ["half", "string"]).select("key", "print", "start", F.lit(1))
     )
     marks = marks.groupBy("key", "print").agg(F.collect_list(F.struct("start", "strings")).alias("places"))
     marked = rows.join(marks, same_text(rows, marks), "left").select(*rows.columns[:-3], "places", "text")

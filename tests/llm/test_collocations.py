@@ -49,7 +49,7 @@ def test_odd_rows(spark):
     # Texts made up for the test.
     docs = [
         ("New York is big. new york, New", "en"), ("new\tyork is  big is big", "en"), ("york new york is big", None),
-        (None, "en"), ("", "de"), ("ha " * 2000, "de"), ("é ü é ü\né ü", "de"), ("é ü", None), ("new york is big", "en"), ("new york is big", "en"),
+        (None, "en"), ("", "de"), ("ha " * 2000, "de"), ("é ü é ü\né ü", "de"), ("é ü", None), ("en es es", "en"), ("es en en", "es"), ("new york is big", "en"), ("new york is big", "en"),
     ]
     table = spark.createDataFrame([(*row, 1, "x") for row in docs], "text string, lang string, n int, phrase string")
     for least, limit in ((1, 2000), (2, 2), (3, 2000)):
