@@ -146,3 +146,54 @@ def delivery_days_quantiles(delivery: DataFrame, accuracy: int = 10000) -> DataF
             F.col("_q")[2].cast("int").alias("p99"),
         )
     )
+
+
+def customer_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """How many persons of each first-purchase month buy again, by months since.
+
+    Canceled orders and those without a status don't count, nor do purchases without a
+    person or a time. Several purchases in a month count once.
+    """
+    bought = orders.filter((F.col("order_status") != "canceled") & F.col("purchase_at").isNotNull())
+    months = (
+        customers.filter(F.col("customer_unique_id").isNotNull())
+        .select("customer_id", F.col("customer_unique_id").alias("person"))
+        .join(bought.select("customer_id", F.trunc(F.to_date("purchase_at"), "month").alias("month")), "customer_id")
+        .select("person", "month")
+        .distinct()
+    )
+    first = F.min("month").over(Window.partitionBy("person"))
+    since = (F.months_between("month", "cohort_month")).cast("int")
+    persons = (
+        months.withColumn("cohort_month", first)
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("persons"))
+    )
+    # All persons of a cohort bought in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("persons"))).over(Window.partitionBy("cohort_month"))
+    return persons.withColumn("cohort_size", size).withColumn("retention", F.col("persons") / F.col("cohort_size"))
+
+
+def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """What each order's items cost against what was paid, with the kind of difference.
+
+    The three tables are stacked and summed per order, so an order that is missing from
+    any of them still shows. Unknown amounts count as 0.
+    """
+    zero = F.lit(0).cast("decimal(18,2)")
+    side = lambda df, table, cost, paid: df.select("order_id", F.lit(table).alias("table"), cost.alias("cost"), paid.alias("paid"))
+    cost = F.coalesce("price", zero) + F.coalesce("freight_value", zero)
+    rows = (
+        side(orders, "order", zero, zero)
+        .union(side(items, "item", cost, zero))
+        .union(side(payments, "payment", zero, F.coalesce("payment_value", zero)))
+    )
+    missing = lambda table: F.count_if(F.col("table") == table) == 0
+    totals = rows.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.sum("cost").cast("decimal(38,2)").alias("items_total"),
+        F.sum("paid").cast("decimal(38,2)").alias("paid_total"),
+        F.when(missing("order"), "no_order").when(missing("item"), "no_items").when(missing("payment"), "no_payment").alias("lacks"),
+    )
+    difference = (F.col("paid_total") - F.col("items_total")).cast("decimal(38,2)")
+    kind = F.when(difference == 0, "balanced").when(difference > 0, "overpaid").otherwise("underpaid")
+    return totals.select("order_id", "items_total", "paid_total", difference.alias("difference"), F.coalesce("lacks", kind).alias("status"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import consumption, marts, reporting
+from ledgerlake.operators import consumption, history, marts, reporting, sellers
 from ledgerlake.plans.warehouse import staged
-from ledgerlake.sources.tables import read_table
+from ledgerlake.session import new_work_dir
+from ledgerlake.sources.store import TableStore
+from ledgerlake.sources.tables import read_raw, read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,3 +57,34 @@ def approx_persons_by_state_month(spark: SparkSession, tables_dir: str) -> DataF
 def delivery_days_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and tail of delivery days per purchase month."""
     return reporting.delivery_days_quantiles(marts.fct_delivery_performance(staged(spark, tables_dir, "orders")))
+
+
+def seller_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each seller's share of items and revenue, rank and cumulative share."""
+    return sellers.seller_concentration(staged(spark, tables_dir, "order_items"), staged(spark, tables_dir, "orders"))
+
+
+def seller_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each seller's late dispatches, late deliveries, delivery days and freight."""
+    return sellers.seller_performance(staged(spark, tables_dir, "order_items"), staged(spark, tables_dir, "orders"))
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons who buy again in the months after their first purchase."""
+    return reporting.customer_cohorts(staged(spark, tables_dir, "customers"), staged(spark, tables_dir, "orders"))
+
+
+def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of each order's items against its payments."""
+    return reporting.payment_reconciliation(*[staged(spark, tables_dir, t) for t in ("orders", "order_items", "order_payments")])
+
+
+def gmv_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's merchandise value as reported on every load day."""
+    return history.gmv_restatements(read_raw(spark, tables_dir, "orders"), read_raw(spark, tables_dir, "order_items"))
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each customer's person and place, stored as a table."""
+    store = TableStore(spark, new_work_dir(spark, "customer_history"))
+    return store.write("customer_history", history.customer_history(read_raw(spark, tables_dir, "customers")))
