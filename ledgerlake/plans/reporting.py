@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import consumption, history, marts, reporting, sellers
+from ledgerlake.operators import consumption, delivery_risk, history, marts, reporting, sellers
 from ledgerlake.plans.warehouse import staged
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.store import TableStore
 from ledgerlake.sources.tables import read_raw, read_table
 
+# Orders from here on are scored, those before are learned from.
+RISK_SINCE = dt.datetime(2023, 7, 1)
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reporting.sales_lines(staged(spark, tables_dir, "order_items"), staged(spark, tables_dir, "orders"))
@@ -88,3 +93,9 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each customer's person and place, stored as a table."""
     store = TableStore(spark, new_work_dir(spark, "customer_history"))
     return store.write("customer_history", history.customer_history(read_raw(spark, tables_dir, "customers")))
+
+
+def delivery_delay_risk(spark: SparkSession, tables_dir: str, since: dt.datetime = RISK_SINCE) -> DataFrame:
+    """Chance of late delivery of each order bought since ``since``, learned from earlier ones."""
+    tables = [staged(spark, tables_dir, t) for t in ("orders", "customers", "order_items", "order_payments")]
+    return delivery_risk.late_probability(*tables, since)
