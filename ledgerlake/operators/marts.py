@@ -110,7 +110,7 @@ def dim_customer_ltv(customers: DataFrame, orders: DataFrame, payments: DataFram
             F.sum("order_total").cast("decimal(28,2)").alias("lifetime_value"),
             F.min("order_total").cast("decimal(28,2)").alias("min_order_value"),
             F.max("order_total").cast("decimal(28,2)").alias("max_order_value"),
-            F.avg("order_total").cast("double").alias("avg_order_value"),
+            F.try_divide(F.sum("order_total").cast("double"), F.count("order_total")).alias("avg_order_value"),
         )
         .withColumn("customer_segment", segment())
     )

@@ -52,8 +52,8 @@ def _c(name: str) -> Column:
 
 def _int(name: str) -> Column:
     # Loose CSV readers leave integers as doubles or text ('1.0'); going
-    # through decimal accepts both and rejects nothing that holds an integer.
-    return F.col(name).cast("string").try_cast("decimal(38,6)").cast("int")
+    # through decimal accepts both. A number out of range gives NULL.
+    return F.col(name).cast("string").try_cast("decimal(38,6)").try_cast("int")
 
 
 STAGING_SPECS: dict[str, StagingSpec] = {

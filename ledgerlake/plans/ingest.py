@@ -22,8 +22,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.names import base_name, table_from_file_name
@@ -32,12 +33,14 @@ from ledgerlake.plans.concurrent import run_all
 from ledgerlake.plans.metadata import MetadataLogs, utc_now
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources import landing as ld
-from ledgerlake.sources.store import list_dir
+from ledgerlake.sources.store import list_dir, mark, move_file, path_exists
 from ledgerlake.sources.tables import RAW_TABLES, read_table
 
 # Run time of the demonstration ingestion jobs: the day after the last
 # delivery in the landing area.
 EXAMPLE_RUN_TIME = dt.datetime(2024, 2, 6, 0, 0, 0)
+# Lists of file names below this size are sent to the files, not the files to them.
+BROADCAST_BYTES = 8 << 20
 OUTCOME_COLUMNS = ["path", "table_name", "file_hash", "outcome", "rows_loaded"]
 LINEAGE = ["_metadata_ingested_at", "_metadata_source_file", "_metadata_file_hash"]
 
@@ -59,6 +62,10 @@ class Lake:
     def silver_path(self, table: str) -> str:
         return f"{self.root}/silver/{table}"
 
+    def run_path(self, run_id: str) -> str:
+        """Folder of one ingestion run: its parsed records and outcomes."""
+        return f"{self.root}/runs/{run_id}"
+
     @property
     def bronze_root(self) -> str:
         return f"{self.root}/bronze"
@@ -118,14 +125,18 @@ def new_lake(spark: SparkSession, tables_dir: str | None, purpose: str, with_raw
 def listed_files(landing: DataFrame) -> DataFrame:
     """Listed files with their hash and arrival time:
     (path, file_name, table_name, file_hash, modified_at)."""
-    return ld.landing_manifest(landing).join(
-        ld.file_fingerprint(landing).select("path", "file_hash"), "path"
-    ).join(landing.select("path", "modified_at"), "path")
+    name = base_name("path")
+    return landing.filter(ld.is_listed()).select(
+        "path", name.alias("file_name"), table_from_file_name(name).alias("table_name"),
+        F.sha2("content", 256).alias("file_hash"), "modified_at",
+    )
 
 
-def parse_listed(landing: DataFrame, listed: DataFrame) -> DataFrame:
-    """Parsed records of the listed files."""
-    return ld.parse_landing(landing.join(listed.select("path"), "path", "left_semi"))
+def parse_listed(landing: DataFrame, extensions: tuple[str, ...] = ("",), header_only: bool = False) -> DataFrame:
+    """Parsed records of the listed files, by default of all extensions. Files are
+    filtered by name where they lie, so their bytes are never shuffled."""
+    wanted = reduce(Column.__or__, [F.col("path").endswith(e) for e in extensions])
+    return ld.parse_landing(landing.filter(ld.is_listed() & wanted), header_only)
 
 
 def file_outcomes(
@@ -138,28 +149,21 @@ def file_outcomes(
     """Outcome per listed file: skipped, failed, loaded or pending.
 
     Of files sharing a hash the first loads: the smallest path, or with
-    ``arrival_order`` the earliest (modified_at, path). A file with an
-    invalid header (empty or repeated clean names) cannot be loaded and
-    fails like an unreadable one.
+    ``arrival_order`` the earliest (modified_at, path).
     """
     status = ld.file_read_status(parsed)
-    valid = ld.headers(parsed).groupBy("path").agg(F.min("is_valid").alias("valid_header"))
     known = ledger.select("file_hash").distinct().withColumn("_in_ledger", F.lit(True))
     rank = F.struct("modified_at", "path") if arrival_order else F.struct("path")
     first = listed.groupBy("file_hash").agg(F.min(rank)["path"].alias("_first_path"))
     files = (
         listed.join(status, "path", "left")
-        .join(valid, "path", "left")
         .join(known, "file_hash", "left")
         .join(first, "file_hash", "inner")
     )
     skipped = F.coalesce(F.col("_in_ledger"), F.lit(False)) | (F.col("path") != F.col("_first_path"))
-    readable = F.coalesce(F.col("readable"), F.lit(False)) & F.coalesce(F.col("valid_header"), F.lit(False))
-    files = files.withColumn(
-        "_outcome", F.when(skipped, "skipped").when(~readable, "failed").otherwise("loaded")
-    ).withColumn(
-        "error", F.when(F.col("_outcome") == "failed", F.coalesce(F.col("error"), F.lit("invalid header names")))
-    )
+    readable = F.coalesce(F.col("readable"), F.lit(False))
+    files = files.withColumn("_outcome", F.when(skipped, "skipped").when(~readable, "failed").otherwise("loaded"))
+    files = files.withColumn("error", F.when(F.col("_outcome") == "failed", F.col("error")))
     if stop_on_failure:
         stop = files.filter(F.col("_outcome") == "failed").agg(F.min("path")).first()[0]
         if stop is not None:
@@ -192,8 +196,7 @@ def loaded_records(
         "path", "file_name", "file_hash"
     )
     mine = parsed.join(files.select("path"), "path", "left_semi")
-    header_info = ld.headers(mine)
-    rows = ld.records_as_table(mine, header_info, columns).join(files, "path", "inner")
+    rows = ld.records_as_table(mine, columns).join(files, "path", "inner")
     load_time = ntz_literal(run_time)
     if ingested_at is not None:
         rows = rows.join(ingested_at, "file_hash", "left")
@@ -228,109 +231,97 @@ def conform_to_raw(rows: DataFrame, existing: DataFrame | None) -> DataFrame:
 # ------------------------------------------------------------ the run
 
 
-OUTCOME_SCHEMA = (
-    "path string, file_name string, table_name string, file_hash string, outcome string, "
-    "rows_loaded bigint, error string"
-)
-
-
 def plan_ingest(
     lake: Lake,
     landing: DataFrame,
+    run_time: dt.datetime,
+    run_id: str,
     stop_on_failure: bool = True,
     arrival_order: bool = False,
-) -> tuple[list, DataFrame]:
-    """Parse the listed files once (written to the lake, so later steps and
-    retries read records rather than re-parse) and decide every file's
-    outcome. Returns (outcome rows in path order, parsed records)."""
-    spark = lake.spark
-    listed = listed_files(landing)
-    parsed_path = f"{lake.root}/_parsed/{uuid.uuid4().hex}"
-    parse_listed(landing, listed).write.parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-    outcomes = file_outcomes(listed, parsed, lake.logs.read("processed_files"), stop_on_failure, arrival_order)
-    return outcomes.orderBy("path").collect(), parsed
+) -> None:
+    """Parse the listed files once and decide every file's outcome.
+
+    Both are stored under the run's id, outcomes last. A run that has them is
+    planned already; its landing files may be gone and are not read again.
+    """
+    if path_exists(lake.spark, f"{lake.run_path(run_id)}/outcomes/_SUCCESS"):
+        return
+    parsed_path = f"{lake.run_path(run_id)}/parsed"
+    parse_listed(landing).write.mode("overwrite").parquet(parsed_path)
+    parsed = lake.spark.read.parquet(parsed_path)
+    ledger = lake.logs.read("processed_files")
+    outcomes = file_outcomes(listed_files(landing), parsed, ledger, stop_on_failure, arrival_order)
+    outcomes.withColumns({"run_time": ntz_literal(run_time), "planned_at": ntz_literal(utc_now())}).write.mode(
+        "overwrite"
+    ).parquet(f"{lake.run_path(run_id)}/outcomes")
 
 
-def apply_ingest(
-    lake: Lake,
-    landing: DataFrame,
-    parsed: DataFrame,
-    outcome_rows: list,
-    run_time: dt.datetime,
-    landing_folder: str | None = None,
-    start: dt.datetime | None = None,
-) -> None:
-    """Carry out planned outcomes; every step can be repeated safely.
+def apply_ingest(lake: Lake, landing: DataFrame, run_id: str, landing_folder: str | None = None) -> None:
+    """Carry out a planned run; stopped anywhere, it can be repeated in full.
 
-    Raw first, by hash partition; the ledger only after, and only for
-    hashes it lacks, so a crash in between reloads the same partition on
-    retry instead of losing or doubling rows.
+    Raw first, by hash partition, which a repeat replaces; then the ledger, the
+    archive and the audit, each only with what it lacks.
     """
-    spark = lake.spark
-    logs = lake.logs
-    start = start or utc_now()
-    outcomes = spark.createDataFrame([tuple(r) for r in outcome_rows], OUTCOME_SCHEMA)
-    loaded = [r for r in outcome_rows if r.outcome == "loaded"]
-    header_rows = (
-        ld.headers(parsed.filter(F.col("path").isin([r.path for r in loaded])))
-        .select("path", "position", "clean_name")
-        .orderBy("path", "position")
-        .collect()
-        if loaded
-        else []
-    )
-    table_of_path = {r.path: r.table_name for r in loaded}
-    names_by_table: dict[str, list[str]] = {}
-    for h in header_rows:
-        names = names_by_table.setdefault(table_of_path[h.path], [])
-        if h.clean_name not in names:
-            names.append(h.clean_name)
-    def load_table(table: str) -> None:
-        rows = loaded_records(parsed, outcomes, table, run_time, columns=names_by_table.get(table))
+    if run_id in list_dir(lake.spark, f"{lake.root}/runs_done"):
+        return
+    spark, logs = lake.spark, lake.logs
+    parsed = spark.read.parquet(f"{lake.run_path(run_id)}/parsed")
+    outcomes = spark.read.parquet(f"{lake.run_path(run_id)}/outcomes")
+    loaded = outcomes.filter(F.col("outcome") == "loaded")
+    run_time = outcomes.agg(F.min("run_time")).first()[0]
+    names = ld.column_names(parsed).join(loaded.select("path", "table_name"), "path")
+
+    def load_table(table: str, last: str) -> None:
+        columns = ld.union_of_names(names.filter(F.col("table_name") == table))
+        rows = loaded_records(parsed, outcomes, table, run_time, columns=columns)
         existing = lake.read_raw(table) if lake.has_raw(table) else None
         lake.write_raw(table, conform_to_raw(rows, existing))
-        last = max(r.path for r in loaded if r.table_name == table)
         rows.filter(F.col("path") == last).drop("path", "record_number").write.mode("overwrite").parquet(
             lake.silver_path(table)
         )
 
-    run_all([lambda t=t: load_table(t) for t in sorted({r.table_name for r in loaded})])
-    if loaded:
-        # Only this run's hashes the ledger still lacks reach the Spark driver.
-        candidates = spark.createDataFrame([(r.file_hash,) for r in loaded], "file_hash string")
-        missing = {
-            r[0] for r in candidates.join(logs.read("processed_files").select("file_hash"), "file_hash", "left_anti").collect()
-        }
-        fresh = [r for r in loaded if r.file_hash in missing]
-        if fresh:
-            first_id = logs.next_id("processed_files", "file_id")
-            ledger_rows = [
-                (first_id + i, r.file_name, r.file_hash, run_time, int(r.rows_loaded)) for i, r in enumerate(fresh)
-            ]
-            logs.append(
-                "processed_files",
-                spark.createDataFrame(
-                    ledger_rows,
-                    "file_id bigint, file_name string, file_hash string, processed_at timestamp_ntz, row_count bigint",
-                ),
-            )
+    # One row per table.
+    tables = loaded.groupBy("table_name").agg(F.max("path")).collect()
+    run_all([lambda t=t, last=last: load_table(t, last) for t, last in tables])
+    if tables:
+        fresh = loaded.join(logs.read("processed_files").select("file_hash"), "file_hash", "left_anti")
+        logs.append(
+            "processed_files",
+            numbered(fresh, "path", logs.next_id("processed_files", "file_id")).select(
+                F.col("number").alias("file_id"), "file_name", "file_hash", F.col("run_time").alias("processed_at"),
+                F.col("rows_loaded").alias("row_count"),
+            ),
+        )
         archive(lake, landing, loaded, run_time, landing_folder)
+    audit_files(logs, outcomes, run_id)
+    mark(spark, f"{lake.root}/runs_done/{run_id}")
+
+
+def numbered(files: DataFrame, order: str, first: int) -> DataFrame:
+    """``files`` with a ``number`` counting from ``first`` in the given order. Only
+    narrow rows, one per file, pass through the single task that this takes."""
+    return files.withColumn("number", F.row_number().over(Window.orderBy(order)) + F.lit(first - 1).cast("long"))
+
+
+def audit_files(logs: MetadataLogs, outcomes: DataFrame, run_id: str) -> None:
+    """One audit row per loaded or failed file of the run, unless it has one."""
+    context = F.to_json(F.struct("file_hash", "path", F.lit(run_id).alias("run")))
+    files = outcomes.filter(F.col("outcome").isin("loaded", "failed")).withColumn("context", context)
+    files = files.join(logs.read("audit_jobs").select("context"), "context", "left_anti")
     end = utc_now()
-    logs.audit_many(
-        [
-            (
-                f"ingest_{r.table_name}",
-                "SUCCESS" if r.outcome == "loaded" else "FAILED",
-                start,
-                end,
-                r.rows_loaded,
-                r.error,
-                {"path": r.path, "file_hash": r.file_hash},
-            )
-            for r in outcome_rows
-            if r.outcome in ("loaded", "failed")
-        ]
+    logs.append(
+        "audit_jobs",
+        numbered(files, "path", logs.next_id("audit_jobs", "job_id")).select(
+            F.col("number").alias("job_id"),
+            F.concat(F.lit("ingest_"), "table_name").alias("job_name"),
+            F.when(F.col("outcome") == "loaded", "SUCCESS").otherwise("FAILED").alias("status"),
+            F.col("planned_at").alias("start_time"),
+            ntz_literal(end).alias("end_time"),
+            (F.unix_micros(ntz_literal(end).cast("timestamp")) - F.unix_micros(F.col("planned_at").cast("timestamp"))).cast("double").__truediv__(1e6).alias("duration_seconds"),
+            F.col("rows_loaded").alias("rows_processed"),
+            F.col("error").alias("error_message"),
+            "context",
+        ),
     )
 
 
@@ -345,40 +336,43 @@ def ingest(
     """Run one ingestion over ``landing`` into ``lake``; returns one outcome
     row per listed file. ``landing_folder`` (the folder ``landing`` was read
     from) makes archiving a move; without it the bytes are archived as a
-    table."""
+    table. Runs that were stopped half-way are finished first."""
     lake.logs.create_if_absent()
-    start = utc_now()
-    outcome_rows, parsed = plan_ingest(lake, landing, stop_on_failure, arrival_order)
-    apply_ingest(lake, landing, parsed, outcome_rows, run_time, landing_folder, start)
-    return lake.spark.createDataFrame([tuple(r) for r in outcome_rows], OUTCOME_SCHEMA).select(*OUTCOME_COLUMNS)
+    done = set(list_dir(lake.spark, f"{lake.root}/runs_done"))
+    for stopped in sorted(set(list_dir(lake.spark, f"{lake.root}/runs")) - done):
+        if path_exists(lake.spark, f"{lake.run_path(stopped)}/outcomes/_SUCCESS"):
+            apply_ingest(lake, landing, stopped, landing_folder)
+            if landing_folder is not None:
+                # The stopped run's files have moved to the archive.
+                landing = ld.read_landing_folder(lake.spark, landing_folder)
+    run_id = f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    plan_ingest(lake, landing, run_time, run_id, stop_on_failure, arrival_order)
+    apply_ingest(lake, landing, run_id, landing_folder)
+    return lake.spark.read.parquet(f"{lake.run_path(run_id)}/outcomes").select(*OUTCOME_COLUMNS)
 
 
 def archive_path(run_time: dt.datetime, file_hash: str, file_name: str) -> str:
     return f"bronze/{run_time:%Y-%m-%d}/{file_hash}/{file_name}"
 
 
-def archive(lake: Lake, landing: DataFrame, loaded: list, run_time: dt.datetime, landing_folder: str | None) -> None:
+def archive(lake: Lake, landing: DataFrame, loaded: DataFrame, run_time: dt.datetime, landing_folder: str | None) -> None:
     """Move loaded files to the dated archive (hash in the path, so two
     loaded files never collide). Files read from a folder are renamed there;
-    landing given as a table is archived as a binary table."""
+    landing given as a table is archived as a binary table. Files that are in
+    the archive already are left alone."""
     spark = lake.spark
+    target = F.concat(F.lit(f"bronze/{run_time:%Y-%m-%d}/"), "file_hash", F.lit("/"), "file_name")
+    paths = loaded.select("path", target.alias("archive_path"))
     if landing_folder is not None:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
         base = landing_folder.rstrip("/").rsplit("/", 1)[0]
-        for r in loaded:
-            src = jvm.org.apache.hadoop.fs.Path(f"{base}/{r.path}")
-            dst = jvm.org.apache.hadoop.fs.Path(f"{lake.root}/{archive_path(run_time, r.file_hash, r.file_name)}")
-            fs = src.getFileSystem(conf)
-            fs.mkdirs(dst.getParent())
-            if fs.exists(src):
-                fs.rename(src, dst)
+        # Renames happen in the file system's name node or store, several at a time.
+        run_all([lambda r=r: move_file(spark, f"{base}/{r.path}", f"{lake.root}/{r.archive_path}") for r in paths.toLocalIterator()], 16)
         return
-    paths = spark.createDataFrame(
-        [(r.path, archive_path(run_time, r.file_hash, r.file_name)) for r in loaded], "path string, archive_path string"
-    )
+    if list_dir(spark, lake.bronze_root):
+        paths = paths.join(spark.read.parquet(lake.bronze_root).select("archive_path"), "archive_path", "left_anti")
+    size = paths.agg(F.sum(F.octet_length("path") + F.octet_length("archive_path"))).first()[0] or 0
     (
-        landing.join(paths, "path", "inner")
+        landing.join(F.broadcast(paths) if size < BROADCAST_BYTES else paths, "path", "inner")
         .select("archive_path", "path", "content", F.lit(run_time.date()).alias("archived_on"))
         .write.mode("append")
         .partitionBy("archived_on")
@@ -412,52 +406,39 @@ def unseen_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ld.unseen_files(listed_files(_landing(spark, tables_dir)), _ledger(spark, tables_dir))
 
 
-def _scan(spark: SparkSession, tables_dir: str, extension: str) -> DataFrame:
-    landing = _landing(spark, tables_dir)
-    listed = listed_files(landing).filter(F.col("file_name").endswith(extension))
-    return ld.records_long(parse_listed(landing, listed))
-
-
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and fields of every listed CSV file, null tokens as NULL."""
-    return _scan(spark, tables_dir, ".csv")
+    return ld.records_long(parse_listed(_landing(spark, tables_dir), (".csv",)))
 
 
 def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and fields of zipped files holding exactly one CSV."""
-    return _scan(spark, tables_dir, ".zip")
+    return ld.records_long(parse_listed(_landing(spark, tables_dir), (".zip",)))
 
 
 def unreadable_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zipped landing files that cannot be read, with the reason."""
-    landing = _landing(spark, tables_dir)
-    listed = listed_files(landing).filter(F.col("file_name").endswith(".zip"))
-    return parse_listed(landing, listed).filter(F.col("record_number") < 0).select("path", "error")
+    parsed = parse_listed(_landing(spark, tables_dir), (".zip",), header_only=True)
+    return parsed.filter(F.col("record_number") < 0).select("path", "error")
 
 
 def normalize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean column names of each readable file's header."""
-    landing = _landing(spark, tables_dir)
-    return ld.headers(parse_listed(landing, listed_files(landing)))
+    return ld.headers(parse_listed(_landing(spark, tables_dir), header_only=True))
 
 
 def add_lineage(spark: SparkSession, tables_dir: str, run_time: dt.datetime = EXAMPLE_RUN_TIME) -> DataFrame:
     """Lineage of each record of the new, readable landing files."""
     landing = _landing(spark, tables_dir)
     unseen = ld.unseen_files(listed_files(landing), _ledger(spark, tables_dir))
-    parsed = ld.parse_landing(landing.join(unseen.select("path"), "path", "left_semi"))
-    readable = ld.file_read_status(parsed).filter("readable").select("path")
-    return (
-        parsed.filter(F.col("record_number") > 0)
-        .join(readable, "path", "left_semi")
-        .join(unseen.select("path", "file_hash"), "path")
-        .select(
-            "path",
-            "record_number",
-            ntz_literal(run_time).alias("_metadata_ingested_at"),
-            base_name("path").alias("_metadata_source_file"),
-            F.col("file_hash").alias("_metadata_file_hash"),
-        )
+    # Unreadable files have no records above 0.
+    records = parse_listed(landing).filter(F.col("record_number") > 0).select("path", "record_number")
+    return records.join(unseen.select("path", "file_hash"), "path").select(
+        "path",
+        "record_number",
+        ntz_literal(run_time).alias("_metadata_ingested_at"),
+        base_name("path").alias("_metadata_source_file"),
+        F.col("file_hash").alias("_metadata_file_hash"),
     )
 
 
@@ -559,7 +540,7 @@ def check_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     extra names warn, missing names fail."""
     landing = _landing(spark, tables_dir)
     listed = listed_files(landing)
-    header = ld.headers(parse_listed(landing, listed))
+    header = ld.headers(parse_listed(landing, header_only=True))
     expected = spark.createDataFrame(
         [(t, cols) for t, cols in EXPECTED_COLUMNS.items()], "table_name string, expected array<string>"
     )
@@ -582,7 +563,7 @@ def check_volume_anomaly(spark: SparkSession, tables_dir: str, threshold: float
     the same table (matched by exact table name) by more than ``threshold``."""
     landing = _landing(spark, tables_dir)
     listed = listed_files(landing)
-    status = ld.file_read_status(parse_listed(landing, listed)).filter("readable")
+    status = ld.file_read_status(parse_listed(landing)).filter("readable")
     history = (
         _ledger(spark, tables_dir)
         .select(table_from_file_name("file_name").alias("table_name"), "row_count")
@@ -604,15 +585,8 @@ def landing_records_as_tables(
 ) -> DataFrame:
     """Records of every readable landing file of ``table`` whose name ends in
     one of ``extensions``, columns by clean name."""
-    landing = _landing(spark, tables_dir)
-    ends = F.lit(False)
-    for ext in extensions:
-        ends = ends | F.col("file_name").endswith(ext)
-    listed = listed_files(landing).filter((F.col("table_name") == table) & ends)
-    parsed = parse_listed(landing, listed)
-    header = ld.headers(parsed).filter("is_valid")
-    readable = parsed.join(header.select("path").distinct(), "path", "left_semi")
-    return ld.records_as_table(readable, header).drop("path", "record_number")
+    parsed = parse_listed(_landing(spark, tables_dir), extensions)
+    return ld.records_as_table(parsed.filter(table_from_file_name(base_name("path")) == table)).drop("path", "record_number")
 
 
 def rebuild_from_bronze(spark: SparkSession, tables_dir: str, run_time: dt.datetime = EXAMPLE_RUN_TIME) -> DataFrame:
@@ -620,7 +594,7 @@ def rebuild_from_bronze(spark: SparkSession, tables_dir: str, run_time: dt.datet
     ledger's skip rule; load time is the ledger's for known hashes, else R."""
     landing = _landing(spark, tables_dir)
     listed = listed_files(landing)
-    parsed = parse_listed(landing, listed).cache()
+    parsed = parse_listed(landing).cache()
     empty_ledger = spark.createDataFrame([], "file_hash string")
     outcomes = file_outcomes(listed, parsed, empty_ledger, stop_on_failure=False).cache()
     times = _ledger(spark, tables_dir).groupBy("file_hash").agg(F.min("processed_at").alias("_ingested_at"))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import lineage as lin
-from ledgerlake.plans.ingest import Lake
-from ledgerlake.plans.metadata import MetadataLogs
+from ledgerlake.plans.ingest import Lake, numbered
 from ledgerlake.session import materialize, new_work_dir
 from ledgerlake.sources.tables import RAW_TABLES, read_raw, read_table
 
@@ -23,20 +22,18 @@ def lineage_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recover_interrupted_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows for loads that reached raw but were never recorded; they
-    are appended to a ledger seeded from the given one, with new file ids."""
+    are appended to a ledger seeded from the given one, with new file ids, and
+    exact repeats of their rows are left out of the raw tables."""
     ledger = read_table(spark, tables_dir, "processed_files")
     missing = lin.interrupted_loads(_per_hash(spark, tables_dir), ledger).cache()
-    logs = MetadataLogs(spark, f"{new_work_dir(spark, 'recover')}/meta")
-    logs.create_if_absent()
-    logs.seed("processed_files", ledger)
-    first = logs.next_id("processed_files", "file_id")
-    rows = missing.orderBy("file_hash").collect()
-    if rows:
-        restored = spark.createDataFrame(
-            [(first + i, r.file_name, r.file_hash, r.processed_at, r.row_count) for i, r in enumerate(rows)],
-            "file_id bigint, file_name string, file_hash string, processed_at timestamp_ntz, row_count bigint",
-        )
-        logs.append("processed_files", restored)
+    lake = Lake(spark, new_work_dir(spark, "recover"))
+    lake.logs.create_if_absent()
+    lake.logs.seed("processed_files", ledger)
+    restored = numbered(missing, "file_hash", lake.logs.next_id("processed_files", "file_id"))
+    lake.logs.append("processed_files", restored.withColumnRenamed("number", "file_id"))
+    # A load that was retried before it was recorded may be stored twice.
+    for table in RAW_TABLES:
+        lake.write_raw(table, read_raw(spark, tables_dir, table).join(missing.select(F.col("file_hash").alias("_metadata_file_hash")), "_metadata_file_hash", "left_semi").distinct())
     return missing.select("file_hash", "file_name", "row_count", "processed_at")
 
 

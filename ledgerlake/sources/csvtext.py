@@ -29,8 +29,8 @@ class UnreadableFile(ValueError):
     """A landing file that cannot be read as CSV."""
 
 
-def split_records(text: str) -> list[list[tuple[str, bool]]]:
-    """Records of ``text`` as lists of (field text, was quoted).
+def split_records(text: str, most: int | None = None) -> list[list[tuple[str, bool]]]:
+    """Records of ``text`` (the first ``most``, if given) as lists of (field text, was quoted).
 
     Line ends are LF or CR LF; a CR alone is text, and a quoted line break stays inside its
     field. Blank lines are skipped; a final line break ends the last record.
@@ -59,7 +59,7 @@ def split_records(text: str) -> list[list[tuple[str, bool]]]:
         if row != [("", False)]:
             records.append(row)
         row = []
-        if pos >= n:
+        if pos >= n or len(records) == most:
             return records
     if row != [("", False)]:
         records.append(row)
@@ -89,14 +89,14 @@ def csv_bytes_of(content: bytes, is_zip: bool) -> bytes:
         raise UnreadableFile(f"not a valid zip: {exc}") from exc
 
 
-def parse_file(content: bytes, is_zip: bool) -> tuple[list[str], list[list[str | None]]]:
-    """Header and data records (padded or cut to the header's width)."""
+def parse_file(content: bytes, is_zip: bool, header_only: bool = False) -> tuple[list[str], list[list[str | None]]]:
+    """Header and data records, padded or cut to the header's width."""
     raw = csv_bytes_of(content, is_zip)
     try:
         text = raw.decode("utf-8-sig")
     except UnicodeDecodeError as exc:
         raise UnreadableFile(f"not UTF-8: {exc}") from exc
-    records = split_records(text)
+    records = split_records(text, 1 if header_only else None)
     if not records:
         raise UnreadableFile("no header")
     header = [name for name, _ in records[0]]

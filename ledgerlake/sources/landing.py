@@ -9,16 +9,16 @@ header as record 0, which keeps the CSV dialect handling in one small helper.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import sys
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.names import base_name, clean_column_name_expr, table_from_file_name
+from ledgerlake.functions.names import LOADABLE_EXTENSIONS, base_name, clean_column_name_expr, table_from_file_name
 from ledgerlake.sources import csvtext
 from ledgerlake.sources.csvtext import UnreadableFile, parse_file
 
@@ -69,15 +69,15 @@ def stream_landing_folder(spark: SparkSession, folder: str, max_files_per_trigge
     return as_landing(reader.load(folder), folder)
 
 
+def is_listed(path: str = "path") -> Column:
+    """Whether ingestion considers a file: its name ends in '.csv' or '.zip', case sensitive."""
+    return reduce(Column.__or__, [F.col(path).endswith(extension) for extension in LOADABLE_EXTENSIONS])
+
+
 def landing_manifest(landing: DataFrame) -> DataFrame:
-    """Files ingestion considers (base name ends in '.csv' or '.zip', case
-    sensitive) and the table each feeds."""
-    name = base_name("path")
-    return (
-        landing.select("path", name.alias("file_name"))
-        .filter(F.col("file_name").endswith(".csv") | F.col("file_name").endswith(".zip"))
-        .select("path", "file_name", table_from_file_name("file_name").alias("table_name"))
-    )
+    """Files ingestion considers and the table each feeds."""
+    listed = landing.filter(is_listed()).select("path", base_name("path").alias("file_name"))
+    return listed.select("path", "file_name", table_from_file_name("file_name").alias("table_name"))
 
 
 def file_fingerprint(landing: DataFrame) -> DataFrame:
@@ -95,12 +95,12 @@ def unseen_files(listed: DataFrame, ledger: DataFrame) -> DataFrame:
     return fresh.join(first, ["file_hash", "path"], "inner").select("path", "table_name", "file_hash")
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _parse_batches(batches: Iterator[pd.DataFrame], header_only: bool) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out_path, out_num, out_fields, out_err = [], [], [], []
         for path, content in zip(batch["path"], batch["content"]):
             try:
-                header, rows = parse_file(bytes(content) if content is not None else b"", path.endswith(".zip"))
+                header, rows = parse_file(bytes(content) if content is not None else b"", path.endswith(".zip"), header_only)
             except UnreadableFile as exc:
                 out_path.append(path)
                 out_num.append(-1)
@@ -119,11 +119,12 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"path": out_path, "record_number": out_num, "fields": out_fields, "error": out_err})
 
 
-def parse_landing(landing: DataFrame) -> DataFrame:
+def parse_landing(landing: DataFrame, header_only: bool = False) -> DataFrame:
     """One row per record of each file: record 0 is the header, data records
     count from 1; an unreadable file yields one row with record -1 and its
-    error. Only ``path`` and ``content`` cross into Python."""
-    return landing.select("path", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
+    error. Only ``path`` and ``content`` cross into Python. ``header_only``
+    stops after the header."""
+    return landing.select("path", "content").mapInPandas(partial(_parse_batches, header_only=header_only), PARSED_SCHEMA)
 
 
 def headers(parsed: DataFrame) -> DataFrame:
@@ -170,26 +171,39 @@ def file_read_status(parsed: DataFrame) -> DataFrame:
     )
 
 
-def records_as_table(parsed: DataFrame, header_info: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Data records as rows with one column per clean header name.
+def column_names(parsed: DataFrame) -> DataFrame:
+    """The raw-table columns (``names``) that each readable file's fields go to.
 
-    Each record's fields are paired with its file's clean names in a map, so
-    files with reordered, extra or missing columns land in the right columns
-    (missing ones NULL). ``columns`` fixes the output columns; by default the
-    union of all clean names, in first-seen order.
+    A clean name that is empty, or that an earlier field of the file has, gets the field's
+    position added, so that every field keeps a column of its own.
     """
-    names = header_info.groupBy("path").agg(
-        F.sort_array(F.collect_list(F.struct("position", "clean_name"))).alias("_cols")
-    ).select("path", F.col("_cols.clean_name").alias("_names"))
-    data = parsed.filter(F.col("record_number") > 0).join(names, "path", "inner")
-    mapped = data.select("path", "record_number", F.map_from_arrays("_names", "fields").alias("_m"))
+    header = parsed.filter(F.col("record_number") == 0)
+    clean = header.select("path", F.transform("fields", clean_column_name_expr).alias("names"))
+    own = lambda name, k: F.when(
+        (name == "") | name.contains("#") | (F.array_position("names", name) <= k), F.concat_ws("#", name, k + 1)
+    ).otherwise(name)
+    return clean.select("path", F.transform("names", own).alias("names"))
+
+
+def records_as_table(parsed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Data records as rows with one column per name that ``column_names`` gives.
+
+    Each record's fields are paired with its file's names in a map, so files with
+    reordered, extra or missing columns land in the right columns (missing ones
+    NULL). ``columns`` fixes the output columns; by default the union of all
+    names, in first-seen order.
+    """
+    names = column_names(parsed)
     if columns is None:
-        columns = [
-            r[0]
-            for r in header_info.groupBy("clean_name")
-            .agg(F.min(F.struct("path", "position")).alias("first"))
-            .orderBy("first")
-            .select("clean_name")
-            .collect()
-        ]
+        columns = union_of_names(names)
+    mapped = parsed.filter(F.col("record_number") > 0).join(names, "path").select(
+        "path", "record_number", F.map_from_arrays("names", "fields").alias("_m")
+    )
     return mapped.select("path", "record_number", *[F.col("_m").getItem(c).alias(c) for c in columns])
+
+
+def union_of_names(names: DataFrame) -> list[str]:
+    """Distinct column names of several files, in first-seen order."""
+    seen = names.select("path", F.posexplode("names").alias("position", "name"))
+    first = seen.groupBy("name").agg(F.min(F.struct("path", "position")).alias("first"))
+    return [r[0] for r in first.orderBy("first").select("name").collect()]

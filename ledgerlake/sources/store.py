@@ -41,6 +41,24 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file that says something is done."""
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    fs.create(hpath, True).close()
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file, unless that was done before. Fails if it is in neither place."""
+    fs, old, jvm = _hadoop_fs(spark, source)
+    new = jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(new.getParent())
+    if fs.exists(old):
+        if not fs.rename(old, new):
+            raise OSError(f"could not move {source} to {target}")
+    elif not fs.exists(new):
+        raise FileNotFoundError(source)
+
+
 class TableStore:
     """A folder of named tables, each kept as numbered Parquet versions."""
 

@@ -5,15 +5,15 @@ file fails alone and stays in landing; of equal contents the first arrival
 loads), then the warehouse is refreshed and the quality suite runs; the run's
 state and a PIPELINE_COMPLETED or PIPELINE_FAILED event are recorded.
 
-A batch's outcomes are written before any data, under its batch id; a batch
-replayed after a crash reuses them and repeats only idempotent writes, so a
-restart loads nothing twice. The file source tracks paths, so an update
+A batch's parsed records and outcomes are stored before any other data, under
+its batch id. A batch replayed after a crash starts from them, even if its files
+are archived by then, and adds only what is missing, so a restart neither loses
+nor repeats anything. The file source tracks paths, so an update
 delivered under a reused file name in a new delivery folder is still seen.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import ingest as ing
@@ -21,7 +21,7 @@ from ledgerlake.plans.metadata import utc_now
 from ledgerlake.plans.pipeline import emit, record_transition
 from ledgerlake.plans.quality import run_suite
 from ledgerlake.plans.warehouse import STAGING_TABLES, refresh
-from ledgerlake.sources.store import TableStore, path_exists
+from ledgerlake.sources.store import TableStore
 from ledgerlake.streaming.common import run_until_caught_up, table_stream, trigger_kwargs
 
 
@@ -31,16 +31,10 @@ def handle_arrivals(lake: ing.Lake, batch: DataFrame, batch_id: int, landing_fol
     logs = lake.logs
     logs.create_if_absent()
     run_id = f"arrival-{batch_id:08d}"
-    run_time = utc_now()
     record_transition(logs, run_id, "RUNNING", {"step": "ingestion", "batch": batch_id})
-    outcomes_path = f"{lake.root}/arrival_outcomes/batch_id={batch_id}"
-    planned, parsed = ing.plan_ingest(lake, batch, stop_on_failure=False, arrival_order=True)
-    if path_exists(spark, f"{outcomes_path}/_SUCCESS"):
-        planned = spark.read.parquet(outcomes_path).orderBy("path").collect()
-    else:
-        spark.createDataFrame([tuple(r) for r in planned], ing.OUTCOME_SCHEMA).write.mode("overwrite").parquet(outcomes_path)
-    ing.apply_ingest(lake, batch, parsed, planned, run_time, landing_folder)
-    failed = any(r.outcome == "failed" for r in planned)
+    ing.plan_ingest(lake, batch, utc_now(), run_id, stop_on_failure=False, arrival_order=True)
+    ing.apply_ingest(lake, batch, run_id, landing_folder)
+    failed = not spark.read.parquet(f"{lake.run_path(run_id)}/outcomes").filter("outcome = 'failed'").isEmpty()
     store = TableStore(spark, f"{lake.root}/warehouse")
     try:
         refresh(spark, lambda t: lake.read_raw(t) if lake.has_raw(t) else None, store, logs)
@@ -64,7 +58,7 @@ def start_file_arrival(landing: DataFrame, lake: ing.Lake, checkpoint: str, land
 
 def arrival_outcomes(lake: ing.Lake) -> DataFrame:
     """One outcome row per file handled so far."""
-    return lake.spark.read.parquet(f"{lake.root}/arrival_outcomes").select(*ing.OUTCOME_COLUMNS)
+    return lake.spark.read.parquet(f"{lake.run_path('arrival-*')}/outcomes").select(*ing.OUTCOME_COLUMNS)
 
 
 def stream_file_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,5 +68,3 @@ def stream_file_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing = table_stream(spark, tables_dir, "landing_files")
     run_until_caught_up(start_file_arrival(landing, lake, f"{lake.root}/checkpoint"))
     return arrival_outcomes(lake)
-
-

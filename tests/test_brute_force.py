@@ -145,7 +145,7 @@ def test_ingest_outcomes(spark, folder):
             outcome = "pending"
         elif f["hash"] in known or f["hash"] in seen:
             outcome = "skipped"
-        elif not (f["parsed"] and f["valid"]):
+        elif not f["parsed"]:
             outcome, stopped = "failed", True
         else:
             outcome = "loaded"
@@ -164,7 +164,7 @@ def test_rebuild_from_bronze(spark, folder):
     expected = {
         (f["table"], h, len(f["parsed"][1]), (times.get(h) or ingest.EXAMPLE_RUN_TIME).isoformat(sep=" "))
         for h, f in first.items()
-        if f["parsed"] and f["valid"]
+        if f["parsed"]
     }
     assert set(rows_of_spark(ingest.rebuild_from_bronze(spark, folder))) == expected
 
@@ -229,7 +229,7 @@ def model_outcomes(folder):
             outcome = "pending"
         elif f["hash"] in known or f["hash"] in seen:
             outcome = "skipped"
-        elif not (f["parsed"] and f["valid"]):
+        elif not f["parsed"]:
             outcome, stopped = "failed", True
         else:
             outcome = "loaded"
@@ -311,7 +311,7 @@ def test_stream_file_arrival_outcomes(spark, small):
     for f in sorted(landing_model(small), key=lambda f: (f["modified_at"], f["path"].encode())):
         if f["hash"] in known or f["hash"] in seen:
             outcome = "skipped"
-        elif not (f["parsed"] and f["valid"]):
+        elif not f["parsed"]:
             outcome = "failed"
         else:
             outcome = "loaded"
