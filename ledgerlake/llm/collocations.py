@@ -122,13 +122,35 @@ def _relation_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.
     return ids.values.to_numpy()[first : first + cuts[-1]].view(np.uint64), at, cuts
 
 
-def _longer(relation: DataFrame) -> DataFrame:
+def _pair_slots(relation: DataFrame, least: int) -> DataFrame:
+    """Ids that stand for the two-word phrases found ``least`` times or more.
+
+    Most pairs of words are rare. So they are first counted by 32 bits of their ids, which
+    take a fraction of the room of whole rows. Pairs that share these bits are counted
+    together, so none is missed.
+    """
+
+    def run(batches):
+        for batch in batches:
+            ids, places, _ = _relation_arrays(batch)
+            slot, count = np.unique((joined(ids, places)[1] >> np.uint64(20)).astype(np.uint32), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slot.view(np.int32)), pa.array(count.astype(np.int32))], ["slot", "n"])
+
+    counts = relation.select("lang", "places", "ids").mapInArrow(run, "slot int, n int")
+    found = counts.groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return found.select(F.shiftleft(F.col("slot").cast("bigint"), 20).alias("id"))
+
+
+def _longer(relation: DataFrame, possible=None) -> DataFrame:
     """Phrases one word longer than those of the relation, counted per batch."""
 
     def run(batches):
         for batch in batches:
             ids, places, cuts = _relation_arrays(batch)
             at, longer = joined(ids, places)
+            if possible is not None:
+                kept = in_table(longer, possible.value)
+                at, longer = at[kept], longer[kept]
             found, first, count = np.unique(longer, return_index=True, return_counts=True)
             begin = at[first]
             lang = batch.column(0).take(pa.array(np.searchsorted(cuts, begin, "right") - 1))
@@ -177,8 +199,9 @@ def frequent_phrases(
     relation = stored(_word_relation(docs, send(frequent)), "relation1")
     names = relation.select(F.explode("names").alias("name")).select("name.*").distinct()
     tables = [stored(frequent.join(names, "id").select("lang", "id", F.col("word").alias("phrase"), "n"), "phrases1")]
+    possible = send(_pair_slots(relation, least))
     for words in range(2, longest + 1):
-        counts = _longer(relation).groupBy("lang", "id", "head", "tail").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        counts = _longer(relation, possible if words == 2 else None).groupBy("lang", "id", "head", "tail").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         shorter = tables[-1].select(F.col("id").alias("head"), F.col("phrase").alias("__head"))
         last = tables[-1].select(F.col("id").alias("tail"), F.substring_index("phrase", " ", -1).alias("__last"))
         phrase = F.concat_ws(" ", "__head", "__last").alias("phrase")
