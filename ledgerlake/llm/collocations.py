@@ -13,6 +13,7 @@ the tasks, however many phrases are frequent.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -30,6 +31,8 @@ _WORD = ~(_BREAK | byte_class((0x20, 0x20), (0x09, 0x09)))
 _NO_LANGUAGE = "und"
 # Bits of the table that stands for the frequent phrases of one length.
 FILTER_BITS = 1 << 25
+# Texts of a relation handled at once.
+_TEXTS = 1000
 
 
 def word_places(block: TextBlock, language: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -109,6 +112,13 @@ def _word_relation(docs: DataFrame, frequent) -> DataFrame:
     return docs.mapInArrow(run, f"{_RELATION}, names array<struct<id:bigint,word:string>>")
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few texts, so that the arrays made from them stay small."""
+    for batch in batches:
+        for first in range(0, len(batch), _TEXTS):
+            yield batch.slice(first, _TEXTS)
+
+
 def _relation_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids and places of all texts of a batch, and where each text's begin.
 
@@ -131,7 +141,7 @@ def _pair_slots(relation: DataFrame, least: int) -> DataFrame:
     """
 
     def run(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             ids, places, _ = _relation_arrays(batch)
             slot, count = np.unique((joined(ids, places)[1] >> np.uint64(20)).astype(np.uint32), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(slot.view(np.int32)), pa.array(count.astype(np.int32))], ["slot", "n"])
@@ -145,7 +155,7 @@ def _longer(relation: DataFrame, possible=None) -> DataFrame:
     """Phrases one word longer than those of the relation, counted per batch."""
 
     def run(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             ids, places, cuts = _relation_arrays(batch)
             at, longer = joined(ids, places)
             if possible is not None:
@@ -165,7 +175,7 @@ def _longer_relation(relation: DataFrame, frequent) -> DataFrame:
     """The relation of the longer phrases that may be frequent."""
 
     def run(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             ids, places, cuts = _relation_arrays(batch)
             at, longer = joined(ids, places)
             kept = in_table(longer, frequent.value)
