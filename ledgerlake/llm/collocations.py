@@ -155,18 +155,26 @@ def _longer(relation: DataFrame, possible=None) -> DataFrame:
     """Phrases one word longer than those of the relation, counted per batch."""
 
     def run(batches):
-        for batch in _slices(batches):
-            ids, places, cuts = _relation_arrays(batch)
-            at, longer = joined(ids, places)
-            if possible is not None:
-                kept = in_table(longer, possible.value)
-                at, longer = at[kept], longer[kept]
-            found, first, count = np.unique(longer, return_index=True, return_counts=True)
-            begin = at[first]
-            lang = batch.column(0).take(pa.array(np.searchsorted(cuts, begin, "right") - 1))
-            columns = [found, ids[begin], ids[begin + 1]]
-            columns = [pa.array(column.view(np.int64)) for column in columns]
-            yield pa.RecordBatch.from_arrays([lang, *columns, pa.array(count)], ["lang", "id", "head", "tail", "n"])
+        for batch in batches:
+            parts, done = [], 0
+            for texts in _slices([batch]):
+                ids, places, cuts = _relation_arrays(texts)
+                at, longer = joined(ids, places)
+                if possible is not None:
+                    kept = in_table(longer, possible.value)
+                    at, longer = at[kept], longer[kept]
+                found, first, count = np.unique(longer, return_index=True, return_counts=True)
+                begin = at[first]
+                parts.append((found, ids[begin], ids[begin + 1], done + np.searchsorted(cuts, begin, "right") - 1, count))
+                done += len(texts)
+            if parts:
+                found, head, tail, text, count = map(np.concatenate, zip(*parts))
+                found, first, same = np.unique(found, return_index=True, return_inverse=True)
+                total = np.zeros(len(found), np.int64)
+                np.add.at(total, same, count)
+                columns = [pa.array(column.view(np.int64)) for column in (found, head[first], tail[first])]
+                lang = batch.column(0).take(pa.array(text[first]))
+                yield pa.RecordBatch.from_arrays([lang, *columns, pa.array(total)], ["lang", "id", "head", "tail", "n"])
 
     return relation.select("lang", "places", "ids").mapInArrow(run, "lang string, id bigint, head bigint, tail bigint, n bigint")
 
