@@ -309,6 +309,7 @@ def audit_files(logs: MetadataLogs, outcomes: DataFrame, run_id: str) -> None:
     files = outcomes.filter(F.col("outcome").isin("loaded", "failed")).withColumn("context", context)
     files = files.join(logs.read("audit_jobs").select("context"), "context", "left_anti")
     end = utc_now()
+    micros = lambda at: F.unix_micros(at.cast("timestamp"))
     logs.append(
         "audit_jobs",
         numbered(files, "path", logs.next_id("audit_jobs", "job_id")).select(
@@ -317,7 +318,7 @@ def audit_files(logs: MetadataLogs, outcomes: DataFrame, run_id: str) -> None:
             F.when(F.col("outcome") == "loaded", "SUCCESS").otherwise("FAILED").alias("status"),
             F.col("planned_at").alias("start_time"),
             ntz_literal(end).alias("end_time"),
-            (F.unix_micros(ntz_literal(end).cast("timestamp")) - F.unix_micros(F.col("planned_at").cast("timestamp"))).cast("double").__truediv__(1e6).alias("duration_seconds"),
+            ((micros(ntz_literal(end)) - micros(F.col("planned_at"))) / 1e6).alias("duration_seconds"),
             F.col("rows_loaded").alias("rows_processed"),
             F.col("error").alias("error_message"),
             "context",
