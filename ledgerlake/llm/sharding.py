@@ -21,10 +21,21 @@ from ..sources.tables import read_table
 Leaf = tuple[str, str, int, float]
 
 
-def even_tree(shards: int, racks_per_region: int = 2, shards_per_rack: int = 2) -> list[Leaf]:
-    """Shards 0 to ``shards - 1`` of equal weight, filling rack after rack."""
-    rack = [k // shards_per_rack for k in range(shards)]
-    return [(f"region-{r // racks_per_region}", f"rack-{r}", k, 1.0) for k, r in enumerate(rack)]
+# Shards that a store begins with; later ones are added one by one.
+BUILT = 16
+
+
+def even_tree(shards: int, built: int = BUILT, racks_per_region: int = 2, shards_per_rack: int = 2) -> list[Leaf]:
+    """Shards 0 to ``shards - 1`` of equal weight.
+
+    The first ``built`` fill rack after rack. Each later one is a region of its own, so it
+    takes documents from all others and none move between these, whatever the
+    number of shards. A shard added to an old region would raise that region's weight
+    and draw documents to its other shards as well.
+    """
+    rack = [k // shards_per_rack for k in range(min(shards, built))]
+    first = [(f"region-{r // racks_per_region}", f"rack-{r}", k, 1.0) for k, r in enumerate(rack)]
+    return first + [(f"region-new-{k}", "rack-0", k, 1.0) for k in range(built, shards)]
 
 
 def _draw(key: Column, name: str, weight: float) -> Column:
@@ -93,14 +104,17 @@ def number_rows(rows: DataFrame, group: str, into: str) -> DataFrame:
     )
 
 
-def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
+def shard_documents(spark: SparkSession, tables_dir: str, shards: int = BUILT, built: int = BUILT) -> DataFrame:
     """Shard and slot of every document, and its shard once one more is added.
 
-    The added shard forms a region of its own, so it only takes documents and
-    none move between the others. The document id and the tree decide alone.
+    The store began with ``built`` shards, or with ``shards`` if these are fewer; keep
+    ``built`` as it is when shards are added. ``grown_shard`` is then the ``shard`` of the next
+    count, and only documents that the added shard takes move. The document id and the
+    number of shards decide alone. NULL ids count as one id, repeated rows go to one
+    shard, NULL texts have size 1, and a text's length plays no part.
     """
-    tree = even_tree(shards)
-    grown = [*tree, (f"region-new-{shards}", "rack-0", shards, 1.0)]
+    built = min(built, shards)
+    tree, grown = even_tree(shards, built), even_tree(shards + 1, built)
     text = F.coalesce("text", F.lit(""))
     placed = read_table(spark, tables_dir, "documents").select(
         "doc_id",
