@@ -21,8 +21,9 @@ from .columns import add_columns, without
 from .textarrays import LOWER, SpanHashes, TextBlock, byte_class, text_blocks, word_spans
 
 WINDOW = 10
-# Bytes of benchmark text that one pass over the documents searches for.
-PASS_BYTES = 32 << 20
+# Bytes of benchmark text that one pass over the documents searches for. The arrays
+# sent to each executor take about ten times as much.
+PASS_BYTES = 8 << 20
 
 _ALPHANUMERIC = byte_class((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 
@@ -36,40 +37,48 @@ def _words(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Queries:
-    """Benchmark suffixes as rows of ``window`` word ranks, 0 past an item's end."""
+    """Distinct benchmark windows as rows of ``window`` word ranks, 0 past a short item's end.
+
+    Window ``k`` occurs in the items ``owners[bounds[k]:bounds[k + 1]]``.
+    """
 
     vocabulary: np.ndarray
     keys: np.ndarray
     lengths: np.ndarray
-    items: np.ndarray
+    owners: np.ndarray
+    bounds: np.ndarray
     pairs: np.ndarray
     window: int
 
+    def items_of(self, windows: np.ndarray) -> np.ndarray:
+        """The items that have any of these windows."""
+        return np.unique(np.concatenate([self.owners[self.bounds[k] : self.bounds[k + 1]] for k in windows]))
+
 
-def item_suffixes(texts: pa.Array, window: int) -> Queries:
-    """All suffixes of the items that hold a whole window, or the whole of a shorter item."""
-    hashes, items, lengths = [], [], []
+def item_windows(texts: pa.Array, window: int) -> Queries:
+    """The distinct windows of all items; an item with fewer words is one window."""
+    hashes, items, lengths = [np.zeros((0, window), np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for block in text_blocks(texts):
         words, cuts = _words(block)
-        for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-            size = min(window, b - a)
-            for at in range(a, b - size + 1 if size else a):
-                hashes.append(np.pad(words[at : at + size], (0, window - size)))
-                items.append(block.first + k)
-                lengths.append(size)
-    table = np.array(hashes, np.uint64).reshape(-1, window)
-    lengths = np.array(lengths, np.int64)
-    real = np.arange(window) < lengths[:, None]
+        size = np.minimum(np.diff(cuts), window)
+        count = np.where(size > 0, np.diff(cuts) - size + 1, 0)
+        item = np.repeat(np.arange(len(count)), count)
+        first = cuts[item] + np.arange(len(item)) - (np.cumsum(count) - count)[item]
+        hashes.append(np.pad(words, (0, window))[first[:, None] + np.arange(window)])
+        items.append(block.first + item)
+        lengths.append(size[item])
+    table, item, length = np.concatenate(hashes), np.concatenate(items), np.concatenate(lengths)
+    real = np.arange(window) < length[:, None]
     vocabulary = np.unique(table[real])
     ranks = np.where(real, np.searchsorted(vocabulary, table) + 1, 0)
-    # Bit table of the first two words of any suffix; single words have no second.
-    pairs = np.zeros(1 << 20, bool)
+    keys, one, same = np.unique(_as_keys(ranks), return_index=True, return_inverse=True)
+    ranks, lengths = ranks[one], length[one]
+    owned = np.unique(np.stack([same, item], axis=1), axis=0)
+    # Bit table of the first two words of any window; single words have no second.
+    pairs = np.full(1 << 20, bool((lengths == 1).any()))
     longer = lengths > 1
-    pairs[_pair_slot(ranks[longer, 0], ranks[longer, 1])] = True if len(ranks) else False
-    singles = np.unique(ranks[lengths == 1, 0])
-    if len(singles):
-        pairs[:] = True
-    return Queries(vocabulary, _as_keys(ranks), lengths, np.array(items, np.int64), pairs, window)
+    pairs[_pair_slot(ranks[longer, 0], ranks[longer, 1])] = True
+    return Queries(vocabulary, keys, lengths, owned[:, 1], np.searchsorted(owned[:, 0], np.arange(len(keys) + 1)), pairs, window)
 
 
 def _pair_slot(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -100,7 +109,7 @@ class _Vocabulary:
 
 
 def find_items(block: TextBlock, queries: Queries, vocabulary: _Vocabulary):
-    """Places where items recur: word cuts of the texts, and per hit its word, length and item."""
+    """Places where windows recur: word cuts of the texts, and per hit its word, length and window."""
     words, cuts = _words(block)
     window = queries.window
     ranks = np.zeros(len(words) + window, np.int64)
@@ -127,7 +136,7 @@ def find_items(block: TextBlock, queries: Queries, vocabulary: _Vocabulary):
     query = np.repeat(np.arange(len(found)), found)
     total = np.cumsum(found)
     at = places[np.repeat(low - (total - found), found) + np.arange(len(query))]
-    return cuts, at, queries.lengths[query], queries.items[query]
+    return cuts, at, queries.lengths[query], query
 
 
 def _item_blocks(items: DataFrame, pass_bytes: int) -> list[DataFrame]:
@@ -145,8 +154,9 @@ def find_contamination(
     ``items`` has ``item_id`` and ``text``. ``matches`` lists the longest runs of
     document words that lie in windows of items, as start and length in words;
     ``items`` the ids found, as sorted distinct strings. NULL and empty texts have
-    no words and match nothing. Items are searched ``pass_bytes`` at a time, so a
-    benchmark of any size fits the tasks' memory.
+    no words and match nothing, and items without an id are left out. Items are
+    searched ``pass_bytes`` at a time, so a benchmark of any size fits the tasks' memory. A
+    window that many items share is searched once.
     """
     keep = list(docs.columns if keep is None else keep)
     fields = "n_words bigint, matches array<struct<start:bigint,length:bigint>>, items array<string>"
@@ -157,24 +167,32 @@ def find_contamination(
         # At most `pass_bytes` of text, as counted above.
         rows = part.where("text is not null and item_id is not null").toPandas()
         ids = rows["item_id"].astype(str).tolist()
-        suffixes = item_suffixes(pa.array(rows["text"], pa.string()), window)
-        shared = docs.sparkSession.sparkContext.broadcast(vars(suffixes))
+        windows = item_windows(pa.array(rows["text"], pa.string()), window)
+        shared = docs.sparkSession.sparkContext.broadcast(vars(windows))
 
         def search(texts: pa.Array, shared=shared, ids=ids):
             queries = Queries(**shared.value)
             vocabulary = _Vocabulary(queries.vocabulary)
             n_words, matches, found = [], [], []
+            # Texts with the same windows, such as a common instruction, share one list of items.
+            names: dict[bytes, list[str]] = {}
             for block in text_blocks(texts):
-                cuts, at, length, item = find_items(block, queries, vocabulary)
+                cuts, at, length, which = find_items(block, queries, vocabulary)
                 n_words += np.diff(cuts).tolist()
                 matches += [[] for _ in range(len(block))]
                 found += [[] for _ in range(len(block))]
-                owner = np.searchsorted(cuts, at, "right") - 1
-                for doc in np.unique(owner).tolist():
-                    mine = owner == doc
+                order = np.argsort(at, kind="stable")
+                at, length, which = at[order], length[order], which[order]
+                hits = np.searchsorted(at, cuts)
+                for doc in np.flatnonzero(np.diff(hits)).tolist():
+                    mine = slice(hits[doc], hits[doc + 1])
                     runs = join_runs(at[mine] - cuts[doc], length[mine])
                     matches[block.first + doc] = [{"start": a, "length": b - a} for a, b in runs]
-                    found[block.first + doc] = sorted({ids[k] for k in np.unique(item[mine]).tolist()})
+                    present = np.unique(which[mine])
+                    key = present.tobytes()
+                    if key not in names:
+                        names[key] = sorted({ids[k] for k in queries.items_of(present).tolist()})
+                    found[block.first + doc] = names[key]
             match = pa.struct([("start", pa.int64()), ("length", pa.int64())])
             return pa.array(n_words, pa.int64()), pa.array(matches, pa.list_(match)), pa.array(found, pa.list_(pa.string()))
 

@@ -132,6 +132,21 @@ def test_benchmark_passages(spark, docs, texts, pass_bytes):
         assert (row.n_words, sum(m.length for m in row.matches), row["items"]) == (len(found), len(hit), sorted(names))
 
 
+def test_shared_benchmark_opening_is_searched_once(spark):
+    # Made-up items and texts that all begin with the same instruction.
+    opening = " ".join(f"word{k}" for k in range(40))
+    items = [(f"i{k:03}", f"{opening} item{k}") for k in range(300)]
+    windows = decontamination.item_windows(pa.array([text for _, text in items]), 10)
+    assert len(windows.keys) == 31 + 300
+    texts = pa.array([f"text{k} {opening}" for k in range(500)])
+    blocks = decontamination.text_blocks(texts)
+    hits = sum(len(decontamination.find_items(b, windows, decontamination._Vocabulary(windows.vocabulary))[1]) for b in blocks)
+    assert hits == 500 * 31
+    docs = spark.createDataFrame([(k, text) for k, text in enumerate(texts.to_pylist())], "doc_id int, text string")
+    found = decontamination.find_contamination(docs, spark.createDataFrame(items, "item_id string, text string")).collect()
+    assert all(r["items"] == [k for k, _ in items] and r.matches == [(1, 40)] for r in found)
+
+
 def test_packing_round_trip(docs, texts):
     model = packing.read_tokenizer()
     plain = Tokenizer.from_str(model)
@@ -222,6 +237,16 @@ def test_shards_and_slots(docs, spark):
     assert all(sorted(g.slot) == list(range(len(g))) for _, g in numbered.groupby("side"))
 
 
+@pytest.mark.parametrize("built", [4, 16])
+def test_each_added_shard_only_takes_documents(spark, small, built):
+    shard_of = lambda frame, column: {r.doc_id: r[column] for r in frame.select("doc_id", column).collect()}
+    for shards in range(built, built + 3):
+        now = sharding.shard_documents(spark, small, shards, built)
+        old, grown = shard_of(now, "shard"), shard_of(now, "grown_shard")
+        assert grown == shard_of(sharding.shard_documents(spark, small, shards + 1, built), "shard")
+        assert {grown[k] for k in old if grown[k] != old[k]} == {shards}
+
+
 def test_urls(spark):
     rows = [
         (1, "HTTP://Shop.Example.NET/en/1?x", "allow", "example.net/en/"), (2, "http://b.net/", "block", "net/"), (3, "http://b.net", "allow", None),
