@@ -23,6 +23,8 @@ from .tokenizing import WordPieceIds, token_ids
 
 WINDOW = 2048
 END_OF_TEXT = 1
+# Partially filled windows that a partition holds at most.
+MOST_OPEN = 8192
 
 PIECE_FIELDS = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
@@ -30,8 +32,8 @@ PIECE_FIELDS = "start bigint, length bigint, doc_tokens bigint, sequence_id bigi
 class LevelPacker:
     """Windows of one partition. Pieces are ``(row, start, ids)``."""
 
-    def __init__(self, window: int):
-        self.window = window
+    def __init__(self, window: int, most_open: int = MOST_OPEN):
+        self.window, self.most_open = window, most_open
         self.counts = np.zeros(window + 1, np.int64)
         self.open: list[list[list]] = [[] for _ in range(window + 1)]
 
@@ -62,8 +64,26 @@ class LevelPacker:
             else:
                 self.open[level + rest].append(pieces)
                 self.counts[level + rest] += 1
+                if self.counts.sum() > self.most_open:
+                    full += self._thin_out()
         return full
 
+    def _thin_out(self) -> list[list]:
+        """Cut the windows of the most common level anew into full ones.
+
+        This level adds most to the sum of squares. Where documents of one size fit no
+        other, its windows would pile up. What is left over stays open.
+        """
+        level = int(np.argmax(self.counts))
+        pieces = [piece for window in self.open[level] for piece in window]
+        full, rest = divmod(level * len(self.open[level]), self.window)
+        self.open[level], self.counts[level] = [], 0
+        out = _cut_anew(pieces, [self.window] * full + [rest] * (rest > 0))
+        if rest:
+            self.open[rest].append(out.pop())
+            self.counts[rest] += 1
+        return out
+
     def close(self) -> list[list]:
         """Cut the partially filled windows anew into full ones.
 
@@ -74,19 +94,24 @@ class LevelPacker:
         total = sum(len(ids) for _, _, ids in rest)
         sizes = [self.window] * (total // self.window)
         sizes += [1 << k for k in reversed(range(self.window.bit_length())) if total % self.window >> k & 1]
-        out, pieces, at = [], [], 0
-        for size in sizes:
-            room, pieces = size, []
-            while room:
-                row, start, ids = rest[at]
-                pieces.append((row, start, ids[:room]))
-                if len(ids) > room:
-                    rest[at] = (row, start + room, ids[room:])
-                else:
-                    at += 1
-                room -= len(pieces[-1][2])
-            out.append(pieces)
-        return out
+        return _cut_anew(rest, sizes)
+
+
+def _cut_anew(rest: list[tuple], sizes: list[int]) -> list[list]:
+    """Windows of the given sizes, filled with the pieces in turn."""
+    out, at = [], 0
+    for size in sizes:
+        room, pieces = size, []
+        while room:
+            row, start, ids = rest[at]
+            pieces.append((row, start, ids[:room]))
+            if len(ids) > room:
+                rest[at] = (row, start + room, ids[room:])
+            else:
+                at += 1
+            room -= len(pieces[-1][2])
+        out.append(pieces)
+    return out
 
 
 def pack(docs: DataFrame, tokenizer_json: str, window: int = WINDOW, text: str = "text", keep=None) -> DataFrame:
