@@ -59,9 +59,9 @@ def apply_line_rules(docs: DataFrame, model: crf.LineModel, text: str = "text",
 
 
 def fit_content_model(spark: SparkSession, tables_dir: str) -> crf.LineModel:
-    """Line labeller fitted on the documents whose quality is labelled."""
+    """Line labeller fitted on the documents whose quality is labelled, with content and boilerplate mixed."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    return fit_line_model(read_table(spark, tables_dir, "documents"), labels)
+    return fit_line_model(read_table(spark, tables_dir, "documents"), labels, mixed=True)
 
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

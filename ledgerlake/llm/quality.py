@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from . import crf
 from .columns import add_columns
-from .lines import line_table, with_neighbours
+from .lines import FEATURES, line_table, with_neighbours
 from .textarrays import text_blocks
 
-# Labelled documents a model is fitted on at most; line counts above
-# TRAINING_LINES are left to the other documents, which they would outweigh.
+# Labelled documents a model is fitted on at most. Of a text with more lines than
+# TRAINING_LINES, a run of that many is used, or it would outweigh the others.
 TRAINING_DOCUMENTS = 4000
 TRAINING_LINES = 100
 
@@ -43,13 +43,47 @@ def _line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.concatenate(features), np.concatenate(chars), np.concatenate(bounds)
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> crf.LineModel:
+def _training_lines(texts: pa.Array) -> list[bytes]:
+    """Features of each text's lines, without those of their neighbours."""
+    out = []
+    for block in text_blocks(texts):
+        table = line_table(block)
+        for first, last in zip(table.bounds[:-1].tolist(), table.bounds[1:].tolist()):
+            surplus = max(last - first - TRAINING_LINES, 0)
+            # A place that varies from text to text, so that all parts of texts occur.
+            first += (last - first) * 7919 % (surplus + 1)
+            out.append(table.features[first : min(last, first + TRAINING_LINES)].tobytes())
+    return out
+
+
+def insert_runs(tables: list[np.ndarray], labels: np.ndarray, longest: int = 4) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Texts as lines and their labels, where every second text gets a run of lines of the other label.
+
+    The run has up to ``longest`` lines, from any text of that label, and lies anywhere.
+    """
+    random = np.random.default_rng(0)
+    texts, marks = [], [np.full(len(t), label) for t, label in zip(tables, labels)]
+    filled = np.array([len(t) > 0 for t in tables], bool)
+    sources = [np.flatnonzero(filled & (labels != label)) for label in (0, 1)]
+    for k, (table, label) in enumerate(zip(tables, labels)):
+        if k % 2 and filled[k] and len(sources[label]):
+            run = tables[random.choice(sources[label])]
+            first = random.integers(len(run))
+            run, at = run[first : first + random.integers(1, longest + 1)], random.integers(len(table) + 1)
+            table = np.concatenate([table[:at], run, table[at:]])
+            marks[k] = np.insert(marks[k], at, np.full(len(run), 1 - label))
+        texts.append(table)
+    return texts, marks
+
+
+def fit_line_model(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS, mixed: bool = False) -> crf.LineModel:
     """Fit the line labeller on at most ``documents`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1); every line takes its
-    document's label. The sample is the same whatever the partitioning: ids in
-    the order of their hash. With no labelled text, all weights are zero and
-    every line is as likely good as bad.
+    document's label. So the model learns that all lines of a text are alike, unless
+    ``mixed`` puts lines of the other label into half of the texts. The sample is the
+    same whatever the partitioning: ids in the order of their hash. With no labelled
+    text, all weights are zero and every line is as likely good as bad.
     """
     chosen = (
         labels.where("doc_id is not null and label in (0, 1)")
@@ -61,20 +95,16 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, documents: int = TRAINING
     # At most `documents` ids and labels are sent to the executors.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
-    def features(texts: pa.Array):
-        table, _, bounds = _line_features(texts)
-        cut = [table[a:b] if b - a <= TRAINING_LINES else table[:0] for a, b in zip(bounds[:-1], bounds[1:])]
-        return ([x.astype(np.float32).tobytes() for x in cut],)
-
-    rows = add_columns(sample, "text", features, "lines binary", keep=["doc_id", "label"]).toPandas()
+    rows = add_columns(sample, "text", lambda texts: (_training_lines(texts),), "lines binary", keep=["doc_id", "label"]).toPandas()
     rows = rows.sort_values(["doc_id", "lines"], kind="stable").head(documents)
-    width = _line_features(pa.array(["a"]))[0].shape[1]
-    tables = [np.frombuffer(x, np.float32).reshape(-1, width) for x in rows["lines"]]
-    lengths = [len(x) for x in tables]
-    if not sum(lengths):
-        return crf.LineModel(np.zeros(width), np.zeros((2, 2)))
-    bounds = np.concatenate([[0], np.cumsum(lengths)])
-    return crf.fit(np.concatenate(tables), np.repeat(rows["label"].to_numpy(), lengths), bounds)
+    tables = [np.frombuffer(x, np.float32).reshape(-1, len(FEATURES)) for x in rows["lines"]]
+    if not sum(map(len, tables)):
+        return crf.LineModel(np.zeros(3 * len(FEATURES)), np.zeros((2, 2)))
+    marks = [np.full(len(table), label) for table, label in zip(tables, rows["label"])]
+    if mixed:
+        tables, marks = insert_runs(tables, rows["label"].to_numpy())
+    bounds = np.concatenate([[0], np.cumsum([len(table) for table in tables])])
+    return crf.fit(with_neighbours(np.concatenate(tables), bounds), np.concatenate(marks), bounds)
 
 
 def score_quality(docs: DataFrame, model: crf.LineModel, text: str = "text", keep=None) -> DataFrame:

@@ -89,6 +89,27 @@ def test_quality_of_held_out_documents(spark, medium):
     assert scored.score.between(0, 1).all()
 
 
+def test_adverts_inside_prose_get_their_own_label(spark, medium):
+    # Made-up prose with a run of adverts in its middle.
+    r = random.Random(2)
+    prose = lambda: " ".join("".join(r.choices("aeinorst", k=r.randint(2, 8))) for _ in range(25)).capitalize() + ", and so on."
+    adverts = ["BUY!! " + " ".join("".join(r.choices("AEINORST", k=6)) + "!!" for _ in range(8)) for _ in range(3)]
+    lines = [*(prose() for _ in range(9)), *adverts, *(prose() for _ in range(8))]
+    model = line_rules.fit_content_model(spark, medium)
+    judged = line_rules.apply_line_rules(spark.createDataFrame([("\n".join(lines),), ("\n".join(adverts * 2),)], "text string"), model).collect()
+    share = 1 - sum(len(line) + 1 for line in adverts) / (len("\n".join(lines)))
+    assert judged[0].content_share == pytest.approx(share, abs=0.01) and judged[0].kept
+    assert judged[1].content_share == 0 and not judged[1].kept
+
+
+def test_long_texts_take_part_in_training(spark):
+    # Made-up texts, all with more lines than are used of one.
+    rows = [(k, k % 2, "\n".join(["a quiet line of prose, as usual", "LOUD!! LINE!!"][k % 2] + f" {j}" for j in range(150 + k))) for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, label int, text string")
+    model = quality.fit_line_model(docs.select("doc_id", "text"), docs.select("doc_id", "label"))
+    assert all((r.score > 0.9) == (r.label == 1) for r in quality.score_quality(docs, model).collect())
+
+
 def test_quality_without_labels_or_rows(spark, docs):
     labels = spark.createDataFrame([], "doc_id bigint, label int")
     model = quality.fit_line_model(docs, labels)
@@ -164,6 +185,18 @@ def test_packing_round_trip(docs, texts):
         assert (total := sum(n for _, n in parts)) <= 64 and total & (total - 1) == 0
 
 
+def test_packing_holds_a_bounded_number_of_windows():
+    # No two of these documents fit into one window.
+    packer, cut = packing.LevelPacker(100, most_open=50), []
+    for k in range(1000):
+        cut += packer.add(k, packing.np.arange(60, dtype="u4"))
+        assert sum(map(len, packer.open)) == packer.counts.sum() <= 50
+    assert len(cut) > 500 and all(sum(len(ids) for _, _, ids in window) == 100 for window in cut)
+    pieces = sorted((row, start, ids.tolist()) for window in cut + packer.close() for row, start, ids in window)
+    for k in range(1000):
+        assert [i for row, _, ids in pieces if row == k for i in ids] == list(range(60))
+
+
 def test_ids_equal_those_of_unsplit_texts():
     model = packing.read_tokenizer()
     plain = Tokenizer.from_str(model)
