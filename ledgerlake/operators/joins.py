@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.session import materialize
+
+# Keys that take up to this many bytes as text are broadcast.
+BROADCAST_BYTES = 64 << 20
+
 
 def left_join_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``left`` LEFT JOIN ``right`` USING (``key``), with NULL-key rows routed
@@ -23,13 +28,13 @@ def left_join_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def anti_join_on_keys(
-    left: DataFrame, right: DataFrame, keys: list[str], broadcast_below: int | None = None
+    left: DataFrame, right: DataFrame, keys: list[str], broadcast_bytes: int | None = None
 ) -> DataFrame:
     """``left`` rows whose keys have no equal row in ``right``.
 
     A row with a NULL key part can never match, so it is passed through
-    without taking part in the shuffle. With ``broadcast_below``, the
-    distinct keys of ``right`` are counted first and, when fewer, broadcast:
+    without taking part in the shuffle. With ``broadcast_bytes``, the
+    distinct keys of ``right`` are measured first and, up to that size, broadcast:
     ``left`` is then filtered where it lies, without being shuffled. Above
     the bound the join shuffles both sides as usual.
     """
@@ -37,23 +42,26 @@ def anti_join_on_keys(
     for k in keys:
         null_key = null_key | F.col(k).isNull()
     probe = right.select(*keys).filter(~null_key).distinct()
-    if broadcast_below is not None:
-        # Small by assumption and cheap to recompute if an executor is lost.
-        probe = probe.cache()
-        if probe.count() < broadcast_below:
-            probe = F.broadcast(probe)
+    if broadcast_bytes is not None:
+        probe = _broadcast_if_small(probe, broadcast_bytes)
     kept = left.filter(~null_key).join(probe, keys, "left_anti").select(*left.columns)
     return kept.unionByName(left.filter(null_key))
 
 
-
-def rows_of_big_matching_small(big: DataFrame, small: DataFrame, keys: list[str], broadcast_below: int) -> DataFrame:
+def rows_of_big_matching_small(big: DataFrame, small: DataFrame, keys: list[str], broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """The ``keys`` of ``big`` that also occur in ``small``.
 
-    ``small``'s distinct keys are counted; below ``broadcast_below`` they
+    ``small``'s distinct keys are measured; up to ``broadcast_bytes`` they
     are broadcast and ``big`` is filtered where it lies. Otherwise both are
     shuffled on the keys.
     """
-    probe = small.select(*keys).dropna().distinct().cache()
-    side = F.broadcast(probe) if probe.count() < broadcast_below else probe
+    side = _broadcast_if_small(small.select(*keys).dropna().distinct(), broadcast_bytes)
     return big.select(*keys).dropna().join(side, keys, "left_semi").distinct()
+
+
+def _broadcast_if_small(keys: DataFrame, most_bytes: int) -> DataFrame:
+    """``keys``, stored, and marked for broadcast if their text and 16 bytes a row fit ``most_bytes``."""
+    stored = materialize(keys)
+    row = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in keys.columns), F.lit(16))
+    size = stored.agg(F.sum(row.cast("bigint"))).first()[0] or 0
+    return F.broadcast(stored) if size <= most_bytes else stored

@@ -170,23 +170,18 @@ def high_watermark(raw: DataFrame, mark) -> DataFrame:
     return raw.filter(F.col(LOAD_TIME) > ntz_literal(mark))
 
 
-# Batches with fewer distinct keys than this are broadcast in an upsert, so
-# the (large) target is filtered in place instead of being shuffled.
-UPSERT_BROADCAST_KEYS = 1_000_000
-
-
 def keyed_upsert(
-    target: DataFrame, batch: DataFrame, key: tuple[str, ...], broadcast_below: int | None = None
+    target: DataFrame, batch: DataFrame, key: tuple[str, ...], broadcast_bytes: int | None = None
 ) -> DataFrame:
     """Target rows whose key the batch does not hold, plus every batch row.
 
     NULL key parts never match, so such target rows stay (and skip the
-    shuffle). With ``broadcast_below`` the batch's distinct keys are counted
-    and, below the bound, broadcast: an incremental refresh then reads and
+    shuffle). With ``broadcast_bytes`` the batch's distinct keys are measured
+    and, up to that size, broadcast: an incremental refresh then reads and
     rewrites the target without shuffling it. Larger batches shuffle both
     sides on the key.
     """
-    kept = anti_join_on_keys(target, batch, list(key), broadcast_below)
+    kept = anti_join_on_keys(target, batch, list(key), broadcast_bytes)
     return kept.unionByName(batch.select(*target.columns))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.timestamps import ntz_literal
 from ledgerlake.operators import consumption, marts
 from ledgerlake.operators import staging as stg
+from ledgerlake.operators.joins import BROADCAST_BYTES
 from ledgerlake.plans.concurrent import run_all
 from ledgerlake.plans.metadata import MetadataLogs, utc_now
 from ledgerlake.session import new_work_dir
@@ -95,7 +96,7 @@ def refresh_staging_counted(store: TableStore, raw: DataFrame, table: str) -> tu
         merged = stg.stage(raw, spec)
     else:
         current = stg.batch_current(stg.typed_rows(batch, spec), spec.key)
-        limit = int(store.spark.conf.get("spark.ledgerlake.upsertBroadcastKeys", str(stg.UPSERT_BROADCAST_KEYS)))
+        limit = int(store.spark.conf.get("spark.ledgerlake.upsertBroadcastBytes", str(BROADCAST_BYTES)))
         merged = stg.keyed_upsert(target, current.select(*spec.column_names), spec.key, limit)
     return write_counted(store, name, merged.select(*spec.column_names))
 
