@@ -41,12 +41,17 @@ class PartitionedTable:
     def _versions(self) -> list[str]:
         return sorted(name for name in list_dir(self.spark, f"{self.root}/versions") if name.endswith(".json"))
 
-    def partitions(self) -> list[Partition] | None:
-        """Partitions of the newest version by load time; None before the first write."""
+    def version(self) -> int:
+        """Number of the newest version; 0 before the first write."""
         names = self._versions()
-        if not names:
+        return int(names[-1].removesuffix(".json")) if names else 0
+
+    def partitions(self, version: int | None = None) -> list[Partition] | None:
+        """Partitions of a version, by default the newest, by load time; None before the first write."""
+        number = self.version() if version is None else version
+        if not number:
             return None
-        fs, path, jvm = _hadoop_fs(self.spark, f"{self.root}/versions/{names[-1]}")
+        fs, path, jvm = _hadoop_fs(self.spark, f"{self.root}/versions/{number:08d}.json")
         stream = fs.open(path)
         try:
             text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
@@ -75,8 +80,7 @@ class PartitionedTable:
 
     def publish(self, partitions: list[Partition]) -> None:
         """Make ``partitions`` the table's next version. Fails if another writer was faster."""
-        names = self._versions()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
+        number = self.version() + 1
         listed = sorted((p.loaded_at.isoformat(), p.path.removeprefix(f"{self.root}/"), p.rows) for p in partitions)
         fs, target, jvm = _hadoop_fs(self.spark, f"{self.root}/versions/{number:08d}.json")
         written = jvm.org.apache.hadoop.fs.Path(f"{self.root}/versions/{uuid.uuid4().hex}.tmp")
