@@ -80,3 +80,28 @@ def retry_duplicates(per_hash: DataFrame) -> DataFrame:
         F.col("distinct_rows").cast("long").alias("distinct_rows"),
         (F.col("rows") - F.col("distinct_rows")).cast("long").alias("extra_copies"),
     )
+
+
+def trace_gmv_to_files(items: DataFrame, orders: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Merchandise value per purchase month and pair of source files: those of the item and of its order.
+
+    ``items`` and ``orders`` are staged rows that name their file. Lines are totalled per pair of
+    files before the ledger is looked up.
+    """
+    side = lambda rows, name, *columns: rows.select(
+        "order_id", *columns, F.col("_metadata_file_hash").alias(f"{name}_file_hash"), F.col("_metadata_source_file").alias(f"{name}_file")
+    )
+    lines = side(items, "item", "price", "freight_value").join(side(orders, "order", "purchase_at"), "order_id")
+    totals = lines.groupBy(F.trunc(F.to_date("purchase_at"), "month").alias("month"), "item_file_hash", "order_file_hash").agg(
+        F.min("item_file").alias("item_file"),
+        F.min("order_file").alias("order_file"),
+        F.count(F.lit(1)).alias("items"),
+        F.coalesce(F.sum(F.col("price") + F.col("freight_value")), F.lit(0)).cast("decimal(38,2)").alias("gmv"),
+    )
+    for name in ("item", "order"):
+        known = ledger.select(F.col("file_hash").alias(f"{name}_file_hash"), F.lit(True).alias(f"_{name}_known")).distinct()
+        totals = totals.join(known, f"{name}_file_hash", "left")
+    return totals.select(
+        "month", "item_file_hash", "order_file_hash", "item_file", "order_file", "items", "gmv",
+        (F.col("_item_known").isNotNull() & F.col("_order_known").isNotNull()).alias("in_ledger"),
+    )

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerlake.functions.money import exact_rounded_ratio
 
@@ -197,3 +201,88 @@ def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFr
     difference = (F.col("paid_total") - F.col("items_total")).cast("decimal(38,2)")
     kind = F.when(difference == 0, "balanced").when(difference > 0, "overpaid").otherwise("underpaid")
     return totals.select("order_id", "items_total", "paid_total", difference.alias("difference"), F.coalesce("lacks", kind).alias("status"))
+
+
+CUBE_DIMENSIONS = ["month", "order_status", "customer_state", "category"]
+
+
+def sales_cube(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """GMV, orders and average ticket for every combination of the cube's dimensions, with subtotals.
+
+    Lines are totalled per order first. Each order then counts once per cell, so the
+    distinct orders of all 16 groupings need no second shuffle of the lines.
+    """
+    state = customers.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"))
+    category = products.select("product_id", F.col("product_category_name").alias("category"))
+    per_order = (
+        lines.join(category, "product_id", "left")
+        .groupBy("order_id", "customer_id", F.trunc(F.to_date("purchase_at"), "month").alias("month"), "order_status", "category")
+        .agg(F.sum("line_value").alias("gmv"))
+        .join(state, "customer_id", "left")
+    )
+    subsets = [[d for k, d in enumerate(CUBE_DIMENSIONS) if n >> k & 1] for n in range(1 << len(CUBE_DIMENSIONS))]
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit("+".join(subset)).alias("grouped_by"),
+                *[(F.col(d) if d in subset else F.lit(None).cast(per_order.schema[d].dataType)).alias(d) for d in CUBE_DIMENSIONS],
+            )
+            for subset in subsets
+        ]
+    )
+    cell = ["grouped_by", *CUBE_DIMENSIONS]
+    return (
+        per_order.select("order_id", "gmv", F.explode(cells).alias("cell"))
+        .select("order_id", "gmv", "cell.*")
+        .groupBy("order_id", *cell)
+        .agg(F.sum("gmv").alias("gmv"))
+        .groupBy(*cell)
+        .agg(F.sum("gmv").cast("decimal(38,2)").alias("gmv"), F.count(F.lit(1)).alias("orders"))
+        .select(*cell, "gmv", "orders", _ticket("gmv", "orders").alias("avg_ticket"))
+    )
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, with lift: how much more often than by chance.
+
+    The join makes one row per pair and order, as many as there are joint purchases to count.
+    """
+    baskets = lines.select("order_id", "product_id").dropna().distinct()
+    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    side = lambda rows, name: rows.withColumnsRenamed({"product_id": f"product_{name}", "orders": f"orders_{name}"})
+    pairs = (
+        side(baskets, "a").join(side(baskets, "b"), "order_id").where("product_a < product_b")
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    total = baskets.agg(F.count_distinct("order_id")).first()[0]
+    lift = F.col("orders_together").cast("double") * F.lit(float(total)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return (
+        pairs.join(side(sold, "a"), "product_a").join(side(sold, "b"), "product_b")
+        .select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+    )
+
+
+@F.pandas_udf(StringType())
+def _without_accents(texts: pd.Series) -> pd.Series:
+    parts = texts.str.normalize("NFD")
+    return parts.map(lambda text: "".join(c for c in text if unicodedata.category(c) != "Mn"), na_action="ignore")
+
+
+def city_directory(customers: DataFrame) -> DataFrame:
+    """One agreed city name and state for every spelling in use.
+
+    Spellings that differ in case, white space or accents are one place, which gets the spelling
+    that most customers have. Only distinct spellings are compared, never single customers.
+    """
+    clean = lambda column: F.regexp_replace(F.regexp_replace(column, r"\p{IsWhite_Space}+", " "), "^ | $", "")
+    spellings = customers.groupBy("customer_state", "customer_city").agg(F.count(F.lit(1)).alias("customers")).select(
+        "*", F.nullif(F.upper(clean("customer_state")), F.lit("")).alias("state"), clean("customer_city").alias("spelling")
+    ).where("spelling <> ''").withColumn("place", _without_accents(F.lower("spelling")))
+    by_name = spellings.groupBy("state", "place", "spelling").agg(F.sum("customers").alias("n"))
+    # The smallest of (-n, spelling) has the most customers, then the first name.
+    agreed = by_name.groupBy(F.col("state").alias("_state"), F.col("place").alias("_place")).agg(
+        F.min(F.struct((-F.col("n")).alias("n"), "spelling"))["spelling"].alias("city")
+    )
+    return spellings.join(agreed, F.col("state").eqNullSafe(F.col("_state")) & (F.col("place") == F.col("_place"))).select(
+        "customer_state", "customer_city", "state", "city", "customers"
+    )

@@ -156,6 +156,13 @@ def current_rows(typed: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return current.unionByName(distinct.filter(null_key(key)))
 
 
+def stage_with_file(raw: DataFrame, spec: StagingSpec) -> DataFrame:
+    """Staged rows with the hash of the file each came from; the smallest, if several files hold the row."""
+    origin = "_metadata_file_hash"
+    typed = raw.select(*[expr.alias(name) for name, expr in spec.columns], F.col(LOAD_TIME).cast("timestamp_ntz").alias(LOAD_TIME), "_metadata_source_file", origin)
+    return current_rows(typed.groupBy(*spec.column_names).agg(F.min(origin).alias(origin)), spec.key)
+
+
 def stage(raw: DataFrame, spec: StagingSpec) -> DataFrame:
     """Full staging build of one table from all of its raw rows."""
     return current_rows(typed_rows(raw, spec), spec.key).select(*spec.column_names)

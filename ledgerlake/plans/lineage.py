@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import lineage as lin
+from ledgerlake.operators.staging import STAGING_SPECS, stage_with_file
 from ledgerlake.plans.ingest import Lake, numbered
 from ledgerlake.session import materialize, new_work_dir
 from ledgerlake.sources.tables import RAW_TABLES, read_raw, read_table
@@ -57,3 +58,9 @@ def raw_retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
             lake.write_raw(table, affected)
             remove_retry_copies(lake, table, hashes)
     return report
+
+
+def trace_gmv_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's merchandise value by the files that its items and orders were loaded from."""
+    items, orders = (stage_with_file(read_raw(spark, tables_dir, t), STAGING_SPECS[t]) for t in ("order_items", "orders"))
+    return lin.trace_gmv_to_files(items, orders, read_table(spark, tables_dir, "processed_files"))

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the lineage jobs."""
 
 from ledgerlake.plans.ingest_sql import table_of
+from ledgerlake.plans.warehouse_sql import TYPED_ORDER_ITEMS_SQL, TYPED_ORDERS_SQL, _current
 
 _TABLES = ["customers", "orders", "order_items", "order_payments"]
 
@@ -38,3 +39,18 @@ RAW_RETRY_DUPLICATES_SQL = "\nUNION ALL\n".join(
 FROM (SELECT *, count(*) AS c FROM raw_{t} GROUP BY ALL) GROUP BY _metadata_file_hash HAVING sum(c) > count(*)"""
     for t in _TABLES
 )
+
+
+def _with_file(typed: str, key: list[str]) -> str:
+    """Staged rows with the smallest hash of the files that hold them."""
+    return _current(typed.replace("_metadata_source_file\nFROM", "_metadata_source_file, min(_metadata_file_hash) AS file_hash\nFROM") + " GROUP BY ALL", key)
+
+
+TRACE_GMV_TO_FILES_SQL = f"""SELECT CAST(date_trunc('month', o.purchase_at) AS DATE) AS month,
+  i.file_hash AS item_file_hash, o.file_hash AS order_file_hash, min(i._metadata_source_file) AS item_file,
+  min(o._metadata_source_file) AS order_file, count(*) AS items,
+  CAST(coalesce(sum(i.price + i.freight_value), 0) AS DECIMAL(38,2)) AS gmv,
+  i.file_hash IN (SELECT file_hash FROM processed_files) AND o.file_hash IN (SELECT file_hash FROM processed_files) AS in_ledger
+FROM {_with_file(TYPED_ORDER_ITEMS_SQL, ["order_id", "order_item_id"])} i
+JOIN {_with_file(TYPED_ORDERS_SQL, ["order_id"])} o ON o.order_id = i.order_id
+GROUP BY 1, 2, 3"""

@@ -77,7 +77,11 @@ def replace_rows(stored: PartitionedTable, scratch: TableStore, name: str, fresh
 
     Without ``key`` the whole table is replaced. Months in which no row differs keep their files.
     """
-    before = stored.partitions() or []
+    before = stored.partitions()
+    if not before:
+        first = stored.write(fresh)
+        stored.publish(first)
+        return 0, sum(p.rows for p in first)
     fresh = scratch.write(f"fresh_{name}", fresh)
     old = stored.read(before)
     old = old if key is None else _among(old, keys, key)
@@ -147,17 +151,16 @@ class StoredMarts:
         report = {}
 
         def apply(name: str, rows: DataFrame, key: str | None, keys: DataFrame | None) -> None:
-            schema = self._done.write(f"schema_{name}", rows.limit(0)).schema
-            table = self._table(name, schema)
+            if not self._done.exists(f"schema_{name}"):
+                self._done.write(f"schema_{name}", self.spark.createDataFrame([], rows.schema))
+            table = self._table(name, self._done.read(f"schema_{name}").schema)
             count = sum(p.rows for p in table.partitions() or [])
             removed, added = replace_rows(table, scratch, name, rows, key if reached else None, keys)
-            if table.partitions() is None:
-                table.publish([])
             report[name] = (name, count, count - removed + added, removed, added)
 
         jobs = [(name, rows, "order_id", orders) for name, rows in order_models(of_orders).items()]
         jobs += [(name, rows, "customer_unique_id", persons) for name, rows in person_models(of_persons).items()]
-        run_all([lambda job=job: apply(*job) for job in jobs])
+        run_all([lambda job=job: apply(*job) for job in jobs], len(jobs))
         kpis = marts.mart_kpis(self.read("dim_customer_ltv"), self.read("fct_delivery_performance"))
         apply("mart_kpis", kpis.select("*", ntz_literal(UNDATED).alias(MONTH)), None, None)
         self._done.write("versions", self.spark.createDataFrame([(t, staging[t].version()) for t in STAGING_TABLES], "name string, version int"))

@@ -99,3 +99,18 @@ def delivery_delay_risk(spark: SparkSession, tables_dir: str, since: dt.datetime
     """Chance of late delivery of each order bought since ``since``, learned from earlier ones."""
     tables = [staged(spark, tables_dir, t) for t in ("orders", "customers", "order_items", "order_payments")]
     return delivery_risk.late_probability(*tables, since)
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by month, status, state and category, with all subtotals."""
+    return reporting.sales_cube(_lines(spark, tables_dir), staged(spark, tables_dir, "customers"), read_table(spark, tables_dir, "products"))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products in the same order and their lift."""
+    return reporting.products_bought_together(_lines(spark, tables_dir))
+
+
+def city_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The agreed name of every city spelling."""
+    return reporting.city_directory(staged(spark, tables_dir, "customers"))

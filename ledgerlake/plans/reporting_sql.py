@@ -132,3 +132,36 @@ n AS (SELECT d, lag(d) OVER (ORDER BY d) AS before FROM days)
 SELECT r.report_date, r.month, r.gmv, r.orders, coalesce(r.gmv, 0) - coalesce(p.gmv, 0) AS gmv_change
 FROM r JOIN n ON n.d = r.report_date
 LEFT JOIN r p ON p.report_date = n.before AND p.month IS NOT DISTINCT FROM r.month"""
+
+_CELL = "month, order_status, customer_state, category"
+_CELL_NAME = "concat_ws('+', " + ", ".join(f"CASE WHEN grouping({d}) = 0 THEN '{d}' END" for d in _CELL.split(", ")) + ")"
+
+SALES_CUBE_SQL = f"""WITH {_LINES},
+s AS (SELECT customer_id, min(customer_state) AS customer_state FROM stg_customers GROUP BY 1),
+d AS (SELECT l.order_id, line_value, CAST(date_trunc('month', purchase_at) AS DATE) AS month, order_status, customer_state,
+    p.product_category_name AS category
+  FROM lines l LEFT JOIN s ON s.customer_id = l.customer_id LEFT JOIN products p ON p.product_id = l.product_id),
+a AS (SELECT {_CELL_NAME} AS grouped_by, {_CELL}, CAST(sum(line_value) AS DECIMAL(38,2)) AS gmv, count(DISTINCT order_id) AS orders
+  FROM d GROUP BY CUBE ({_CELL}))
+SELECT grouped_by, {_CELL}, gmv, orders, {_ticket('gmv', 'orders')} AS avg_ticket FROM a WHERE orders > 0"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH {_LINES},
+b AS (SELECT DISTINCT order_id, product_id FROM lines WHERE product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS orders FROM b GROUP BY 1),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+  FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, c.orders AS orders_b,
+  orders_together * (SELECT count(DISTINCT order_id) FROM b) / (a.orders * c.orders) AS lift
+FROM p JOIN n a ON a.product_id = product_a JOIN n c ON c.product_id = product_b"""
+
+_SPACE = r"'[\s\p{Z}\x{0B}\x{85}]+', ' ', 'g'"
+
+CITY_DIRECTORY_SQL = f"""WITH {STAGING_CTES},
+c AS (SELECT customer_state, customer_city, nullif(upper(trim(regexp_replace(customer_state, {_SPACE}))), '') AS state,
+    trim(regexp_replace(customer_city, {_SPACE})) AS spelling, count(*) AS customers FROM stg_customers GROUP BY 1, 2),
+k AS (SELECT *, strip_accents(lower(spelling)) AS place FROM c WHERE spelling <> ''),
+n AS (SELECT state, place, spelling, sum(customers) AS n FROM k GROUP BY 1, 2, 3),
+best AS (SELECT state, place, spelling AS city FROM n
+  QUALIFY row_number() OVER (PARTITION BY state, place ORDER BY n DESC, spelling) = 1)
+SELECT customer_state, customer_city, k.state, city, customers
+FROM k JOIN best ON k.place = best.place AND k.state IS NOT DISTINCT FROM best.state"""

@@ -299,6 +299,26 @@ def build_models(staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def write_models(store: TableStore, staging: dict[str, DataFrame]) -> list[tuple[str, int]]:
+    """Publish the seven models in ``store``; returns each one's row count.
+
+    They are published in dependency order and their dependents read the stored result, so no
+    model is computed twice.
+    """
+    base = build_models(staging)
+    names = ["fct_sales", "fct_delivery_performance", "dim_customer_ltv"]
+    written = run_all([lambda n=n: write_counted(store, n, base[n]) for n in names])
+    sales, delivery, ltv = (df for df, _ in written)
+    dependents = {
+        "mart_kpis": marts.mart_kpis(ltv, delivery),
+        "view_sales_dashboard": consumption.view_sales_dashboard(sales, staging["customers"]),
+        "view_delivery_analysis": consumption.view_delivery_analysis(delivery, staging["customers"]),
+        "view_customer_segments": consumption.view_customer_segments(ltv),
+    }
+    written += run_all([lambda n=n, d=d: write_counted(store, n, d) for n, d in dependents.items()])
+    return [(name, rows) for name, (_, rows) in zip([*names, *dependents], written)]
+
+
 def refresh(
     spark: SparkSession,
     raw_of: Callable[[str], DataFrame],
@@ -327,27 +347,7 @@ def refresh(
         for table, (df, rows) in zip(STAGING_TABLES, refreshed):
             staging[table] = df
             counts.append((f"stg_{table}", rows))
-        # Models are published in dependency order and their dependents read
-        # the stored result, so no model is computed twice.
-        stored: dict[str, DataFrame] = {}
-        base = build_models(staging)
-        base_names = ["fct_sales", "fct_delivery_performance", "dim_customer_ltv"]
-        for name, (df, rows) in zip(
-            base_names, run_all([lambda n=n: write_counted(store, n, base[n]) for n in base_names])
-        ):
-            stored[name] = df
-            counts.append((name, rows))
-        dependents = {
-            "mart_kpis": marts.mart_kpis(stored["dim_customer_ltv"], stored["fct_delivery_performance"]),
-            "view_sales_dashboard": consumption.view_sales_dashboard(stored["fct_sales"], staging["customers"]),
-            "view_delivery_analysis": consumption.view_delivery_analysis(
-                stored["fct_delivery_performance"], staging["customers"]
-            ),
-            "view_customer_segments": consumption.view_customer_segments(stored["dim_customer_ltv"]),
-        }
-        written = run_all([lambda n=n, d=d: write_counted(store, n, d) for n, d in dependents.items()])
-        for name, (_, rows) in zip(dependents, written):
-            counts.append((name, rows))
+        counts += write_models(store, staging)
     except Exception as exc:
         if logs is not None:
             logs.audit("run_models", "FAILED", start, error=f"{type(exc).__name__}: {exc}")
