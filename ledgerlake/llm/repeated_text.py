@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,6 +155,22 @@ def _later(rows: DataFrame, by: list[str]) -> DataFrame:
     return rows.join(first.drop("n"), by).where(place != F.col("first")).drop("first")
 
 
+def _split(rows: DataFrame, chosen: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose text may be among the ``chosen`` ones, and the others.
+
+    Only the first have to be shuffled to meet what ``chosen`` says. The bit table has a fixed size,
+    however many texts there are; one that is full lets more rows into the first part.
+    """
+    text_id = F.xxhash64("key", "print")
+    table = rows.sparkSession.sparkContext.broadcast(bit_table(chosen.select(text_id.alias("id")), bits))
+
+    @F.pandas_udf(T.BooleanType())
+    def among(ids: pd.Series) -> pd.Series:
+        return pd.Series(in_table(ids.to_numpy().view(np.uint64), table.value))
+
+    return rows.where(among(text_id)), rows.where(~among(text_id))
+
+
 def _cut(length: int):
     """The bytes of a text outside the repeated strings, and the spans taken out."""
 
@@ -207,15 +224,19 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", ke
     halves = stored(first.select("key", "print", F.explode(halves).alias("part")).select("key", "print", "part.*").where("strings > 0"), "halves")
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
     listed = halves.join(shared, "half", "left_semi").groupBy("key", "print").agg(F.collect_list(F.struct("start", "strings", "half")).alias("places"))
+    listed = stored(listed, "listed")
+    texts, _ = _split(texts, listed, filter_bits)
     same_text = lambda a, b: a["key"].eqNullSafe(b["key"]) & (a["print"] == b["print"])
     once = texts.join(listed, same_text(texts, listed)).select(texts["key"], texts["print"], texts["text"], "places")
     strings = stored(_strings(once, length), "strings")
     marks = _later(phrases.select("key", "print", "start", "strings", "trigger", "phrase"), ["trigger", "phrase"]).select("key", "print", "start", "strings").union(
         _later(strings, ["half", "string"]).select("key", "print", "start", F.lit(1))
     )
-    marks = marks.groupBy("key", "print").agg(F.collect_list(F.struct("start", "strings")).alias("places"))
-    marked = rows.join(marks, same_text(rows, marks), "left").select(*rows.columns[:-3], "places", "text")
-    return _apply(marked, length).toDF(*keep, *names)
+    marks = stored(marks.groupBy("key", "print").agg(F.collect_list(F.struct("start", "strings")).alias("places")), "marks")
+    cut, whole = _split(rows, marks, filter_bits)
+    marked = cut.join(marks, same_text(cut, marks), "left").select(*rows.columns[:-3], "places", "text")
+    whole = whole.select(*rows.columns[:-3], F.lit(None).cast(marks.schema["places"].dataType).alias("places"), "text")
+    return _apply(marked.union(whole), length).toDF(*keep, *names)
 
 
 def _apply(marked: DataFrame, length: int) -> DataFrame:
