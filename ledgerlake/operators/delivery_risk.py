@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, StandardScaler
 from pyspark.ml.functions import vector_to_array
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.timestamps import ntz_literal
 from ledgerlake.operators.marts import fct_delivery_performance
-from ledgerlake.session import materialize
+from ledgerlake.session import materialize, new_work_dir
 
 _CATEGORIES = ["state", "payment", "weekday", "month", "lead_known"]
 _AMOUNTS = ["lead", "lead_squared", "lead_root", "price", "freight", "items", "installments"]
@@ -81,5 +81,10 @@ def late_probability(
             LogisticRegression(labelCol="late", regParam=0.001, maxIter=50),
         ]
     ).fit(learn)
+    # A fitted model holds its training summary and with it the session, which cannot be
+    # sent to tasks once it has observed a query. A stored model holds neither.
+    path = new_work_dir(learn.sparkSession, "delivery-risk") + "/model"
+    model.save(path)
+    model = PipelineModel.load(path)
     known = purchase_features(scored, customers, items, payments)
     return model.transform(known).select("order_id", vector_to_array("probability")[1].alias("late_probability"))

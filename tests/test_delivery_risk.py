@@ -1,5 +1,6 @@
 """The late-delivery model: its error, and that later events play no part."""
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.delivery_risk import late_probability
@@ -47,3 +48,11 @@ def test_without_past_orders(spark, small):
     orders, *others = tables(spark, small)
     rows = late_probability(orders.filter("purchase_at >= timestamp_ntz '2023-07-01'"), *others, RISK_SINCE)
     assert [r[0] for r in rows.select("late_probability").distinct().collect()] == [0.5]
+
+
+def test_scores_after_an_observed_query(spark, small):
+    rows = Observation()
+    spark.range(3).observe(rows, F.count("*").alias("n")).collect()
+    assert rows.get["n"] == 3
+    scored = late_probability(*tables(spark, small), RISK_SINCE).collect()
+    assert scored and all(0 <= r.late_probability <= 1 for r in scored)
