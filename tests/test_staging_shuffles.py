@@ -3,6 +3,7 @@
 import datetime as dt
 
 from ledgerlake.operators import staging as stg
+from ledgerlake.plans.warehouse import catch_up_report
 
 COLUMNS = (
     "order_id string, payment_sequential bigint, payment_type string, payment_installments double, payment_value double, "
@@ -37,3 +38,11 @@ def test_staging_shuffles_rows_once(spark, small):
     raw = spark.read.parquet(f"{small}/raw_order_payments.parquet")
     # One shuffle for rows with a key, one for those without.
     assert shuffles(stg.stage(raw, stg.STAGING_SPECS["order_payments"])) == 2
+
+
+def test_catch_up_report(spark):
+    report = catch_up_report(payments(spark), "order_payments")
+    found = [(r.loaded_at and r.loaded_at.day, r.batch_rows, r.staged_rows) for r in report.orderBy("loaded_at").collect()]
+    assert found == [(None, 2, 2), (1, 3, 5), (2, 3, 7)]
+    whole_rows = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line and "payment_value" in line]
+    assert len(whole_rows) == 1
