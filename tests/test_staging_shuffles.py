@@ -3,7 +3,7 @@
 import datetime as dt
 
 from ledgerlake.operators import staging as stg
-from ledgerlake.plans.warehouse import catch_up_report
+from ledgerlake.plans.warehouse import catch_up_report, rows_only_in_one
 
 COLUMNS = (
     "order_id string, payment_sequential bigint, payment_type string, payment_installments double, payment_value double, "
@@ -46,3 +46,10 @@ def test_catch_up_report(spark):
     assert found == [(None, 2, 2), (1, 3, 5), (2, 3, 7)]
     whole_rows = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line and "payment_value" in line]
     assert len(whole_rows) == 1
+
+
+def test_rows_only_in_one(spark):
+    left = spark.createDataFrame([(1, None), (1, None), (2, "b"), (3, "c"), (3, "c")], "a int, b string")
+    right = spark.createDataFrame([(1, None), (4, "d")], "a int, b string")
+    assert rows_only_in_one(left, right) == (2, 1)
+    assert rows_only_in_one(left.limit(0), right.limit(0)) == (0, 0)
