@@ -31,10 +31,11 @@ from .textarrays import (
     word_spans,
 )
 
-# Groups up to this size are compared pair by pair after the first round, which has
-# brought most copies together. Before that, a large set of copies shares so many
-# small groups that these would hold all of its pairs.
+# Groups up to this size are compared pair by pair in the second round. In the first, a
+# large set of copies shares so many small groups that these would hold all of its
+# pairs. Each round leaves fewer sets, so in the next ones larger groups count as small.
 _SMALL_GROUP = 16
+_SMALL_GROWTH = 4
 # Counts of shingles by bucket, kept with each set.
 _BUCKETS = 64
 # One spare partition for so many that the method needs.
@@ -196,7 +197,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs with ``linked`` (similar enough) and ``smaller`` (``b`` is the smaller set).
+    """The pairs with ``linked``: whether they are similar enough.
 
     Sets differ by at least as many shingles as their bucket counts do. This rules
     out most chance pairs without moving the sets themselves.
@@ -205,15 +206,14 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     apart = F.expr("aggregate(zip_with(buckets_a, buckets_b, (x, y) -> abs(x - y)), 0, (n, d) -> n + d)")
     sized = stored(
         pairs.join(counts("b"), "b").join(counts("a"), "a").select(
-            "a", "b", (F.col("n_b") < F.col("n_a")).alias("smaller"),
-            ((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).alias("near"),
+            "a", "b", ((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).alias("near")
         )
     )
     shared = F.size(F.array_intersect("set_a", "set_b"))
     total = F.size("set_a") + F.size("set_b") - shared
     near = sized.where("near").join(_side(sets, "b"), "b").join(_side(sets, "a"), "a")
-    return near.select("a", "b", (100 * shared >= percent * total).alias("linked"), "smaller").union(
-        sized.where("not near").select("a", "b", F.lit(False), "smaller")
+    return near.select("a", "b", (100 * shared >= percent * total).alias("linked")).union(
+        sized.where("not near").select("a", "b", F.lit(False))
     )
 
 
@@ -232,66 +232,72 @@ def _mixed(groups: DataFrame) -> DataFrame:
 def _link_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of all links between sets that share a group (``key``, ``print``).
 
-    Large groups of copies hold too many pairs to compare each one. So each set is
-    first compared with one centre, the set of its groups that most groups hold.
-    Two sets that are no smaller than their common centre, one of them not linked
-    to it, can only be similar if they share a shingle that the centre lacks: if
-    they share none, they differ by at least as much as the unlinked one differs
-    from the centre. These shingles form the groups of the next round. Only sets
-    that this doesn't cover are compared with all others of their group.
+    Large groups of copies hold too many pairs to compare each one. So the sets of a
+    large group are compared with its centre only, the set that most groups held at
+    the start. Those not linked to it can still be similar to others of the group, but
+    only if they differ from the centre in the same shingles (``_shared_changes``).
+    These form the groups of the next round, which no longer hold the centre.
     """
-    links = groups.select(F.col("print").alias("a"), F.col("print").alias("b")).limit(0)
-    labels = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    labels = groups.select(F.col("print").alias("node"), F.col("print").alias("component")).limit(0)
 
     def place(rows: DataFrame) -> DataFrame:
-        placed = rows.join(labels.select(F.col("node").alias("print"), "component"), "print", "left")
+        placed = rows.join(labels.withColumnRenamed("node", "print"), "print", "left")
         return placed.withColumn("component", F.coalesce("component", "print"))
 
-    small_group = 0
+    weights = groups.groupBy("print").agg(F.count("*").alias("weight"))
+    groups = groups.join(weights, "print").selectExpr("*", "0 as apart", "0 as reach")
+    small_group = 2
     while True:
-        live = stored(_mixed(place(groups)).select("key", "print"))
-        if live.isEmpty():
-            break
-        weights = live.groupBy("print").agg(F.count("*").alias("weight"))
-        rank = F.struct("weight", "print")
-        ranked = live.join(weights, "print").select("key", "print", rank.alias("rank"))
-        ranked = stored(ranked.selectExpr("key", "print", "max(rank) over (partition by key) as top"))
-        centres = ranked.groupBy("print").agg(F.max("top").alias("centre"))
-        tried = centres.where("print != centre.print").select(F.col("centre.print").alias("a"), F.col("print").alias("b"))
-        tried = stored(_compared(tried, sets, percent))
-
-        # Rows of small groups, with another centre than most of their group, or with
-        # a smaller set than their centre's, are compared with the whole group.
-        by_key = "over (partition by key)"
-        rows = ranked.select("key", "print").join(centres, "print")
-        rows = rows.join(tried.select(F.col("b").alias("print"), "smaller", "linked"), "print", "left")
-        rows = rows.selectExpr(
-            "key", "print", "centre.print as centre",
-            f"coalesce(smaller, false) or centre != max(centre) {by_key} or count(*) {by_key} <= {small_group} as loose",
-            "if(linked, centre.print, print) as component",
-        )
-        rows = stored(rows)
-        other = rows.select("key", *[F.col(c).alias(f"other_{c}") for c in ("print", "centre", "component")])
-        pairs = rows.where("loose").join(other, "key").where(
-            "component != other_component and print != other_centre and centre != other_print"
+        live = _mixed(place(groups)).withColumn("rank", F.struct("weight", "print"))
+        live = stored(
+            live.selectExpr(
+                "*", "(max(rank) over (partition by key)).print as centre", f"count(*) over (partition by key) <= {small_group} as small"
+            ).drop("rank")
         )
-        pairs = pairs.select(F.least("print", "other_print").alias("a"), F.greatest("print", "other_print").alias("b")).distinct()
-        links = links.union(tried.where("linked").select("a", "b"))
-        links = stored(links.union(_compared(pairs, sets, percent).where("linked").select("a", "b")))
-        labels = components(links)
-        small_group = _SMALL_GROUP
-        rest = _mixed(place(rows.where("not loose and print != centre").drop("component")))
-
-        # Similar sets share most of their shingles, so of those that the centre
-        # lacks, the first few in a common order hold one that both have.
-        most = F.floor(F.size("set_print") * (100 - percent) / 100).cast("int") + 1
-        added = F.slice(F.array_sort(F.array_except("set_print", "set_centre")), F.lit(1), most)
-        covered = rest.select("print", "centre").distinct()
-        covered = covered.join(_side(sets, "print"), "print").join(_side(sets, "centre"), "centre")
-        groups = stored(
-            covered.select("centre", "print", F.explode(added).alias("shingle")).select(F.xxhash64("centre", "shingle").alias("key"), "print")
+        if live.isEmpty():
+            return labels
+        rows = live.where("small").select("key", "print", "component", "apart", "reach")
+        other = rows.select("key", *[F.col(c).alias(f"other_{c}") for c in rows.columns[1:]])
+        # Sets can't differ by less than their distances from a third one do.
+        pairs = rows.join(other, "key").where(
+            "print < other_print and component != other_component and abs(apart - other_apart) <= least(reach, other_reach)"
         )
-    return labels
+        family = live.where("not small and print != centre").select("centre", "print", "weight").distinct()
+        pairs = pairs.select(F.col("print").alias("a"), F.col("other_print").alias("b")).union(family.select("centre", "print"))
+        compared = stored(_compared(pairs.distinct(), sets, percent))
+        labels = components(compared.where("linked").select("a", "b").union(labels.select("node", "component")))
+        family = _mixed(place(family.withColumnRenamed("centre", "key"))).withColumnRenamed("key", "centre")
+        family = family.join(compared.withColumnsRenamed({"a": "centre", "b": "print"}), ["centre", "print"])
+        groups = _shared_changes(family.drop("component"), sets, percent)
+        small_group = max(_SMALL_GROUP, small_group * _SMALL_GROWTH)
+
+
+def _shared_changes(family: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Groups of sets that differ from their ``centre`` in the same shingle.
+
+    Any two similar sets of a centre, one of them not ``linked`` to it, share a group.
+    Take such sets x and y. The shingles in which they differ are those in which just
+    one of them differs from the centre. If x and y had no such change in common, they
+    would differ by at least as much as x and the centre, which is too much. The same
+    sum shows how many changes they have in common: more than about half of those of a
+    linked set, and all but ``reach`` of an unlinked one's, where ``reach`` is the most
+    that a set can differ from a similar one. So if each set lists its changes from the
+    rarest on, it can leave out as many at the end as it must share, less one.
+    """
+    less, more = 100 - percent, 100 + percent
+    rows = family.join(_side(sets, "print"), "print").join(_side(sets, "centre"), "centre")
+    changes = F.concat(F.array_except("set_print", "set_centre"), F.array_except("set_centre", "set_print"))
+    rows = rows.withColumns({"changes": changes, "n": F.size("set_print"), "n_centre": F.size("set_centre")})
+    rows = rows.selectExpr("*", "size(changes) as apart", f"cast({less} * n div {percent} as int) as reach").selectExpr(
+        "centre", "print", "weight", "apart", "reach",
+        f"if(linked, apart - ({more} * apart + {less} * (n_centre - n)) div {2 * more}, least(apart, reach + 1)) as listed",
+        "explode(changes) as shingle",
+    )
+    rows = rows.withColumn("key", F.xxhash64("centre", "shingle")).selectExpr("*", "count(*) over (partition by key) as sets").where("sets > 1")
+    # Changes that no other set has come first in the list; they are gone by now.
+    by_set = "over (partition by centre, print"
+    rows = rows.selectExpr("*", f"apart - count(*) {by_set}) + row_number() {by_set} order by sets, key) as place")
+    return rows.where("place <= listed").select("key", "print", "weight", "apart", "reach")
 
 
 def _without_common(shared: DataFrame) -> DataFrame:
