@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import new_work_dir
+from ..session import new_work_dir, shuffle_files_removed
 from ..sources.tables import read_table
 from .columns import add_columns
 from .textarrays import (
@@ -171,7 +171,8 @@ def stored(rows: DataFrame) -> DataFrame:
     a loop they would grow beyond all bounds. A table's size is that of its files.
     """
     path = new_work_dir(rows.sparkSession, "rows") + "/table"
-    rows.write.parquet(path)
+    with shuffle_files_removed(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
@@ -256,6 +257,9 @@ def _link_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         )
         if live.isEmpty():
             return labels
+        if small_group > 2:
+            # Few sets are left after the first round, and each comparison moves all given ones.
+            sets = stored(sets.join(live.select("print").distinct(), "print", "left_semi"))
         rows = live.where("small").select("key", "print", "component", "apart", "reach")
         other = rows.select("key", *[F.col(c).alias(f"other_{c}") for c in rows.columns[1:]])
         # Sets can't differ by less than their distances from a third one do.
@@ -283,21 +287,39 @@ def _shared_changes(family: DataFrame, sets: DataFrame, percent: int) -> DataFra
     linked set, and all but ``reach`` of an unlinked one's, where ``reach`` is the most
     that a set can differ from a similar one. So if each set lists its changes from the
     rarest on, it can leave out as many at the end as it must share, less one.
+
+    Sets ``far`` from the centre lack most of its shingles, which says little about them.
+    They list only shingles of their ``own`` that the centre lacks. A similar set lacks at
+    most ``miss`` of these, so ``miss`` and one more are enough. It has more than twice
+    its own ``miss`` of such shingles itself, so all sets with as many list them too.
     """
     less, more = 100 - percent, 100 + percent
     rows = family.join(_side(sets, "print"), "print").join(_side(sets, "centre"), "centre")
-    changes = F.concat(F.array_except("set_print", "set_centre"), F.array_except("set_centre", "set_print"))
-    rows = rows.withColumns({"changes": changes, "n": F.size("set_print"), "n_centre": F.size("set_centre")})
-    rows = rows.selectExpr("*", "size(changes) as apart", f"cast({less} * n div {percent} as int) as reach").selectExpr(
-        "centre", "print", "weight", "apart", "reach",
+    rows = rows.withColumns(
+        {"own": F.array_except("set_print", "set_centre"), "n": F.size("set_print"), "n_centre": F.size("set_centre")}
+    )
+    rows = rows.selectExpr(
+        "*", "2 * size(own) + n_centre - n as apart", f"cast({less} * n div {percent} as int) as reach", f"cast({less} * n div 100 as int) as miss"
+    ).selectExpr(
+        "centre", "print", "weight", "apart", "reach", "miss", "size(own) as n_own", "size(own) > miss + 2 * reach as far",
         f"if(linked, apart - ({more} * apart + {less} * (n_centre - n)) div {2 * more}, least(apart, reach + 1)) as listed",
-        "explode(changes) as shingle",
+        "own", "if(size(own) > miss + 2 * reach, array(), array_except(set_centre, set_print)) as lacking",
     )
-    rows = rows.withColumn("key", F.xxhash64("centre", "shingle")).selectExpr("*", "count(*) over (partition by key) as sets").where("sets > 1")
+    rows = rows.selectExpr(
+        "centre", "print", "weight", "apart", "reach", "miss", "n_own", "far", "listed",
+        "posexplode(concat(own, lacking)) as (at, shingle)",
+    )
+    rows = rows.withColumns({"key": F.xxhash64("centre", "shingle"), "is_own": F.expr("at < n_own")}).drop("at", "shingle")
+    rows = rows.selectExpr("*", "count(*) over (partition by key) as sets").where("sets > 1")
     # Changes that no other set has come first in the list; they are gone by now.
     by_set = "over (partition by centre, print"
-    rows = rows.selectExpr("*", f"apart - count(*) {by_set}) + row_number() {by_set} order by sets, key) as place")
-    return rows.where("place <= listed").select("key", "print", "weight", "apart", "reach")
+    order = f"{by_set} order by sets, key)"
+    rows = rows.selectExpr(
+        "*",
+        f"apart - count(*) {by_set}) + row_number() {order} as place",
+        f"n_own - count_if(is_own) {by_set}) + count_if(is_own) {order} as own_place",
+    )
+    return rows.where("not far and place <= listed or is_own and n_own > 2 * miss and own_place <= miss + 1").select("key", "print", "weight", "apart", "reach")
 
 
 def _without_common(shared: DataFrame) -> DataFrame:
@@ -344,10 +366,9 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, text: str =
     candidates = stored(shared.select("print").distinct())
     ids = prints.join(candidates, "print", "left_semi").groupBy("print").agg(F.min("key").alias("key"))
     chosen = docs.join(ids.select(F.col("key").alias("id")), F.col("key").eqNullSafe(F.col("id")), "left_semi")
-    add_columns(chosen, "text", _set_columns(words, percent, "shingles"), f"{fields}, shingles array<bigint>, buckets array<smallint>", []).join(
+    sets = stored(add_columns(chosen, "text", _set_columns(words, percent, "shingles"), f"{fields}, shingles array<bigint>, buckets array<smallint>", []).join(
         candidates, "print", "left_semi"
-    ).dropDuplicates(["print"]).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
+    ).dropDuplicates(["print"]))
 
     labels = _link_groups(shared, sets, percent)
     grouped = prints.where("n_shingles > 0").groupBy("print").agg(F.min("key").alias("least"))
