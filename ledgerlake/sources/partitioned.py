@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.sources.store import _hadoop_fs, list_dir
+from ledgerlake.sources.store import COMPRESSION, _hadoop_fs, list_dir
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ class PartitionedTable:
         name = F.regexp_replace(F.col(self.column).cast("string"), "[^0-9.]", "")
         rows = rows.select([F.col(f.name).cast(f.dataType) for f in self.schema]).withColumn("load", name)
         # One task per load would be slow for the first, large one; a rebalance splits it.
-        rows.hint("rebalance", "load").write.partitionBy("load").parquet(f"{self.root}/{folder}")
+        rows.hint("rebalance", "load").write.partitionBy("load").option("compression", COMPRESSION).parquet(f"{self.root}/{folder}")
         written = self.spark.read.schema(T.StructType([*self.schema, T.StructField("load", T.StringType())])).parquet(f"{self.root}/{folder}")
         counts = written.groupBy(self.column, "load").agg(F.count(F.lit(1)).alias("rows")).collect()
         return [Partition(r[self.column], f"{self.root}/{folder}/load={r['load']}", r["rows"]) for r in counts]

@@ -1,10 +1,14 @@
 """Quality and reporting jobs against independently written reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlake.operators import marts
 from ledgerlake.plans import quality, reporting
 from ledgerlake.plans import quality_sql as qsql
 from ledgerlake.plans import reporting_sql as rsql
+from ledgerlake.plans.quality import checked_tables
+from ledgerlake.plans.warehouse import staged_set
 from tests.compare import assert_same, duckdb_over, rows_of_spark
 
 CASES = [
@@ -83,3 +87,13 @@ def test_delivery_quantiles_rank_error(spark, request, scale):
             ranks = [i + 1 for i, v in enumerate(vals) if v == p]
             assert ranks, (month, p)
             assert min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_sales_are_checked_without_building_all_of_them(spark, small):
+    staging = staged_set(spark, small)
+    # More items without a price, made up for this test.
+    staging["order_items"] = staging["order_items"].withColumn("price", F.when(F.crc32("order_id") % 7 != 0, F.col("price")))
+    sales = marts.fct_sales(staging["order_items"], staging["orders"], staging["order_payments"]).where("gross_revenue_amount IS NULL")
+    checked = checked_tables(staging)["fct_sales"]
+    assert checked.count() == sales.count() > 0
+    assert checked.exceptAll(sales).isEmpty()

@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ledgerlake.operators import staging as stg
+from ledgerlake.operators.joins import split_repeated
 from ledgerlake.plans.warehouse import catch_up_report, rows_only_in_one
 
 COLUMNS = (
@@ -40,6 +43,15 @@ def test_staging_shuffles_rows_once(spark, small):
     assert shuffles(stg.stage(raw, stg.STAGING_SPECS["order_payments"])) == 2
 
 
+def test_only_rows_of_repeated_keys_are_shuffled(spark):
+    raw = payments(spark).union(payments(spark).where("order_id = 'z'").withColumn(stg.LOAD_TIME, F.lit(dt.datetime(2023, 1, 3)).cast("timestamp_ntz")))
+    single, others = split_repeated(raw.dropna(subset=["order_id", stg.LOAD_TIME]), ["order_id"])
+    assert ([r.order_id for r in single.collect()], {r.order_id for r in others.collect()}) == (["z"], {"x", "y"})
+    none, every = split_repeated(raw.dropna(subset=["order_id"]), ["order_id"], most=1)
+    assert (none.count(), every.count()) == (0, 9)
+    assert shuffles(single) == 0
+
+
 def test_catch_up_report(spark):
     report = catch_up_report(payments(spark), "order_payments")
     found = [(r.loaded_at and r.loaded_at.day, r.batch_rows, r.staged_rows) for r in report.orderBy("loaded_at").collect()]
