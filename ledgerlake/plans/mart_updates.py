@@ -9,13 +9,14 @@ so the work grows with the load and not with the history.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.timestamps import ntz_literal
-from ledgerlake.operators import marts
+from ledgerlake.operators import consumption, marts
 from ledgerlake.operators import staging as stg
 from ledgerlake.plans.concurrent import run_all
 from ledgerlake.plans.partitions import refresh_partitions, staging_partitions
@@ -42,23 +43,28 @@ def _among(rows: DataFrame, keys: DataFrame, column: str, how: str = "left_semi"
     return rows.join(keys.select(F.col(column).alias("_wanted")), F.col(column).eqNullSafe(F.col("_wanted")), how)
 
 
-def order_models(staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The tables with a row per order, item or payment, each row with its month."""
+def order_models(staging: dict[str, DataFrame], keep: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    """The tables with a row per order, item or payment, each row with its month.
+
+    ``keep`` stores the sales, from which two tables are made, under the name given.
+    """
     models = build_models(staging)
+    sales = keep("sales", models["fct_sales"])
+    models |= {"fct_sales": sales, "view_sales_dashboard": consumption.view_sales_dashboard(sales, staging["customers"])}
     return {name: models[name].select("*", _month(F.col("purchase_at"))) for name in ORDER_TABLES}
 
 
-def person_models(staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The tables with a row per person, each row with the month of the latest purchase."""
-    models = build_models(staging)
+def person_models(staging: dict[str, DataFrame], keep: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    """The tables with a row per person, each row with the month of the latest purchase.
+
+    ``keep`` stores the persons' values, from which both tables are made, under the name given.
+    """
+    values = build_models(staging)["dim_customer_ltv"]
     buyers = staging["customers"].select("customer_id", F.col("customer_unique_id").alias("_person"))
     latest = buyers.join(staging["orders"].select("customer_id", "purchase_at"), "customer_id").groupBy("_person").agg(F.max("purchase_at").alias("_latest"))
-    return {
-        name: models[name]
-        .join(latest, F.col("customer_unique_id").eqNullSafe(F.col("_person")), "left")
-        .select(*models[name].columns, _month(F.col("_latest")))
-        for name in PERSON_TABLES
-    }
+    dated = values.join(latest, F.col("customer_unique_id").eqNullSafe(F.col("_person")), "left")
+    dated = keep("values", dated.select(*values.columns, _month(F.col("_latest"))))
+    return {"dim_customer_ltv": dated, "view_customer_segments": dated.select(*consumption.view_customer_segments(values).columns, MONTH)}
 
 
 def touched_keys(before: dict[str, DataFrame], after: dict[str, DataFrame], new: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
@@ -158,8 +164,8 @@ class StoredMarts:
             removed, added = replace_rows(table, scratch, name, rows, key if reached else None, keys)
             report[name] = (name, count, count - removed + added, removed, added)
 
-        jobs = [(name, rows, "order_id", orders) for name, rows in order_models(of_orders).items()]
-        jobs += [(name, rows, "customer_unique_id", persons) for name, rows in person_models(of_persons).items()]
+        jobs = [(name, rows, "order_id", orders) for name, rows in order_models(of_orders, scratch.write).items()]
+        jobs += [(name, rows, "customer_unique_id", persons) for name, rows in person_models(of_persons, scratch.write).items()]
         run_all([lambda job=job: apply(*job) for job in jobs], len(jobs))
         kpis = marts.mart_kpis(self.read("dim_customer_ltv"), self.read("fct_delivery_performance"))
         apply("mart_kpis", kpis.select("*", ntz_literal(UNDATED).alias(MONTH)), None, None)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import staging as stg
 from ledgerlake.plans import mart_updates, mart_updates_sql
 from ledgerlake.plans.warehouse import MODEL_TABLES, STAGING_TABLES, build_models, staged_set
+from ledgerlake.sources.store import TableStore
 from ledgerlake.sources.tables import read_raw
 from tests.compare import assert_same, duckdb_over, rows_of_spark
 
@@ -48,3 +49,12 @@ def test_empty_tables(spark, small, tmp_path):
     for _ in range(2):
         rows = {row[0]: row[2] for row in stored.update(empty)}
         assert rows == {name: int(name == "mart_kpis") for name in MODEL_TABLES}
+
+
+def test_tables_of_the_same_rows_are_made_from_stored_ones(spark, small, tmp_path):
+    staging, keep = staged_set(spark, small), TableStore(spark, str(tmp_path)).write
+    segments = mart_updates.person_models(staging, keep)["view_customer_segments"]
+    sales = mart_updates.order_models(staging, keep)["fct_sales"]
+    for made in (segments, sales):
+        assert "Exchange" not in made._jdf.queryExecution().executedPlan().toString()
+        assert made.count() > 0
