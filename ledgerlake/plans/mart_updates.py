@@ -29,8 +29,6 @@ from ledgerlake.sources.tables import read_raw
 MONTH = "_month"
 # Partition of rows without a purchase time.
 UNDATED = dt.datetime(1970, 1, 1)
-PERSON_TABLES = ["dim_customer_ltv", "view_customer_segments"]
-ORDER_TABLES = [name for name in MODEL_TABLES if name not in [*PERSON_TABLES, "mart_kpis"]]
 REPORT_SCHEMA = "table_name string, rows_before bigint, rows_after bigint, rows_removed bigint, rows_added bigint"
 
 
@@ -46,12 +44,17 @@ def _among(rows: DataFrame, keys: DataFrame, column: str, how: str = "left_semi"
 def order_models(staging: dict[str, DataFrame], keep: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
     """The tables with a row per order, item or payment, each row with its month.
 
-    ``keep`` stores the sales, from which two tables are made, under the name given.
+    ``keep`` stores each under the name given and returns the stored rows. The dashboard
+    tables are made from the stored sales and deliveries.
     """
+    dated = lambda rows: rows.select("*", _month(F.col("purchase_at")))
+    keep_all = lambda tables: dict(zip(tables, run_all([lambda n=n, rows=rows: keep(n, dated(rows)) for n, rows in tables.items()])))
     models = build_models(staging)
-    sales = keep("sales", models["fct_sales"])
-    models |= {"fct_sales": sales, "view_sales_dashboard": consumption.view_sales_dashboard(sales, staging["customers"])}
-    return {name: models[name].select("*", _month(F.col("purchase_at"))) for name in ORDER_TABLES}
+    facts = keep_all({name: models[name] for name in ("fct_sales", "fct_delivery_performance")})
+    return facts | keep_all({
+        "view_sales_dashboard": consumption.view_sales_dashboard(facts["fct_sales"], staging["customers"]),
+        "view_delivery_analysis": consumption.view_delivery_analysis(facts["fct_delivery_performance"], staging["customers"]),
+    })
 
 
 def person_models(staging: dict[str, DataFrame], keep: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
@@ -63,19 +66,22 @@ def person_models(staging: dict[str, DataFrame], keep: Callable[[str, DataFrame]
     buyers = staging["customers"].select("customer_id", F.col("customer_unique_id").alias("_person"))
     latest = buyers.join(staging["orders"].select("customer_id", "purchase_at"), "customer_id").groupBy("_person").agg(F.max("purchase_at").alias("_latest"))
     dated = values.join(latest, F.col("customer_unique_id").eqNullSafe(F.col("_person")), "left")
-    dated = keep("values", dated.select(*values.columns, _month(F.col("_latest"))))
+    dated = keep("dim_customer_ltv", dated.select(*values.columns, _month(F.col("_latest"))))
     return {"dim_customer_ltv": dated, "view_customer_segments": dated.select(*consumption.view_customer_segments(values).columns, MONTH)}
 
 
-def touched_keys(before: dict[str, DataFrame], after: dict[str, DataFrame], new: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Orders and persons whose rows can differ once the staged rows ``new`` have arrived."""
+def touched_keys(
+    ever: dict[str, DataFrame], after: dict[str, DataFrame], new: dict[str, DataFrame], keep: Callable[[str, DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Orders and persons whose rows can differ once the staged rows ``new`` have arrived.
+
+    ``ever`` has the staged rows of before and of ``after``. ``keep`` stores both results under the name given.
+    """
     moved = new["customers"].select("customer_id").distinct()
     loaded = new["orders"].select("order_id").union(new["order_items"].select("order_id")).union(new["order_payments"].select("order_id"))
-    orders = loaded.union(after["orders"].join(moved, "customer_id", "left_semi").select("order_id")).distinct()
-    both = before["orders"].select("order_id", "customer_id").union(after["orders"].select("order_id", "customer_id"))
-    buyers = moved.union(_among(both, orders, "order_id").select("customer_id")).distinct()
-    people = before["customers"].select("customer_id", "customer_unique_id").union(after["customers"].select("customer_id", "customer_unique_id"))
-    return orders, people.join(buyers, "customer_id", "left_semi").select("customer_unique_id").distinct()
+    orders = keep("orders", loaded.union(after["orders"].join(moved, "customer_id", "left_semi").select("order_id")).distinct())
+    buyers = moved.union(_among(ever["orders"], orders, "order_id").select("customer_id")).distinct()
+    return orders, keep("persons", ever["customers"].join(buyers, "customer_id", "left_semi").select("customer_unique_id").distinct())
 
 
 def replace_rows(stored: PartitionedTable, scratch: TableStore, name: str, fresh: DataFrame, key: str | None, keys: DataFrame | None) -> tuple[int, int]:
@@ -88,24 +94,28 @@ def replace_rows(stored: PartitionedTable, scratch: TableStore, name: str, fresh
         first = stored.write(fresh)
         stored.publish(first)
         return 0, sum(p.rows for p in first)
-    fresh = scratch.write(f"fresh_{name}", fresh)
     old = stored.read(before)
-    old = old if key is None else _among(old, keys, key)
+    if key is None:
+        fresh = scratch.write(f"fresh_{name}", fresh)
+    else:
+        old = _among(old, keys, key)
     columns = [c for c in fresh.columns if c != MONTH]
-    signed = old.select(*columns, F.lit(-1).alias("_more")).union(fresh.select(*columns, F.lit(1)))
-    changes = scratch.write(f"changes_{name}", signed.groupBy(*columns).agg(F.sum("_more").alias("_more")).where("_more <> 0"))
-    removed, added = changes.agg(F.sum(F.greatest(-F.col("_more"), F.lit(0))), F.sum(F.greatest("_more", F.lit(0)))).first()
+    signed = old.select(*columns, MONTH, F.lit(-1).alias("_more")).union(fresh.select(*columns, MONTH, F.lit(1)))
+    # Equal rows share a month, but for a person's row, which is in one month before and in one after.
+    months = [F.min(MONTH).alias("_first"), F.max(MONTH).alias("_last")]
+    compared = scratch.write(f"compared_{name}", signed.groupBy(*columns).agg(F.sum("_more").alias("_more"), *months))
+    removed, added = compared.agg(F.sum(F.greatest(-F.col("_more"), F.lit(0))), F.sum(F.greatest("_more", F.lit(0)))).first()
     if not removed and not added:
         return 0, 0
     if key is None:
         stored.publish(stored.write(fresh))
         return removed, added
-    changed = changes.select(key).distinct()
-    fresh = _among(fresh, changed, key)
+    changed = compared.where("_more <> 0").select(key).distinct()
     # One row per month.
-    months = {row[0] for row in _among(old, changed, key).select(MONTH).union(fresh.select(MONTH)).distinct().collect()}
+    found = _among(compared, changed, key).select(F.explode(F.array("_first", "_last"))).distinct().collect()
+    months = {row[0] for row in found}
     rest = _among(stored.read([p for p in before if p.loaded_at in months]), changed, key, "left_anti")
-    stored.publish([p for p in before if p.loaded_at not in months] + stored.write(rest.unionByName(fresh)))
+    stored.publish([p for p in before if p.loaded_at not in months] + stored.write(rest.unionByName(_among(fresh, changed, key))))
     return removed, added
 
 
@@ -137,18 +147,18 @@ class StoredMarts:
         reached = {r["name"]: r["version"] for r in self._done.read("versions").collect()} if self._done.exists("versions") else {}
         old = {t: (staging[t].partitions(reached[t]) if t in reached else None) or [] for t in STAGING_TABLES}
         new = dict(zip(STAGING_TABLES, run_all([lambda t=t: refresh_partitions(staging[t], raw[t], t) for t in STAGING_TABLES])))
-        before = {t: staging[t].read(old[t]) for t in STAGING_TABLES}
         after = {t: staging[t].read(new[t]) for t in STAGING_TABLES}
         scratch = TableStore(self.spark, new_work_dir(self.spark, "mart_changes"))
         if reached:
             newest = {t: max((p.loaded_at for p in old[t]), default=None) for t in STAGING_TABLES}
             added = {t: staging[t].read([p for p in new[t] if newest[t] is None or p.loaded_at > newest[t]]) for t in STAGING_TABLES}
-            orders, persons = touched_keys(before, after, added)
-            orders = scratch.write("orders", orders)
-            persons = scratch.write("persons", persons)
+            # Most partitions are the same before and after; each is read once.
+            ever = {t: staging[t].read(list({*old[t], *new[t]})) for t in ("customers", "orders")}
+            orders, persons = touched_keys(ever, after, added, scratch.write)
             of_orders = after | {t: _among(after[t], orders, "order_id") for t in ("orders", "order_items", "order_payments")}
-            people = _among(after["customers"], persons, "customer_unique_id")
-            bought = after["orders"].join(people.select("customer_id").distinct(), "customer_id", "left_semi")
+            of_orders["orders"] = scratch.write("orders_touched", of_orders["orders"])
+            people = scratch.write("people", _among(after["customers"], persons, "customer_unique_id"))
+            bought = scratch.write("bought", after["orders"].join(people.select("customer_id").distinct(), "customer_id", "left_semi"))
             paid = after["order_payments"].join(bought.select("order_id").distinct(), "order_id", "left_semi")
             of_persons = after | {"customers": people, "orders": bought, "order_payments": paid}
         else:
@@ -156,19 +166,24 @@ class StoredMarts:
             of_orders = of_persons = after
         report = {}
 
-        def apply(name: str, rows: DataFrame, key: str | None, keys: DataFrame | None) -> None:
+        def apply(name: str, rows: DataFrame, key: str | None = None, keys: DataFrame | None = None) -> DataFrame:
             if not self._done.exists(f"schema_{name}"):
                 self._done.write(f"schema_{name}", self.spark.createDataFrame([], rows.schema))
             table = self._table(name, self._done.read(f"schema_{name}").schema)
             count = sum(p.rows for p in table.partitions() or [])
-            removed, added = replace_rows(table, scratch, name, rows, key if reached else None, keys)
+            removed, added = replace_rows(table, scratch, name, rows, key, keys)
             report[name] = (name, count, count - removed + added, removed, added)
-
-        jobs = [(name, rows, "order_id", orders) for name, rows in order_models(of_orders, scratch.write).items()]
-        jobs += [(name, rows, "customer_unique_id", persons) for name, rows in person_models(of_persons, scratch.write).items()]
+            return table.read()
+
+        # The first time, all rows go straight to the tables.
+        keep = scratch.write if reached else apply
+        jobs = [(name, rows, "order_id", orders) for name, rows in order_models(of_orders, keep).items()]
+        jobs += [(name, rows, "customer_unique_id", persons) for name, rows in person_models(of_persons, keep).items()]
+        if not reached:
+            jobs = [(name, rows) for name, rows, *_ in jobs if name not in report]
         run_all([lambda job=job: apply(*job) for job in jobs], len(jobs))
         kpis = marts.mart_kpis(self.read("dim_customer_ltv"), self.read("fct_delivery_performance"))
-        apply("mart_kpis", kpis.select("*", ntz_literal(UNDATED).alias(MONTH)), None, None)
+        apply("mart_kpis", kpis.select("*", ntz_literal(UNDATED).alias(MONTH)))
         self._done.write("versions", self.spark.createDataFrame([(t, staging[t].version()) for t in STAGING_TABLES], "name string, version int"))
         return [report[name] for name in MODEL_TABLES]
 
